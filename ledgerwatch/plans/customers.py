@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions.numeric import pct_of_counts, round_half_up
 from ledgerwatch.operators.ranking import approx_percent_rank, percent_rank
+from ledgerwatch.plans.sql_base import WAREHOUSE_CTES, pct, scaled_ratio
 
 # Transaction-count tiers: (upper bound inclusive, label); above the last is the top tier.
 VOLUME_TIERS = (
@@ -114,3 +115,53 @@ def fraud_by_volume_tier(cust: DataFrame) -> DataFrame:
         "customer_volume_tier", "customer_count", "customers_with_fraud",
         pct_of_counts("customers_with_fraud", "customer_count").alias("fraud_rate"),
     ).orderBy(F.desc("fraud_rate"), "customer_volume_tier")
+
+
+# ---------------------------------------------------------------- reference SQL
+
+TOP_RISK_CUSTOMERS_SQL = WAREHOUSE_CTES + """
+SELECT customer_id, total_transactions, fraud_transactions, fraud_percentage, average_risk_score
+FROM cust WHERE high_risk_customer_flag
+ORDER BY average_risk_score DESC, fraud_transactions DESC, customer_id LIMIT 100"""
+
+REPEAT_FRAUD_CUSTOMERS_SQL = WAREHOUSE_CTES + """
+SELECT customer_id, fraud_transactions, total_transactions FROM cust WHERE fraud_transactions > 1
+ORDER BY fraud_transactions DESC, customer_id"""
+
+CUSTOMER_LIFETIME_VALUE_SQL = WAREHOUSE_CTES + """
+SELECT sender_account AS customer_id, CAST(count(*) AS BIGINT) AS lifetime_transaction_count,
+       CAST(sum(amount) AS DECIMAL(20,2)) AS lifetime_spent_amount
+FROM fact WHERE NOT is_fraud GROUP BY sender_account
+ORDER BY lifetime_spent_amount DESC, customer_id LIMIT 50"""
+
+CUSTOMER_SPEND_PERCENTILE_SQL = WAREHOUSE_CTES + f"""
+, r AS (SELECT customer_id, average_amount, rank() OVER (ORDER BY average_amount) - 1 AS below,
+               count(*) OVER () AS n
+        FROM cust WHERE total_transactions > 5)
+SELECT customer_id, average_amount,
+       CASE WHEN n = 1 THEN CAST(0 AS DECIMAL(5,2))
+            ELSE {scaled_ratio('100 * below', 'n - 1', 2, 'DECIMAL(5,2)')} END AS spend_percentile
+FROM r ORDER BY spend_percentile DESC, customer_id"""
+
+MULTI_DRAIN_CUSTOMERS_SQL = WAREHOUSE_CTES + """
+SELECT customer_id, account_drained_count, total_transactions FROM cust WHERE account_drained_count >= 2
+ORDER BY account_drained_count DESC, customer_id"""
+
+FRAUD_LOSS_RANKING_SQL = WAREHOUSE_CTES + """
+, l AS (SELECT sender_account AS customer_id, CAST(sum(amount) AS DECIMAL(20,2)) AS total_fraud_loss
+        FROM fact WHERE is_fraud GROUP BY sender_account
+        ORDER BY total_fraud_loss DESC, customer_id LIMIT 100)
+SELECT CAST(dense_rank() OVER (ORDER BY total_fraud_loss DESC) AS INTEGER) AS loss_rank, customer_id,
+       total_fraud_loss
+FROM l ORDER BY loss_rank, customer_id"""
+
+FRAUD_BY_VOLUME_TIER_SQL = WAREHOUSE_CTES + f"""
+, t AS (SELECT CASE WHEN total_transactions = 1 THEN 'Single Transaction (New/Burner)'
+                    WHEN total_transactions <= 10 THEN 'Occasional (2-10)'
+                    WHEN total_transactions <= 50 THEN 'Regular (11-50)'
+                    ELSE 'High Volume (50+)' END AS customer_volume_tier,
+               count(*) AS n, count(*) FILTER (WHERE fraud_transactions > 0) AS f
+        FROM cust GROUP BY 1)
+SELECT customer_volume_tier, CAST(n AS BIGINT) AS customer_count, CAST(f AS BIGINT) AS customers_with_fraud,
+       {pct('f', 'n')} AS fraud_rate
+FROM t ORDER BY fraud_rate DESC, customer_volume_tier"""

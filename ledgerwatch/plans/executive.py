@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.numeric import pct_of_amounts, pct_of_counts, round_half_up
+from ledgerwatch.plans.sql_base import WAREHOUSE_CTES, cents, pct, scaled_ratio
 
 
 def fraud_exposure_overview(daily: DataFrame) -> DataFrame:
@@ -89,3 +90,48 @@ def volume_by_type(fact: DataFrame) -> DataFrame:
     return fact.groupBy("type").agg(F.count(F.lit(1)).alias("transaction_count")).orderBy(
         F.desc("transaction_count"), "type"
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+
+FRAUD_EXPOSURE_OVERVIEW_SQL = WAREHOUSE_CTES + f"""
+SELECT CAST(sum(total_transactions) AS BIGINT) AS overall_volume,
+       CAST(sum(fraud_transactions) AS BIGINT) AS overall_fraud_volume,
+       {pct('sum(fraud_transactions)', 'sum(total_transactions)', 4, 'DECIMAL(7,4)')} AS fraud_rate_percentage,
+       CAST(sum(fraud_amount) AS DECIMAL(20,2)) AS total_fraud_exposure_usd
+FROM daily"""
+
+FRAUD_SEVERITY_SQL = WAREHOUSE_CTES + f"""
+SELECT {scaled_ratio(cents('sum(fraud_amount)'), '100 * sum(fraud_transactions)', 6, 'DECIMAL(21,6)')}
+         AS true_average_fraud_amount,
+       CAST(max(highest_fraud_amount) AS DECIMAL(15,2)) AS all_time_highest_fraud_amount
+FROM daily"""
+
+DAILY_FRAUD_TREND_SQL = WAREHOUSE_CTES + """
+SELECT day, total_transactions, fraud_transactions, fraud_amount FROM daily ORDER BY day"""
+
+HOURLY_FRAUD_TREND_SQL = WAREHOUSE_CTES + "SELECT hour, fraud_count, fraud_amount FROM hourly ORDER BY hour"
+
+DAILY_FRAUD_GROWTH_SQL = WAREHOUSE_CTES + f"""
+, g AS (SELECT day, fraud_amount, lag(fraud_amount) OVER (ORDER BY day) AS previous_day_amount FROM daily)
+SELECT day, fraud_amount, previous_day_amount,
+       {scaled_ratio(cents('fraud_amount - previous_day_amount') + ' * 100', cents('previous_day_amount'), 2,
+                     'DECIMAL(38,2)')} AS dod_growth_rate
+FROM g ORDER BY day"""
+
+CUMULATIVE_FRAUD_SQL = WAREHOUSE_CTES + """
+SELECT day, fraud_amount AS daily_fraud,
+       CAST(sum(fraud_amount) OVER (ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+            AS DECIMAL(20,2)) AS cumulative_fraud
+FROM daily ORDER BY day"""
+
+FRAUD_SHARE_BY_TYPE_SQL = WAREHOUSE_CTES + f"""
+, t AS (SELECT type, CAST(sum(amount) AS DECIMAL(20,2)) AS type_fraud_amount FROM fact WHERE is_fraud GROUP BY type)
+SELECT type, type_fraud_amount,
+       {scaled_ratio(cents('type_fraud_amount') + ' * 100', cents('sum(type_fraud_amount) OVER ()'), 2,
+                     'DECIMAL(7,2)')} AS percentage_of_total_fraud
+FROM t ORDER BY type_fraud_amount DESC, type"""
+
+VOLUME_BY_TYPE_SQL = WAREHOUSE_CTES + """
+SELECT type, CAST(count(*) AS BIGINT) AS transaction_count FROM fact GROUP BY type
+ORDER BY transaction_count DESC, type"""

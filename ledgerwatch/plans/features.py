@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from ledgerwatch import schemas
 from ledgerwatch.functions import features as fx
+from ledgerwatch.plans.sql_base import WAREHOUSE_CTES
 
 FEED_COLUMNS = [f.name for f in schemas.FEED_SCHEMA.fields]
 
@@ -162,3 +163,59 @@ def dataset_checks(eng: DataFrame) -> DataFrame:
         (F.filter(F.array(*inf_cols), lambda x: x.isNotNull()) if inf_cols
          else F.array().cast("array<string>")).alias("non_finite_columns"),
     ).withColumn("absent_features", F.array(*[F.lit(c) for c in missing_features(eng)]).cast("array<string>"))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_FEED_COLS = ", ".join(FEED_COLUMNS)
+
+FEATURE_ENGINEERING_RUN_SQL = WAREHOUSE_CTES + f"""
+SELECT {', '.join(schemas.STANDARD_FEATURES)}, {_FEED_COLS} FROM eng"""
+
+EXTENDED_FEATURE_RUN_SQL = f"""
+WITH x0 AS (
+  SELECT 'TXN_' || CAST(line_no - 1 AS VARCHAR) AS Transaction_ID, {', '.join(schemas.RAW_COLUMNS)},
+    CAST(((step - 1) % 24 + 24) % 24 AS INTEGER) AS Hour,
+    CAST(floor((step - 1) / 24.0) + 1 AS INTEGER) AS Day,
+    CASE WHEN amount >= 1500000 THEN 'Extreme' WHEN amount >= 441000 THEN 'High-Value'
+         WHEN amount >= 100000 THEN 'Significant' ELSE 'Routine' END AS Transaction_Size,
+    CASE WHEN type = 'TRANSFER' THEN 'High' WHEN type = 'CASH_OUT' THEN 'Medium' ELSE 'Low' END AS Transaction_Risk,
+    CAST(abs(CASE WHEN type IN ('CASH_OUT', 'TRANSFER') THEN oldbalanceOrg - amount ELSE oldbalanceOrg END
+             - newbalanceOrig) AS DECIMAL(15,2)) AS Orig_Balance_Error,
+    CASE WHEN COALESCE(type IN ('CASH_OUT', 'TRANSFER') AND oldbalanceOrg > 0 AND newbalanceOrig = 0, false)
+         THEN 1 ELSE 0 END AS Account_Drained
+  FROM txn_feed
+), x1 AS (
+  SELECT *, CASE WHEN Orig_Balance_Error > 0.01 THEN 1 ELSE 0 END AS Balance_Inconsistency_Flag FROM x0
+), x2 AS (
+  SELECT *, CAST(LEAST(GREATEST(
+      CASE WHEN Account_Drained = 1 THEN 35 ELSE 0 END + CASE WHEN type = 'TRANSFER' THEN 20 ELSE 0 END
+    + CASE WHEN type = 'CASH_OUT' THEN 10 ELSE 0 END + CASE WHEN Transaction_Size = 'Extreme' THEN 25 ELSE 0 END
+    + CASE WHEN Transaction_Size = 'High-Value' THEN 15 ELSE 0 END
+    + CASE WHEN Balance_Inconsistency_Flag = 1 THEN 15 ELSE 0 END
+    + CASE WHEN isFlaggedFraud = 1 THEN 20 ELSE 0 END, 0), 100) AS INTEGER) AS Risk_Score
+  FROM x1
+)
+SELECT Transaction_ID, {', '.join(schemas.RAW_COLUMNS)}, Hour, Day, Transaction_Size, Transaction_Risk,
+       Orig_Balance_Error, Balance_Inconsistency_Flag, Account_Drained, Risk_Score,
+       CASE WHEN Risk_Score >= 80 THEN 'Critical' WHEN Risk_Score >= 60 THEN 'High'
+            WHEN Risk_Score >= 40 THEN 'Medium' ELSE 'Low' END AS Priority
+FROM x2"""
+
+PREVIEW_FEATURE_RUN_SQL = """
+SELECT printf('TXN%08d', line_no) AS Transaction_ID, step,
+       CAST((step % 24 + 24) % 24 AS INTEGER) AS Hour, CAST(floor(step / 24.0) + 1 AS INTEGER) AS Day
+FROM txn_feed"""
+
+
+def _validation_sql_row(c: str) -> str:
+    low, high = FEATURE_BOUNDS.get(c, (None, None))
+    below = f"count(*) FILTER (WHERE {c} < {low})" if low is not None else "0"
+    above = f"count(*) FILTER (WHERE {c} > {high})" if high is not None else "0"
+    return (f"SELECT '{c}' AS column_name, true AS present, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT)"
+            f" AS null_count, CAST({below} AS BIGINT) AS below_min, CAST({above} AS BIGINT) AS above_max FROM eng")
+
+
+FEATURE_VALIDATION_REPORT_SQL = WAREHOUSE_CTES + "\nUNION ALL\n".join(
+    _validation_sql_row(c) for c in schemas.STANDARD_FEATURES
+)

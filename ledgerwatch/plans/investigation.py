@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwatch.plans.sql_base import WAREHOUSE_CTES
 from ledgerwatch.plans.views import priority_cases
 from ledgerwatch.plans.warehouse import HIGH_RISK_THRESHOLD, PENDING
 
@@ -79,3 +80,38 @@ def analyst_workload(cases: DataFrame) -> DataFrame:
         )
         .orderBy("priority", "investigation_status")
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+
+ACTIVE_CASE_QUEUE_SQL = WAREHOUSE_CTES + """
+SELECT transaction_id, customer_id, amount, priority, risk_score, sender_historic_fraud_rate, sender_prior_drains
+FROM priority_cases
+ORDER BY CASE WHEN priority = 'Critical' THEN 0 ELSE 1 END, amount DESC, transaction_id"""
+
+HIGH_VALUE_CASES_SQL = WAREHOUSE_CTES + """
+SELECT transaction_id, customer_id, amount, transaction_type, priority, risk_score FROM merged
+WHERE investigation_status = 'Pending Review' AND amount > 441000 ORDER BY amount DESC, transaction_id"""
+
+MULE_ACCOUNTS_SQL = WAREHOUSE_CTES + """
+SELECT receiver_account, CAST(count(DISTINCT sender_account) AS BIGINT) AS distinct_victims,
+       CAST(sum(amount) AS DECIMAL(20,2)) AS total_stolen_amount, CAST(count(*) AS BIGINT) AS total_incoming_transfers
+FROM fact WHERE risk_score >= 60 OR is_fraud
+GROUP BY receiver_account HAVING count(DISTINCT sender_account) >= 2
+ORDER BY distinct_victims DESC, total_stolen_amount DESC, receiver_account"""
+
+LARGE_CASHOUT_CASES_SQL = WAREHOUSE_CTES + """
+SELECT transaction_id, customer_id, amount, account_drained, risk_score FROM merged
+WHERE investigation_status = 'Pending Review' AND transaction_type = 'CASH_OUT' AND amount > 100000
+ORDER BY amount DESC, transaction_id"""
+
+TOP_FRAUD_RECEIVERS_SQL = WAREHOUSE_CTES + """
+SELECT receiver_account, CAST(count(*) AS BIGINT) AS incoming_fraud_count,
+       CAST(sum(amount) AS DECIMAL(20,2)) AS total_fraud_received
+FROM fact WHERE is_fraud GROUP BY receiver_account
+ORDER BY incoming_fraud_count DESC, total_fraud_received DESC, receiver_account LIMIT 50"""
+
+ANALYST_WORKLOAD_SQL = WAREHOUSE_CTES + """
+SELECT priority, investigation_status, CAST(count(*) AS BIGINT) AS case_count,
+       CAST(sum(amount) AS DECIMAL(20,2)) AS total_exposure
+FROM merged GROUP BY priority, investigation_status ORDER BY priority, investigation_status"""

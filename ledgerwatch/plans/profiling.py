@@ -14,6 +14,7 @@ from ledgerwatch import schemas
 from ledgerwatch.functions.features import PRIORITY_ORDER
 from ledgerwatch.functions.numeric import pct_of_counts
 from ledgerwatch.operators.describe import describe
+from ledgerwatch.plans.sql_base import WAREHOUSE_CTES, pct
 
 VALUE_COUNT_COLUMNS = ("isFraud", "type", "isFlaggedFraud")
 
@@ -121,3 +122,81 @@ def priority_share(eng: DataFrame) -> DataFrame:
         F.col("r.priority").alias("priority"),
         F.coalesce(pct_of_counts(F.col("r.c"), "_n"), F.lit(0).cast("decimal(5,2)")).alias("percentage"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+
+def _describe_sql(col: str, where: str = "TRUE", extra: str = "") -> str:
+    x = f"CAST({col} AS DOUBLE)"
+    return f"""SELECT {extra}CAST(count({col}) AS BIGINT) AS count, CAST(avg({col}) AS DOUBLE) AS mean,
+       CASE WHEN count({col}) >= 2 THEN stddev_samp({x}) END AS std, CAST(min({col}) AS DOUBLE) AS min,
+       quantile_cont({x}, 0.25) AS q25, quantile_cont({x}, 0.5) AS q50, quantile_cont({x}, 0.75) AS q75,
+       CAST(max({col}) AS DOUBLE) AS max
+FROM txn_feed WHERE {where}"""
+
+
+_RAW_TYPES = {f.name: f.dataType.simpleString() for f in schemas.RAW_SCHEMA.fields}
+
+DATASET_OVERVIEW_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {i} AS ordinal, '{_RAW_TYPES[c]}' AS data_type, "
+    f"CAST(count(*) AS BIGINT) AS row_count, 11 AS column_count FROM txn_feed"
+    for i, c in enumerate(schemas.RAW_COLUMNS, start=1)
+)
+
+NULL_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS null_count FROM txn_feed"
+    for c in schemas.RAW_COLUMNS
+)
+
+DUPLICATE_ROWS_SQL = f"""
+SELECT CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT {', '.join(schemas.RAW_COLUMNS)} FROM txn_feed))
+            AS BIGINT) AS duplicate_rows
+FROM txn_feed"""
+
+VALUE_COUNTS_SQL = """
+WITH v AS (
+  SELECT 'isFraud' AS column_name, CAST(isFraud AS VARCHAR) AS value FROM txn_feed
+  UNION ALL SELECT 'type', type FROM txn_feed
+  UNION ALL SELECT 'isFlaggedFraud', CAST(isFlaggedFraud AS VARCHAR) FROM txn_feed
+), c AS (SELECT column_name, value, count(*) AS n FROM v WHERE value IS NOT NULL GROUP BY column_name, value)
+SELECT column_name, value, CAST(n AS BIGINT) AS count,
+       CAST(100.0 * n / sum(n) OVER (PARTITION BY column_name) AS DOUBLE) AS percentage
+FROM c ORDER BY column_name, count DESC, value"""
+
+NUMERIC_SUMMARY_SQL = "\nUNION ALL\n".join(
+    _describe_sql(c, extra=f"'{c}' AS column_name, ") for c in schemas.NUMERIC_RAW_COLUMNS
+)
+
+AMOUNT_CHECKS_SQL = """
+SELECT CAST(count(*) FILTER (WHERE amount < 0) AS BIGINT) AS negative_amounts,
+       CAST(count(*) FILTER (WHERE amount = 0) AS BIGINT) AS zero_amounts
+FROM txn_feed"""
+
+FRAUD_TYPE_CROSSTAB_SQL = """
+SELECT type, CAST(count(*) FILTER (WHERE isFraud = 0) AS BIGINT) AS not_fraud,
+       CAST(count(*) FILTER (WHERE isFraud = 1) AS BIGINT) AS fraud
+FROM txn_feed WHERE type IS NOT NULL GROUP BY type"""
+
+FRAUD_AMOUNT_STATS_SQL = _describe_sql("amount", "isFraud = 1 AND amount IS NOT NULL")
+
+FRAUD_PATTERN_STATS_SQL = "\nUNION ALL\n".join(
+    _describe_sql(c, f"isFraud = {f}", extra=f"{f} AS is_fraud, '{c}' AS column_name, ")
+    for f in (0, 1) for c in schemas.BALANCE_COLUMNS
+)
+
+FRAUD_RATE_BY_TYPE_SQL = f"""
+SELECT type, {pct('count(*) FILTER (WHERE isFraud = 1)', 'count(*)')} AS fraud_rate
+FROM txn_feed WHERE type IS NOT NULL GROUP BY type"""
+
+RISK_SCORE_SUMMARY_SQL = WAREHOUSE_CTES + """
+SELECT CAST(avg(Risk_Score) AS DOUBLE) AS mean, CAST(min(Risk_Score) AS DOUBLE) AS min,
+       quantile_cont(CAST(Risk_Score AS DOUBLE), 0.5) AS median, quantile_cont(CAST(Risk_Score AS DOUBLE), 0.75) AS p75,
+       CAST(max(Risk_Score) AS DOUBLE) AS max
+FROM eng"""
+
+PRIORITY_SHARE_SQL = WAREHOUSE_CTES + f"""
+, p AS (SELECT * FROM (VALUES ('Critical'), ('High'), ('Medium'), ('Low')) AS t(priority))
+SELECT p.priority,
+       COALESCE({pct('(SELECT count(*) FROM eng e WHERE e.Priority = p.priority)', '(SELECT count(*) FROM eng)')},
+                CAST(0 AS DECIMAL(5,2))) AS percentage
+FROM p"""

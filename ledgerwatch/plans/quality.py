@@ -7,6 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwatch import schemas
+from ledgerwatch.plans.sql_base import WAREHOUSE_CTES
+
 # Table name -> (key column, columns that may be NULL).
 TABLE_RULES = {
     "fact_transactions": ("transaction_id", ()),
@@ -64,3 +67,54 @@ def load_counts(tables: dict[str, DataFrame]) -> DataFrame:
                                                                          "row_count")
              for label, t in names]
     return reduce(DataFrame.unionByName, parts)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+def _checks_sql() -> str:
+    sources = {
+        "fact_transactions": "fact",
+        "dim_transaction_type": "dim",
+        "customer_summary": "cust",
+        "fraud_investigation": "cases",
+        "daily_fraud_summary": "daily",
+        "hourly_fraud_summary": "hourly",
+    }
+    columns = {
+        "fact": [f.name for f in schemas.FACT_SCHEMA.fields],
+        "dim": ["type", "risk_level", "business_category"],
+        "cust": ["customer_id", "total_transactions", "fraud_transactions", "fraud_percentage", "average_amount",
+                 "highest_transaction", "average_risk_score", "account_drained_count", "high_risk_customer_flag"],
+        "cases": ["transaction_id", "customer_id", "receiver_id", "amount", "risk_score", "priority",
+                  "transaction_type", "account_drained", "is_flagged_fraud", "investigation_status",
+                  "analyst_notes", "recommendation"],
+        "daily": ["day", "total_transactions", "fraud_transactions", "fraud_percentage", "fraud_amount",
+                  "average_fraud_amount", "highest_fraud_amount"],
+        "hourly": ["hour", "fraud_count", "fraud_amount", "fraud_rate"],
+    }
+    parts = []
+    for name, src in sources.items():
+        key, nullable = TABLE_RULES[name]
+        cols = [c for c in columns[src] if c not in nullable]
+        any_null = " OR ".join(f"{c} IS NULL" for c in cols)
+        parts.append(f"SELECT '{name}' AS table_name, 'primary_key' AS \"check\", CAST(COALESCE(sum(n), 0) AS BIGINT)"
+                     f" AS violations FROM (SELECT count(*) AS n FROM {src} GROUP BY {key} HAVING count(*) > 1)")
+        parts.append(f"SELECT '{name}', 'not_null', CAST(count(*) FILTER (WHERE {any_null}) AS BIGINT) FROM {src}")
+    parts.append("SELECT 'fact_transactions', 'type_in_dim', CAST(count(*) AS BIGINT) FROM fact f "
+                 "WHERE NOT EXISTS (SELECT 1 FROM dim d WHERE d.type = f.type)")
+    parts.append("SELECT 'fraud_investigation', 'case_in_fact', CAST(count(*) AS BIGINT) FROM cases c "
+                 "WHERE NOT EXISTS (SELECT 1 FROM fact f WHERE f.transaction_id = c.transaction_id)")
+    dim = """, dim AS (
+  SELECT type, risk_level, business_category FROM type_dim
+  UNION ALL
+  SELECT s.type, s.risk_level, s.business_category
+  FROM (VALUES ('TRANSFER', 'High', 'Outgoing Funds Transfer'), ('CASH_OUT', 'High', 'Withdrawal'),
+               ('CASH_IN', 'Low', 'Deposit'), ('PAYMENT', 'Low', 'Merchant Payment'),
+               ('DEBIT', 'Low', 'Direct Debit')) AS s(type, risk_level, business_category)
+  WHERE s.type NOT IN (SELECT type FROM type_dim)
+)
+"""
+    return WAREHOUSE_CTES + dim + "\nUNION ALL\n".join(parts)
+
+
+CHECK_CONSTRAINTS_SQL = _checks_sql()

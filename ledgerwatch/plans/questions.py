@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwatch.plans.sql_base import WAREHOUSE_CTES
 from ledgerwatch.plans.views import priority_cases
 from ledgerwatch.plans.warehouse import PENDING
 
@@ -56,3 +57,34 @@ def period_summary(daily: DataFrame, first_day: int = 1, last_day: int = 7) -> D
         F.sum("fraud_amount").cast("decimal(20,2)").alias("weekly_fraud_exposure"),
         F.max("highest_fraud_amount").cast("decimal(15,2)").alias("peak_fraud_event"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+
+FRAUD_DRIVERS_FOR_DAY_SQL = WAREHOUSE_CTES + """
+SELECT type, transaction_size, CAST(count(*) AS BIGINT) AS fraud_count,
+       CAST(sum(amount) AS DECIMAL(20,2)) AS fraud_amount
+FROM fact WHERE day = 14 AND is_fraud GROUP BY type, transaction_size
+ORDER BY fraud_amount DESC, type, transaction_size"""
+
+TOP_CRITICAL_CASES_SQL = WAREHOUSE_CTES + """
+SELECT transaction_id, customer_id, amount, sender_prior_drains FROM priority_cases WHERE priority = 'Critical'
+ORDER BY amount DESC, transaction_id LIMIT 10"""
+
+MOST_URGENT_CUSTOMER_SQL = WAREHOUSE_CTES + """
+SELECT customer_id, total_transactions, fraud_transactions, account_drained_count, average_risk_score
+FROM cust WHERE high_risk_customer_flag
+ORDER BY average_risk_score DESC, account_drained_count DESC, customer_id LIMIT 1"""
+
+RISKIEST_PENDING_TRANSACTION_SQL = WAREHOUSE_CTES + """
+SELECT transaction_id, type, amount, sender_account, receiver_account, risk_score, account_drained, balance_change
+FROM fact
+WHERE transaction_id IN (SELECT transaction_id FROM merged WHERE investigation_status = 'Pending Review')
+ORDER BY risk_score DESC, amount DESC, transaction_id LIMIT 1"""
+
+PERIOD_SUMMARY_SQL = WAREHOUSE_CTES + """
+SELECT CAST(sum(total_transactions) AS BIGINT) AS weekly_volume,
+       CAST(sum(fraud_transactions) AS BIGINT) AS weekly_fraud_volume,
+       CAST(sum(fraud_amount) AS DECIMAL(20,2)) AS weekly_fraud_exposure,
+       CAST(max(highest_fraud_amount) AS DECIMAL(15,2)) AS peak_fraud_event
+FROM daily WHERE day BETWEEN 1 AND 7"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.functions.features import priority_rank
 from ledgerwatch.functions.numeric import mean_half_up, pct_of_counts
 from ledgerwatch.operators.ranking import approx_ntile_ranges, ntile_ranges
+from ledgerwatch.plans.sql_base import WAREHOUSE_CTES, pct, scaled_ratio
 
 
 def risk_score_distribution(fact: DataFrame) -> DataFrame:
@@ -80,3 +81,43 @@ def risk_percentiles(fact: DataFrame, n: int = 100) -> DataFrame:
 def risk_percentiles_approx(fact: DataFrame, n: int = 100) -> DataFrame:
     """``NTILE(n)`` score ranges read off a quantile summary, for any score type."""
     return _percentile_frame(approx_ntile_ranges(fact, "risk_score", n))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+RISK_SCORE_DISTRIBUTION_SQL = WAREHOUSE_CTES + """
+SELECT risk_score, CAST(count(*) AS BIGINT) AS transaction_count FROM fact GROUP BY risk_score
+ORDER BY risk_score DESC"""
+
+PRIORITY_DISTRIBUTION_SQL = WAREHOUSE_CTES + """
+SELECT priority, CAST(count(*) AS BIGINT) AS transaction_count,
+       CAST(sum(amount) AS DECIMAL(20,2)) AS total_amount_at_risk
+FROM fact GROUP BY priority
+ORDER BY CASE priority WHEN 'Critical' THEN 0 WHEN 'High' THEN 1 WHEN 'Medium' THEN 2 ELSE 3 END, priority"""
+
+AVERAGE_RISK_BY_TYPE_SQL = WAREHOUSE_CTES + f"""
+SELECT type, {scaled_ratio('sum(risk_score)', 'count(*)', 2, 'DECIMAL(5,2)')} AS average_risk_score
+FROM fact GROUP BY type ORDER BY average_risk_score DESC, type"""
+
+HIGH_RISK_UNFLAGGED_SQL = WAREHOUSE_CTES + """
+SELECT transaction_id, risk_score, amount, type, priority FROM fact
+WHERE risk_score >= 80 AND NOT is_flagged_fraud
+ORDER BY risk_score DESC, amount DESC, transaction_id LIMIT 50"""
+
+DRAINED_TYPOLOGY_SQL = WAREHOUSE_CTES + f"""
+SELECT CAST(count(*) AS BIGINT) AS total_fraud_cases,
+       CAST(sum(CASE WHEN account_drained THEN 1 ELSE 0 END) AS BIGINT) AS cases_with_account_drained,
+       {pct('sum(CASE WHEN account_drained THEN 1 ELSE 0 END)', 'count(*)')} AS drained_percentage
+FROM fact WHERE is_fraud"""
+
+LEGACY_FLAG_MISS_RATE_SQL = WAREHOUSE_CTES + f"""
+SELECT CAST(count(*) AS BIGINT) AS total_actual_fraud,
+       CAST(sum(CASE WHEN NOT is_flagged_fraud THEN 1 ELSE 0 END) AS BIGINT) AS missed_by_legacy,
+       {pct('sum(CASE WHEN NOT is_flagged_fraud THEN 1 ELSE 0 END)', 'count(*)')} AS legacy_failure_rate
+FROM fact WHERE is_fraud"""
+
+RISK_PERCENTILES_SQL = WAREHOUSE_CTES + """
+, b AS (SELECT risk_score, ntile(100) OVER (ORDER BY risk_score) AS bucket FROM fact)
+SELECT CAST(bucket AS INTEGER) AS risk_percentile, CAST(min(risk_score) AS INTEGER) AS min_score_in_percentile,
+       CAST(max(risk_score) AS INTEGER) AS max_score_in_percentile
+FROM b GROUP BY bucket ORDER BY risk_percentile DESC"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwatch.plans.sql_base import WAREHOUSE_CTES
 from ledgerwatch.plans.warehouse import HIGH_RISK_THRESHOLD, PENDING
 
 PRIORITY_QUEUE = ("Critical", "High")
@@ -64,3 +65,24 @@ def priority_cases(cases: DataFrame, cust: DataFrame, extra: tuple[str, ...] = (
 
 def vw_priority_cases(cases: DataFrame, cust: DataFrame) -> DataFrame:
     return priority_cases(cases, cust)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+VW_HIGH_RISK_TRANSACTIONS_SQL = WAREHOUSE_CTES + """
+SELECT transaction_id, sender_account, receiver_account, amount, risk_score, priority, type
+FROM fact WHERE risk_score >= 60"""
+VW_HIGH_RISK_CUSTOMERS_SQL = WAREHOUSE_CTES + """
+SELECT customer_id, total_transactions, fraud_transactions, average_risk_score, account_drained_count
+FROM cust WHERE high_risk_customer_flag"""
+VW_DAILY_FRAUD_SQL = WAREHOUSE_CTES + "SELECT * FROM daily ORDER BY day"
+VW_HOURLY_FRAUD_SQL = WAREHOUSE_CTES + "SELECT * FROM hourly ORDER BY hour"
+VW_CASHOUT_FRAUD_SQL = WAREHOUSE_CTES + """
+SELECT transaction_id, sender_account, amount, account_drained FROM fact WHERE is_fraud AND type = 'CASH_OUT'"""
+VW_TRANSFER_FRAUD_SQL = WAREHOUSE_CTES + """
+SELECT transaction_id, sender_account, receiver_account, amount, account_drained
+FROM fact WHERE is_fraud AND type = 'TRANSFER'"""
+VW_PRIORITY_CASES_SQL = WAREHOUSE_CTES + """
+SELECT transaction_id, customer_id, amount, priority, investigation_status, sender_historic_fraud_rate,
+       sender_prior_drains
+FROM priority_cases"""

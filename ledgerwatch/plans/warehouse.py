@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch import schemas
 from ledgerwatch.functions.numeric import mean_half_up, pct_of_counts
+from ledgerwatch.plans.sql_base import WAREHOUSE_CTES
 
 PENDING = "Pending Review"
 HIGH_RISK_THRESHOLD = 60
@@ -173,12 +174,23 @@ def hourly_fraud_summary(fact: DataFrame) -> DataFrame:
 CASE_EDIT_FIELDS = ("investigation_status", "analyst_notes", "recommendation")
 
 
+# Order of edits within a case: the analyst's sequence number; two edits can share a
+# number (parallel edit threads on one case), and then the later one, then the higher
+# update id, wins. The order depends only on the edits, never on their arrival.
+EDIT_ORDER = ("update_seq", "updated_at", "update_id")
+
+
+def edit_order():
+    return F.struct(*[F.col(c) for c in EDIT_ORDER])
+
+
 def latest_case_edits(updates: DataFrame) -> DataFrame:
-    """Per case id, each editable field's value from the highest ``update_seq`` that
-    sets it. Redelivered copies of an edit carry the same sequence and values, so they
-    cannot change the result and need no separate de-duplication pass."""
+    """Per case id, each editable field's value from the latest edit (by
+    :data:`EDIT_ORDER`) that sets it. Redelivered copies of an edit carry the same
+    order key and values, so they cannot change the result and need no separate
+    de-duplication pass."""
     aggs = [
-        F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("update_seq"))).alias(c)
+        F.max_by(F.col(c), F.when(F.col(c).isNotNull(), edit_order())).alias(c)
         for c in CASE_EDIT_FIELDS
     ]
     return updates.groupBy("transaction_id").agg(*aggs)
@@ -202,3 +214,28 @@ def merge_case_updates(cases: DataFrame, updates: DataFrame) -> DataFrame:
 def unmatched_case_updates(cases: DataFrame, updates: DataFrame) -> DataFrame:
     """Edits whose ``transaction_id`` names no case."""
     return updates.join(cases.select("transaction_id"), "transaction_id", "left_anti")
+
+
+# ---------------------------------------------------------------- reference SQL
+
+FACT_TRANSACTIONS_SQL = WAREHOUSE_CTES + "SELECT * FROM fact"
+CUSTOMER_SUMMARY_SQL = WAREHOUSE_CTES + "SELECT * FROM cust"
+FRAUD_INVESTIGATION_SQL = WAREHOUSE_CTES + "SELECT * FROM cases"
+DAILY_FRAUD_SUMMARY_SQL = WAREHOUSE_CTES + "SELECT * FROM daily"
+HOURLY_FRAUD_SUMMARY_SQL = WAREHOUSE_CTES + "SELECT * FROM hourly"
+CASE_UPDATE_MERGE_SQL = WAREHOUSE_CTES + "SELECT * FROM merged"
+DIM_TRANSACTION_TYPE_SQL = """
+SELECT type, risk_level, business_category FROM type_dim
+UNION ALL
+SELECT s.type, s.risk_level, s.business_category
+FROM (VALUES ('TRANSFER', 'High', 'Outgoing Funds Transfer'), ('CASH_OUT', 'High', 'Withdrawal'),
+             ('CASH_IN', 'Low', 'Deposit'), ('PAYMENT', 'Low', 'Merchant Payment'),
+             ('DEBIT', 'Low', 'Direct Debit')) AS s(type, risk_level, business_category)
+WHERE s.type NOT IN (SELECT type FROM type_dim)
+"""
+WAREHOUSE_REFRESH_SQL = WAREHOUSE_CTES + """
+SELECT 'FACT_TRANSACTIONS' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM fact
+UNION ALL SELECT 'CUSTOMER_SUMMARY', CAST(count(*) AS BIGINT) FROM cust
+UNION ALL SELECT 'FRAUD_INVESTIGATION', CAST(count(*) AS BIGINT) FROM cases
+UNION ALL SELECT 'DAILY_FRAUD_SUMMARY', CAST(count(*) AS BIGINT) FROM daily
+"""

@@ -438,3 +438,93 @@ def riskiest_pending_transaction(spark, tables_dir) -> DataFrame:
 
 def period_summary(spark, tables_dir) -> DataFrame:
     return questions.period_summary(Tables(spark, tables_dir).daily)
+
+
+# ---------------------------------------------------------------- narratives
+
+def _narrate(spark, tables_dir, job, prompts, complete, output_dir, rejects=None):
+    from ledgerwatch.operators.narrate import narrate, offline_completion
+
+    folder = output_folder(spark, tables_dir, job, output_dir)
+    if rejects is not None:
+        io.write_table(rejects, f"{folder}/unanswered_requests")
+    narrated = narrate(prompts, complete or offline_completion, cache_dir=f"{folder}/completions")
+    return io.write_table(narrated, f"{folder}/narratives")
+
+
+def transaction_narratives(spark, tables_dir, complete=None, output_dir=None) -> DataFrame:
+    """Investigation prompts and narratives, one per request naming a known transaction.
+    ``complete`` defaults to :func:`ledgerwatch.operators.narrate.offline_completion`."""
+    from ledgerwatch.plans import narratives as N
+
+    t = Tables(spark, tables_dir)
+    prompts = N.transaction_prompts(N.transaction_context(t.requests, t.fact, t.cust))
+    return _narrate(spark, tables_dir, "transaction_narratives", prompts, complete, output_dir,
+                    N.unmatched_transaction_requests(t.requests, t.fact))
+
+
+def executive_narratives(spark, tables_dir, complete=None, output_dir=None) -> DataFrame:
+    from ledgerwatch.plans import narratives as N
+
+    t = Tables(spark, tables_dir)
+    prompts = N.executive_prompts(N.executive_context(t.requests, t.daily))
+    return _narrate(spark, tables_dir, "executive_narratives", prompts, complete, output_dir)
+
+
+def customer_narratives(spark, tables_dir, complete=None, output_dir=None) -> DataFrame:
+    from ledgerwatch.plans import narratives as N
+
+    t = Tables(spark, tables_dir)
+    prompts = N.customer_prompts(N.customer_context(t.requests, t.cust))
+    return _narrate(spark, tables_dir, "customer_narratives", prompts, complete, output_dir)
+
+
+def dashboard_narratives(spark, tables_dir, complete=None, output_dir=None) -> DataFrame:
+    from ledgerwatch.plans import narratives as N
+
+    t = Tables(spark, tables_dir)
+    prompts = N.dashboard_prompts(N.dashboard_context(t.requests))
+    return _narrate(spark, tables_dir, "dashboard_narratives", prompts, complete, output_dir,
+                    N.rejected_payloads(t.requests))
+
+
+# ---------------------------------------------------------------- streaming
+
+def stream_fact_ingest(spark, tables_dir, output_dir=None) -> DataFrame:
+    """Ingest the feed as a stream into an appended fact table and return it."""
+    from ledgerwatch.streaming.fact_ingest import ingest_fact
+
+    return ingest_fact(spark, tables_dir, output_folder(spark, tables_dir, "stream_fact_ingest", output_dir),
+                       file_glob="txn_feed.parquet")
+
+
+def stream_daily_fraud_summary(spark, tables_dir, output_dir=None) -> DataFrame:
+    from ledgerwatch.streaming.daily_summary import maintain_daily_summary
+
+    return maintain_daily_summary(spark, tables_dir,
+                                  output_folder(spark, tables_dir, "stream_daily_fraud_summary", output_dir),
+                                  file_glob="txn_feed.parquet")
+
+
+def stream_case_updates(spark, tables_dir, output_dir=None) -> DataFrame:
+    """Stream the analyst edits onto the cases (cases written once from the fact)."""
+    from ledgerwatch.streaming.case_updates import stream_case_edits
+
+    t = Tables(spark, tables_dir)
+    folder = output_folder(spark, tables_dir, "stream_case_updates", output_dir)
+    base = io.write_table(t.cases, f"{folder}/base_cases")
+    return stream_case_edits(spark, tables_dir, base, folder, file_glob="case_updates.parquet")
+
+
+# ---------------------------------------------------------------- graph and patterns
+
+def fraud_ring_components(spark, tables_dir) -> DataFrame:
+    from ledgerwatch.plans.rings import fraud_ring_components as rings
+
+    return rings(Tables(spark, tables_dir).fact)
+
+
+def fraud_pattern_clusters(spark, tables_dir) -> DataFrame:
+    from ledgerwatch.plans.patterns import fraud_pattern_clusters as clusters
+
+    return clusters(Tables(spark, tables_dir).cust)

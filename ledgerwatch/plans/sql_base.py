@@ -38,7 +38,7 @@ OUTGOING = "('CASH_OUT', 'TRANSFER')"
 
 # Standard features, the fact table and the derived tables, as common table expressions.
 WAREHOUSE_CTES = f"""
-WITH feat0 AS (
+WITH RECURSIVE feat0 AS (
   SELECT *,
     printf('TXN%08d', line_no) AS Transaction_ID,
     CAST(((step - 1) % 24 + 24) % 24 AS INTEGER) AS Hour,

@@ -38,18 +38,18 @@ def _small_star(e: DataFrame) -> DataFrame:
     return _canonical(out, "v", "m")
 
 
-def _stable(e: DataFrame, checkpoint: bool) -> DataFrame:
-    return e.checkpoint(eager=True) if checkpoint else e.cache()
+def _stable(e: DataFrame) -> DataFrame:
+    """Materialise a round's edges in the checkpoint folder, cutting the lineage."""
+    return e.checkpoint(eager=True)
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 64,
-                         checkpoint: bool = True) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 64) -> DataFrame:
     """``(node, component)`` for every vertex on an edge: ``component`` is the least
     vertex id reachable from ``node``. Self-loops and repeated edges change nothing."""
     nodes = edges.select(F.col(src).alias("node")).unionByName(edges.select(F.col(dst).alias("node"))).distinct()
-    e = _stable(_canonical(edges, src, dst), checkpoint)
+    e = _stable(_canonical(edges, src, dst))
     for _ in range(max_rounds):
-        nxt = _stable(_small_star(_large_star(e)), checkpoint)
+        nxt = _stable(_small_star(_large_star(e)))
         same = nxt.count() == e.count() and nxt.join(e, [_A, _B], "left_anti").isEmpty()
         e = nxt
         if same:

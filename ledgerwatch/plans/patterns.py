@@ -44,7 +44,9 @@ def fit_pattern_model(features: DataFrame, k: int = 5, seed: int = 7, max_iter:
 
 def fraud_pattern_clusters(cust: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     """Per customer: ``pattern_id`` and the pattern's size, fraud rate and mean score."""
-    features = customer_pattern_features(cust)
+    # k-means passes over the features many times: materialise them once in the shared
+    # checkpoint folder instead of recomputing the customer summary on every pass.
+    features = customer_pattern_features(cust).checkpoint(eager=True)
     model = fit_pattern_model(features, k=k, seed=seed)
     assigned = model.transform(features).select(
         "customer_id", F.col("_cluster").cast("int").alias("pattern_id"), *PATTERN_FEATURES,

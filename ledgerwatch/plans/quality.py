@@ -45,13 +45,24 @@ def reference_violations(child: DataFrame, parent: DataFrame, table: str, check:
     return orphans.agg(F.count(F.lit(1)).alias("_v")).select(*_row(table, check, F.col("_v")))
 
 
+def table_violations(df: DataFrame, table: str, key: str, nullable=()) -> DataFrame:
+    """Key and not-NULL violations of one table in a single grouped pass: rows whose key
+    occurs more than once, and rows with a NULL in a required column."""
+    cols = [c for c in df.columns if c not in nullable]
+    any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_c"), F.count_if(any_null).alias("_n"))
+    totals = per_key.agg(F.sum(F.when(F.col("_c") > 1, F.col("_c"))).alias("_pk"), F.sum("_n").alias("_nn"))
+    checks = F.array(
+        F.struct(F.lit("primary_key").alias("check"), F.coalesce(F.col("_pk"), F.lit(0)).cast("bigint").alias("v")),
+        F.struct(F.lit("not_null").alias("check"), F.coalesce(F.col("_nn"), F.lit(0)).cast("bigint").alias("v")),
+    )
+    return totals.select(F.explode(checks).alias("c")).select(
+        F.lit(table).alias("table_name"), F.col("c.check").alias("check"), F.col("c.v").alias("violations"))
+
+
 def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per (table, check) with the number of violating rows."""
-    parts = []
-    for name, (key, nullable) in TABLE_RULES.items():
-        df = tables[name]
-        parts.append(key_violations(df, name, key))
-        parts.append(not_null_violations(df, name, nullable))
+    parts = [table_violations(tables[name], name, key, nullable) for name, (key, nullable) in TABLE_RULES.items()]
     parts.append(reference_violations(tables["fact_transactions"], tables["dim_transaction_type"],
                                       "fact_transactions", "type_in_dim", "type", "type"))
     parts.append(reference_violations(tables["fraud_investigation"], tables["fact_transactions"],

@@ -20,10 +20,10 @@ def risky_flows(fact: DataFrame, threshold: int = HIGH_RISK_THRESHOLD) -> DataFr
         F.col("sender_account").alias("src"), F.col("receiver_account").alias("dst"))
 
 
-def fraud_ring_components(fact: DataFrame, threshold: int = HIGH_RISK_THRESHOLD, checkpoint: bool = True) -> DataFrame:
+def fraud_ring_components(fact: DataFrame, threshold: int = HIGH_RISK_THRESHOLD) -> DataFrame:
     """One row per account on a risky edge: its ring id (least account name in the
     ring) and the ring's size."""
-    labels = connected_components(risky_flows(fact, threshold), checkpoint=checkpoint)
+    labels = connected_components(risky_flows(fact, threshold))
     return with_component_size(labels).select(
         F.col("node").alias("account"), F.col("component").alias("component_id"),
         F.col("component_size").cast("bigint"))

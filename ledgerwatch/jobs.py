@@ -528,3 +528,23 @@ def fraud_pattern_clusters(spark, tables_dir) -> DataFrame:
     from ledgerwatch.plans.patterns import fraud_pattern_clusters as clusters
 
     return clusters(Tables(spark, tables_dir).cust)
+
+
+# ---------------------------------------------------------------- load and request reports
+
+def quarantined_feed_rows(spark, tables_dir) -> DataFrame:
+    """Feed rows the fact load skips because a raw field is missing, with the fields."""
+    return warehouse.quarantined_rows(Tables(spark, tables_dir).feed)
+
+
+def unmatched_case_updates(spark, tables_dir) -> DataFrame:
+    """Analyst edits whose transaction id names no investigation case."""
+    t = Tables(spark, tables_dir)
+    return warehouse.unmatched_case_updates(t.cases, t.updates)
+
+
+def rejected_dashboard_payloads(spark, tables_dir) -> DataFrame:
+    """Dashboard requests whose payload is not a non-empty JSON object, with the reason."""
+    from ledgerwatch.plans import narratives as N
+
+    return N.rejected_payloads(Tables(spark, tables_dir).requests)

@@ -239,3 +239,20 @@ UNION ALL SELECT 'CUSTOMER_SUMMARY', CAST(count(*) AS BIGINT) FROM cust
 UNION ALL SELECT 'FRAUD_INVESTIGATION', CAST(count(*) AS BIGINT) FROM cases
 UNION ALL SELECT 'DAILY_FRAUD_SUMMARY', CAST(count(*) AS BIGINT) FROM daily
 """
+
+QUARANTINED_FEED_ROWS_SQL = """
+SELECT *, list_filter([CASE WHEN step IS NULL THEN 'step' END, CASE WHEN type IS NULL THEN 'type' END,
+  CASE WHEN amount IS NULL THEN 'amount' END, CASE WHEN nameOrig IS NULL THEN 'nameOrig' END,
+  CASE WHEN oldbalanceOrg IS NULL THEN 'oldbalanceOrg' END, CASE WHEN newbalanceOrig IS NULL THEN 'newbalanceOrig' END,
+  CASE WHEN nameDest IS NULL THEN 'nameDest' END, CASE WHEN oldbalanceDest IS NULL THEN 'oldbalanceDest' END,
+  CASE WHEN newbalanceDest IS NULL THEN 'newbalanceDest' END, CASE WHEN isFraud IS NULL THEN 'isFraud' END,
+  CASE WHEN isFlaggedFraud IS NULL THEN 'isFlaggedFraud' END], lambda x: x IS NOT NULL) AS null_fields
+FROM txn_feed
+WHERE step IS NULL OR type IS NULL OR amount IS NULL OR nameOrig IS NULL OR oldbalanceOrg IS NULL
+   OR newbalanceOrig IS NULL OR nameDest IS NULL OR oldbalanceDest IS NULL OR newbalanceDest IS NULL
+   OR isFraud IS NULL OR isFlaggedFraud IS NULL"""
+
+UNMATCHED_CASE_UPDATES_SQL = WAREHOUSE_CTES + """
+SELECT transaction_id, update_id, update_seq, updated_at, analyst_id, investigation_status, analyst_notes,
+       recommendation
+FROM case_updates u WHERE NOT EXISTS (SELECT 1 FROM cases c WHERE c.transaction_id = u.transaction_id)"""

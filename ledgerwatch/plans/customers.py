@@ -117,7 +117,7 @@ def fraud_by_volume_tier(cust: DataFrame) -> DataFrame:
     ).orderBy(F.desc("fraud_rate"), "customer_volume_tier")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same result as one SQL statement
 
 TOP_RISK_CUSTOMERS_SQL = WAREHOUSE_CTES + """
 SELECT customer_id, total_transactions, fraud_transactions, fraud_percentage, average_risk_score

@@ -92,7 +92,7 @@ def volume_by_type(fact: DataFrame) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same result as one SQL statement
 
 FRAUD_EXPOSURE_OVERVIEW_SQL = WAREHOUSE_CTES + f"""
 SELECT CAST(sum(total_transactions) AS BIGINT) AS overall_volume,

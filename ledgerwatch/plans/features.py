@@ -165,7 +165,7 @@ def dataset_checks(eng: DataFrame) -> DataFrame:
     ).withColumn("absent_features", F.array(*[F.lit(c) for c in missing_features(eng)]).cast("array<string>"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same result as one SQL statement
 
 _FEED_COLS = ", ".join(FEED_COLUMNS)
 

@@ -82,7 +82,7 @@ def analyst_workload(cases: DataFrame) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same result as one SQL statement
 
 ACTIVE_CASE_QUEUE_SQL = WAREHOUSE_CTES + """
 SELECT transaction_id, customer_id, amount, priority, risk_score, sender_historic_fraud_rate, sender_prior_drains

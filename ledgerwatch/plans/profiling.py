@@ -124,7 +124,7 @@ def priority_share(eng: DataFrame) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same result as one SQL statement
 
 def _describe_sql(col: str, where: str = "TRUE", extra: str = "") -> str:
     x = f"CAST({col} AS DOUBLE)"

@@ -38,7 +38,7 @@ def not_null_violations(df: DataFrame, table: str, nullable=()) -> DataFrame:
     return df.agg(F.count_if(any_null).alias("_v")).select(*_row(table, "not_null", F.col("_v")))
 
 
-def reference_violations(child: DataFrame, parent: DataFrame, table: str, check: str, child_key: str,
+def foreign_key_violations(child: DataFrame, parent: DataFrame, table: str, check: str, child_key: str,
                          parent_key: str) -> DataFrame:
     """Child rows whose key matches no parent key exactly."""
     orphans = child.join(parent.select(F.col(parent_key).alias(child_key)), child_key, "left_anti")
@@ -63,9 +63,9 @@ def table_violations(df: DataFrame, table: str, key: str, nullable=()) -> DataFr
 def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per (table, check) with the number of violating rows."""
     parts = [table_violations(tables[name], name, key, nullable) for name, (key, nullable) in TABLE_RULES.items()]
-    parts.append(reference_violations(tables["fact_transactions"], tables["dim_transaction_type"],
+    parts.append(foreign_key_violations(tables["fact_transactions"], tables["dim_transaction_type"],
                                       "fact_transactions", "type_in_dim", "type", "type"))
-    parts.append(reference_violations(tables["fraud_investigation"], tables["fact_transactions"],
+    parts.append(foreign_key_violations(tables["fraud_investigation"], tables["fact_transactions"],
                                       "fraud_investigation", "case_in_fact", "transaction_id", "transaction_id"))
     return reduce(DataFrame.unionByName, parts)
 
@@ -80,7 +80,7 @@ def load_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same result as one SQL statement
 
 def _checks_sql() -> str:
     sources = {

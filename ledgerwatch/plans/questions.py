@@ -59,7 +59,7 @@ def period_summary(daily: DataFrame, first_day: int = 1, last_day: int = 7) -> D
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same result as one SQL statement
 
 FRAUD_DRIVERS_FOR_DAY_SQL = WAREHOUSE_CTES + """
 SELECT type, transaction_size, CAST(count(*) AS BIGINT) AS fraud_count,

@@ -29,7 +29,7 @@ def fraud_ring_components(fact: DataFrame, threshold: int = HIGH_RISK_THRESHOLD)
         F.col("component_size").cast("bigint"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same result as one SQL statement
 # Reachability by recursion: quadratic in ring size, so only for checking small data.
 FRAUD_RING_COMPONENTS_SQL = WAREHOUSE_CTES + """
 , e AS (SELECT sender_account AS s, receiver_account AS r FROM fact WHERE is_fraud OR risk_score >= 60),

@@ -83,7 +83,7 @@ def risk_percentiles_approx(fact: DataFrame, n: int = 100) -> DataFrame:
     return _percentile_frame(approx_ntile_ranges(fact, "risk_score", n))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same result as one SQL statement
 
 RISK_SCORE_DISTRIBUTION_SQL = WAREHOUSE_CTES + """
 SELECT risk_score, CAST(count(*) AS BIGINT) AS transaction_count FROM fact GROUP BY risk_score

@@ -67,7 +67,7 @@ def vw_priority_cases(cases: DataFrame, cust: DataFrame) -> DataFrame:
     return priority_cases(cases, cust)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same result as one SQL statement
 
 VW_HIGH_RISK_TRANSACTIONS_SQL = WAREHOUSE_CTES + """
 SELECT transaction_id, sender_account, receiver_account, amount, risk_score, priority, type

@@ -216,7 +216,7 @@ def unmatched_case_updates(cases: DataFrame, updates: DataFrame) -> DataFrame:
     return updates.join(cases.select("transaction_id"), "transaction_id", "left_anti")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same result as one SQL statement
 
 FACT_TRANSACTIONS_SQL = WAREHOUSE_CTES + "SELECT * FROM fact"
 CUSTOMER_SUMMARY_SQL = WAREHOUSE_CTES + "SELECT * FROM cust"

@@ -68,5 +68,5 @@ def stream_case_edits(spark: SparkSession, landing: str, base_cases: DataFrame,
     return current_cases(spark, folder, base_cases)
 
 
-# Reference SQL: once everything has arrived, the stream's table equals the batch table.
+# As one SQL statement: once everything has arrived, the stream's table equals the batch table.
 STREAM_CASE_UPDATES_SQL = CASE_UPDATE_MERGE_SQL

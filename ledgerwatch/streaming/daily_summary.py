@@ -45,5 +45,5 @@ def maintain_daily_summary(spark: SparkSession, landing: str, folder: str, file_
     return spark.read.parquet(f"{folder}/daily_fraud_summary")
 
 
-# Reference SQL: once everything has arrived, the stream's table equals the batch table.
+# As one SQL statement: once everything has arrived, the stream's table equals the batch table.
 STREAM_DAILY_FRAUD_SUMMARY_SQL = DAILY_FRAUD_SUMMARY_SQL

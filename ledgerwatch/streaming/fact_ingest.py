@@ -42,5 +42,5 @@ def ingest_fact(spark: SparkSession, landing: str, folder: str, file_glob: str |
     return read_fact(spark, f"{folder}/fact_transactions")
 
 
-# Reference SQL: once everything has arrived, the stream's table equals the batch table.
+# As one SQL statement: once everything has arrived, the stream's table equals the batch table.
 STREAM_FACT_INGEST_SQL = FACT_TRANSACTIONS_SQL

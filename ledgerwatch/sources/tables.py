@@ -62,14 +62,14 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-# CSV options that keep text exactly as stored: no trimming, and an empty string stays
-# distinguishable from a missing value.
+# CSV options that keep text exactly as stored: no trimming, line breaks and quotes kept,
+# a missing value written as \N (the usual database export convention) and an empty
+# string as "", so the two stay distinguishable.
 _CSV_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": "\\N",
     "escape": '"',
     "multiLine": "true",
 }

@@ -1,13 +1,13 @@
 """Connected components of an undirected graph given as an edge list.
 
-Large-star / small-star alternation (Kiveris et al., "Connected Components in MapReduce
-and Beyond", 2014): each round is a grouped minimum and a join, so no vertex's
-neighbourhood is ever gathered into one task, and the number of rounds grows with the
-logarithm of the component diameter. Each round's edges are checkpointed to the
-session's checkpoint folder to keep lineage short and survive lost executors.
-
-At convergence every component is a star around its least vertex, so a vertex's label
-is the least vertex it is connected to, itself included.
+Every vertex points to a vertex of its component, at first to its least neighbour. Each
+round lets it, and the vertex it points to, take over the least pointer found two steps up
+from a neighbour, then shortens its own chain (the "FastSV" scheme of Zhang, Azad and Hu,
+2020), so the number of rounds grows with the logarithm of the component's diameter.
+
+A round is made of joins and grouped minima over stored tables. A hub's edges are therefore
+split over tasks: adaptive execution cuts skewed joins whose sides are both shuffled for
+the join, and minima are combined before the shuffle.
 """
 
 from __future__ import annotations
@@ -15,53 +15,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_A, _B = "_a", "_b"
-
-
-def _canonical(df: DataFrame, x: str, y: str) -> DataFrame:
-    return (df.select(F.least(x, y).alias(_A), F.greatest(x, y).alias(_B))
-            .filter(F.col(_A) != F.col(_B)).distinct())
-
-
-def _large_star(e: DataFrame) -> DataFrame:
-    both = e.select(F.col(_A).alias("u"), F.col(_B).alias("v")).unionByName(
-        e.select(F.col(_B).alias("u"), F.col(_A).alias("v")))
-    low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    out = both.filter(F.col("v") > F.col("u")).join(low, "u").select("v", "m")
-    return _canonical(out, "v", "m")
-
-
-def _small_star(e: DataFrame) -> DataFrame:
-    down = e.select(F.col(_B).alias("u"), F.col(_A).alias("v"))
-    low = down.groupBy("u").agg(F.min("v").alias("m"))
-    out = down.join(low, "u").select("v", "m").unionByName(low.select(F.col("u").alias("v"), "m"))
-    return _canonical(out, "v", "m")
-
-
-def _stable(e: DataFrame) -> DataFrame:
-    """Materialise a round's edges in the checkpoint folder, cutting the lineage."""
-    return e.checkpoint(eager=True)
+from ledgerwatch.sources.tables import stored
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(node, component)`` for every vertex on an edge: ``component`` is the least
     vertex id reachable from ``node``. Self-loops and repeated edges change nothing."""
-    nodes = edges.select(F.col(src).alias("node")).unionByName(edges.select(F.col(dst).alias("node"))).distinct()
-    e = _stable(_canonical(edges, src, dst))
-    for _ in range(max_rounds):
-        nxt = _stable(_small_star(_large_star(e)))
-        same = nxt.count() == e.count() and nxt.join(e, [_A, _B], "left_anti").isEmpty()
-        e = nxt
-        if same:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    centre = e.groupBy(_B).agg(F.min(_A).alias("component")).withColumnRenamed(_B, "node")
-    return nodes.join(centre, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+    a, b = F.col(src), F.col(dst)
+    links = stored(edges.select(F.explode(F.array(F.struct(a.alias("node"), b.alias("near")),
+                                                  F.struct(b.alias("node"), a.alias("near")))).alias("e"))
+                   .select("e.*").distinct(), "component-edges")
+    state = stored(links.groupBy("node").agg(F.min("near").alias("near"))
+                   .select("node", F.least("node", "near").alias("up"), F.lit(True).alias("moved")), "components")
+    while not state.filter("moved").isEmpty():
+        tops = state.select(F.col("node").alias("up"), F.col("up").alias("top"))
+        chains = state.select("node", "up").join(tops, "up")
+        least = (links.join(chains.select(F.col("node").alias("near"), "top"), "near")
+                 .groupBy("node").agg(F.min("top").alias("least")))
+        offers = chains.join(least, "node").select(F.explode(F.array(
+            F.struct("node", F.least("top", "least").alias("up"), F.col("up").alias("old")),
+            F.struct(F.col("up").alias("node"), F.col("least").alias("up"),
+                     F.when(F.lit(False), F.col("up")).alias("old")))).alias("o")).select("o.*")
+        state = stored(offers.groupBy("node").agg(F.min("up").alias("up"), F.max("old").alias("old"))
+                       .select("node", "up", (F.col("up") != F.col("old")).alias("moved")), "components")
+    return state.select("node", F.col("up").alias("component"))
 
 
 def with_component_size(labels: DataFrame) -> DataFrame:
-    """Add ``component_size`` (vertices per component) by aggregation and join, so a
-    giant component is counted with partial aggregation rather than in one window."""
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    """Add ``component_size``. The counts are stored first, so that the members of a giant
+    component can be split over tasks when they are joined with its size."""
+    sizes = stored(labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size")), "component-sizes")
     return labels.join(sizes, "component")

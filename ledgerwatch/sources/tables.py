@@ -9,6 +9,8 @@ shared folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch import schemas
@@ -53,6 +55,19 @@ def warehouse_dir(spark: SparkSession, output_dir: str | None = None) -> str:
     return shared_dir(spark) + "/ledgerwatch"
 
 
+def shared_path(spark: SparkSession, name: str) -> str:
+    """A new folder name, never used before, for intermediate data on shared storage."""
+    return f"{shared_dir(spark)}/intermediate/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new shared folder and read it back, so that later steps neither
+    recompute it nor depend on the executors that made it."""
+    path = shared_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return the table as written."""
     writer = df.write.mode("overwrite")

@@ -112,7 +112,7 @@ def _chain(batches):
 
 def exact_groups(docs: DataFrame, key: Column | None = None, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """One row for each document: ``doc_id``, ``keep_id`` (the row that stays), ``group_size``,
-    ``kept`` and ``text_sha256`` of the text without white space.
+    ``kept``, ``text_sha256`` of the text without white space, and ``n_chars`` of the whole text.
 
     ``key`` is the hash of the column ``text`` that places a text in the index.
     """
@@ -142,4 +142,4 @@ def exact_groups(docs: DataFrame, key: Column | None = None, bucket_bytes: int =
     return rows.join(groups, "text_sha256").select(
         "doc_id", "keep_id", "group_size",
         (F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("n_chars") == F.col("keep_chars"))).alias("kept"),
-        "text_sha256")
+        "text_sha256", "n_chars")

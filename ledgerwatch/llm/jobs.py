@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm import bpe, exact_dedup, language_id, merkle, mixing, simhash, token_files
+from ledgerwatch.llm import bpe, exact_dedup, language_id, merkle, mixing, secret_scan, simhash, suffix_dedup, token_files
 from ledgerwatch.llm.tables import read_documents
 
 
@@ -24,6 +24,12 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exact_dedup.exact_groups(read_documents(spark, tables_dir))
 
 
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that repeat in the corpus."""
+    left = suffix_dedup.remove_repeats(read_documents(spark, tables_dir), width=200)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's ids and of the text decoded from them, to compare
     encoders across versions without keeping the ids."""
@@ -32,9 +38,28 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
                           F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document: counts and a digest of what the fixed patterns find, and all
+    spans (kind:start:end) including those that the learned model adds."""
+    docs = read_documents(spark, tables_dir)
+    found = secret_scan.scan_documents(docs, secret_scan.learn_model(docs))
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of_kind(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+    fixed = F.filter("spans", lambda s: s["kind"] != "model")
+    return found.select("doc_id", of_kind("assign").alias("n_assign"), of_kind("access").alias("n_access"),
+                        of_kind("hex").alias("n_hex"), F.sha2(joined(fixed), 256).alias("base_sha256"),
+                        joined(F.col("spans")).alias("spans"))
+
+
 def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The SimHash fingerprint of every document and the component of near copies it is in."""
-    return simhash.near_duplicates(read_documents(spark, tables_dir), words=3, radius=2)
+    found = simhash.near_duplicates(read_documents(spark, tables_dir), words=3, radius=2)
+    return found.select("doc_id", "fingerprint", "component_id")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

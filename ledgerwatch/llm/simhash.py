@@ -54,15 +54,18 @@ def fingerprints(texts: list[str], words: int) -> np.ndarray:
 
 
 def fingerprint_documents(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (a signed 64-bit integer) of every whole document."""
+    """``doc_id``, ``text_hash`` and ``fingerprint`` (a signed 64-bit integer) of every whole
+    document."""
 
     def compute(batches):
         for batch in slices(batches, 1 << 20):
-            found = fingerprints(batch.column(1).to_pylist(), words)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view("i8"))], names=["doc_id", "fingerprint"])
+            found = fingerprints(batch.column(2).to_pylist(), words)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found.view("i8"))],
+                                             names=["doc_id", "text_hash", "fingerprint"])
 
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
-            .mapInArrow(compute, "doc_id long, fingerprint long"))
+    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"),
+                        whole_text().alias("text"))
+            .mapInArrow(compute, "doc_id long, text_hash long, fingerprint long"))
 
 
 def close_pairs(left: np.ndarray, right: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
@@ -127,15 +130,18 @@ def link_fingerprints(distinct: DataFrame, radius: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, words: int = 3, radius: int = 2) -> DataFrame:
-    """One row for each document: ``doc_id``, ``fingerprint`` (16 hexadecimal digits) and
-    ``component_id``, the smallest ``doc_id`` that links reach, its own included."""
+    """One row for each document: ``doc_id``, ``fingerprint`` (16 hexadecimal digits),
+    ``component_id`` (the smallest ``doc_id`` that links reach, its own included), ``text_hash``, and
+    ``leads``, which is true for one text of each component."""
     prints = stored(fingerprint_documents(docs, words), "simhash-rows")
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least")), "simhash-distinct")
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "text_hash"))
+    distinct = stored(prints.groupBy("fingerprint").agg(least.alias("least")), "simhash-distinct")
     parts = connected_components(link_fingerprints(distinct, radius))
-    named = distinct.join(parts.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
-        "fingerprint", "least", F.coalesce("component", "fingerprint").alias("component"))
-    named = stored(named, "simhash-parts")
-    leaders = stored(named.groupBy("component").agg(F.min("least").alias("component_id")), "simhash-leaders")
-    ids = stored(named.join(leaders, "component").select("fingerprint", "component_id"), "simhash-components")
-    return prints.join(ids, "fingerprint").select(
-        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+    named = stored(distinct.join(parts.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+        "fingerprint", "least", F.coalesce("component", "fingerprint").alias("component")), "simhash-parts")
+    leaders = stored(named.groupBy("component").agg(F.min("least").alias("leader")), "simhash-leaders")
+    found = stored(named.join(leaders, "component").select("fingerprint", "leader"), "simhash-components")
+    leads = F.col("doc_id").eqNullSafe(F.col("leader.doc_id")) & (F.col("text_hash") == F.col("leader.text_hash"))
+    return prints.join(found, "fingerprint").select(
+        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
+        F.col("leader.doc_id").alias("component_id"), "text_hash", leads.alias("leads"))

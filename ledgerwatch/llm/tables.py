@@ -27,3 +27,19 @@ def slices(batches: Iterable[pa.RecordBatch], max_bytes: int = 4 << 20) -> Itera
         rows = max(1, int(batch.num_rows * max_bytes / max(batch.nbytes, 1)))
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+
+
+def keep_rows(docs: DataFrame, keys: dict[str, Column], kept: DataFrame) -> DataFrame:
+    """The documents whose ``keys`` (column names of ``kept`` and their expressions over
+    ``docs``) are listed in ``kept``, one for each entry; missing keys match each other."""
+    names = {name: f"_keep_{name}" for name in keys}
+    listed = kept.select(*[F.col(name).alias(f"{own}_") for name, own in names.items()])
+    once = listed.distinct()
+    keyed = docs.withColumns({names[name]: key for name, key in keys.items()})
+    same = F.lit(True)
+    for own in names.values():
+        same = same & F.col(own).eqNullSafe(F.col(f"{own}_"))
+    found = keyed.join(once, same, "left_semi")
+    if listed.count() > once.count():  # repeated rows: drop all but one of each
+        found = found.dropDuplicates(list(names.values()))
+    return found.drop(*names.values())

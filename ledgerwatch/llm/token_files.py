@@ -46,6 +46,7 @@ _ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 
 # Between two words with exactly one space, no token of a byte-level vocabulary crosses.
 _BORDER = re.compile(r"(?<=\S)(?= \S)")
+_OTHER_SPACE = re.compile(r"[^\S \n]")
 
 # Marks that end words; an apostrophe may begin a token with letters.
 _MARKS = string.punctuation.replace("'", "")
@@ -110,25 +111,30 @@ class WordCache:
         for word, stem in ended:
             known[word] = known[stem] + self.marks[word[len(stem):]]
 
+    def _words(self, text: str) -> tuple[np.ndarray | None, list[str]]:
+        """The words of a text as keys of ``known``, and the ids of what comes before them."""
+        spaced = f"\n{text}\n"
+        if not ("  " in spaced or " \n" in spaced or "\n " in spaced or "\n\n" in spaced or _OTHER_SPACE.search(text)):
+            # One space or line break parts any two words; the one added in front is dropped later.
+            return None, spaced[:-1].replace("\n", " \n").split(" ")[1:]
+        head, *rest = _BORDER.split(text)
+        return self._ids(head), [w[1:] for w in rest]
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
-        cut, heads = [], []
-        for text in texts:
-            words, gaps = text.split(), text.count(" ") + text.count("\n")
-            if len(words) == gaps + 1 and sum(map(len, words)) + gaps == len(text):
-                # One space or line break parts any two words; the one added in front is dropped below.
-                cut.append(f"\n{text}".replace("\n", " \n").split(" ")[1:])
-                heads.append(None)
-            else:
-                head, *rest = _BORDER.split(text)
-                cut.append([w[1:] for w in rest])
-                heads.append(self._ids(head))
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        if new := set().union(*cut).difference(self.known):
-            self._learn(new)
-        ids = [np.frombuffer(b"".join(map(self.known.__getitem__, words)), self.width) for words in cut]
-        return [i[1:] if head is None else np.concatenate([head, i]) for head, i in zip(heads, ids, strict=True)]
+        known, out = self.known, []
+        cut = [self._words(text) for text in texts]
+        found = [list(map(known.get, words)) for _, words in cut]
+        gaps = [[i for i, ids in enumerate(parts) if ids is None] for parts in found]
+        self._learn({words[i] for (_, words), places in zip(cut, gaps, strict=True) for i in places})
+        for (head, words), parts, places in zip(cut, found, gaps, strict=True):
+            for i in places:
+                parts[i] = known[words[i]]
+            ids = np.frombuffer(b"".join(parts), self.width)
+            out.append(ids[1:] if head is None else np.concatenate([head, ids]))
+        return out
 
 
 @lru_cache(maxsize=2)
@@ -146,7 +152,7 @@ class TokenFileWriter:
 
     def __init__(self, out, width: str):
         self.out, self.width, self.entries, self.doc_ids = out, width, [], []
-        self.compress = zstandard.ZstdCompressor(level=3).compress
+        self.compress = zstandard.ZstdCompressor(level=1).compress
 
     def add(self, doc_id: int | None, ids: np.ndarray) -> None:
         data = ids.astype(self.width, copy=False).tobytes()

@@ -123,9 +123,9 @@ def learn_profiles(labelled: DataFrame, sample: int = SAMPLE) -> LanguageProfile
     ``sample`` for each language are used, chosen by a hash of their text."""
     labelled = labelled.select(F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
     labelled = labelled.filter("lang IS NOT NULL AND text IS NOT NULL")
-    sizes = labelled.groupBy("lang").count()
+    sizes = labelled.groupBy("lang").count()  # one row a language
     chance = (F.xxhash64("text").bitwiseAND((1 << 52) - 1) / float(1 << 52))
-    chosen = labelled.join(sizes, "lang").filter(chance * F.col("count") < sample).select("lang", "text")
+    chosen = labelled.join(F.broadcast(sizes), "lang").filter(chance * F.col("count") < sample).select("lang", "text")
 
     def bundle(batches):
         sums: dict[str, np.ndarray] = {}

@@ -68,6 +68,7 @@ def with_next(docs: DataFrame, columns: list[str], ranges: int | None = None) ->
     ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ids = docs.select(F.col("doc_id").cast("double").alias("id"))
     cuts = sorted(set(ids.approxQuantile("id", [i / ranges for i in range(1, ranges)], 0.1 / ranges))) if ranges > 1 else []
+    cuts = cuts or [0.0]  # any single cut will do where the ids have none
     placed = Bucketizer(splits=[-float("inf"), *cuts, float("inf")], inputCol="_id", outputCol="_range",
                         handleInvalid="keep").transform(docs.withColumn("_id", F.col("doc_id").cast("double")))
     firsts = sorted(placed.groupBy("_range").agg(F.min("doc_id")).collect())  # one row a range

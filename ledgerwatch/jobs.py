@@ -172,7 +172,11 @@ def case_update_merge(spark, tables_dir, output_dir=None) -> DataFrame:
 
 
 def check_constraints(spark, tables_dir) -> DataFrame:
-    return quality.check_constraints(Tables(spark, tables_dir).warehouse_tables())
+    """Violations per table and rule. The tables are stored once and then checked."""
+    t = Tables(spark, tables_dir)
+    t.fact = io.stored(t.fact, "fact")
+    t.cust, t.cases = io.stored(t.cust, "customers"), io.stored(t.cases, "cases")
+    return quality.check_constraints(t.warehouse_tables())
 
 
 # ---------------------------------------------------------------- views
@@ -274,6 +278,11 @@ def daily_fraud_trend(spark, tables_dir) -> DataFrame:
     return executive.daily_fraud_trend(Tables(spark, tables_dir).daily)
 
 
+def daily_type_fraud_trend(spark, tables_dir) -> DataFrame:
+    """The daily fraud trend split by transaction type."""
+    return executive.daily_type_fraud_trend(Tables(spark, tables_dir).fact)
+
+
 def hourly_fraud_trend(spark, tables_dir) -> DataFrame:
     return executive.hourly_fraud_trend(Tables(spark, tables_dir).hourly)
 
@@ -300,6 +309,11 @@ def top_risk_customers(spark, tables_dir) -> DataFrame:
     return customers.top_risk_customers(Tables(spark, tables_dir).cust)
 
 
+def customer_risk_history(spark, tables_dir) -> DataFrame:
+    """Each sender's counts up to every day on which it was active."""
+    return customers.customer_risk_history(Tables(spark, tables_dir).fact)
+
+
 def repeat_fraud_customers(spark, tables_dir) -> DataFrame:
     return customers.repeat_fraud_customers(Tables(spark, tables_dir).cust)
 
@@ -448,7 +462,8 @@ def _narrate(spark, tables_dir, job, prompts, complete, output_dir, rejects=None
     folder = output_folder(spark, tables_dir, job, output_dir)
     if rejects is not None:
         io.write_table(rejects, f"{folder}/unanswered_requests")
-    narrated = narrate(prompts, complete or offline_completion, cache_dir=f"{folder}/completions")
+    # A folder for this run alone: its retried tasks find their replies there, other runs do not.
+    narrated = narrate(prompts, complete or offline_completion, cache_dir=io.shared_path(spark, "completions"))
     return io.write_table(narrated, f"{folder}/narratives")
 
 
@@ -492,28 +507,30 @@ def dashboard_narratives(spark, tables_dir, complete=None, output_dir=None) -> D
 
 def stream_fact_ingest(spark, tables_dir, output_dir=None) -> DataFrame:
     """Ingest the feed as a stream into an appended fact table and return it."""
+    from ledgerwatch.streaming.common import table_glob
     from ledgerwatch.streaming.fact_ingest import ingest_fact
 
-    return ingest_fact(spark, tables_dir, output_folder(spark, tables_dir, "stream_fact_ingest", output_dir),
-                       file_glob="txn_feed.parquet")
+    return ingest_fact(spark, table_glob(tables_dir, "txn_feed"),
+                       output_folder(spark, tables_dir, "stream_fact_ingest", output_dir))
 
 
 def stream_daily_fraud_summary(spark, tables_dir, output_dir=None) -> DataFrame:
+    from ledgerwatch.streaming.common import table_glob
     from ledgerwatch.streaming.daily_summary import maintain_daily_summary
 
-    return maintain_daily_summary(spark, tables_dir,
-                                  output_folder(spark, tables_dir, "stream_daily_fraud_summary", output_dir),
-                                  file_glob="txn_feed.parquet")
+    return maintain_daily_summary(spark, table_glob(tables_dir, "txn_feed"),
+                                  output_folder(spark, tables_dir, "stream_daily_fraud_summary", output_dir))
 
 
 def stream_case_updates(spark, tables_dir, output_dir=None) -> DataFrame:
     """Stream the analyst edits onto the cases (cases written once from the fact)."""
+    from ledgerwatch.streaming.common import table_glob
     from ledgerwatch.streaming.case_updates import stream_case_edits
 
     t = Tables(spark, tables_dir)
     folder = output_folder(spark, tables_dir, "stream_case_updates", output_dir)
     base = io.write_table(t.cases, f"{folder}/base_cases")
-    return stream_case_edits(spark, tables_dir, base, folder, file_glob="case_updates.parquet")
+    return stream_case_edits(spark, table_glob(tables_dir, "case_updates"), base, folder)
 
 
 # ---------------------------------------------------------------- graph and patterns
@@ -530,6 +547,15 @@ def fraud_pattern_clusters(spark, tables_dir) -> DataFrame:
     return clusters(Tables(spark, tables_dir).cust)
 
 
+def fraud_pattern_profiles(spark, tables_dir) -> DataFrame:
+    """Size, fraud rate and feature means of the patterns that customers fall into."""
+    from ledgerwatch.plans.patterns import fraud_pattern_profiles as profiles
+
+    t = Tables(spark, tables_dir)
+    t.fact = io.stored(t.fact, "fact")
+    return profiles(t.fact, t.cust)
+
+
 # ---------------------------------------------------------------- load and request reports
 
 def quarantined_feed_rows(spark, tables_dir) -> DataFrame:

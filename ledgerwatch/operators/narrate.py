@@ -17,8 +17,8 @@ Calls have side effects and cost money, so:
 
 from __future__ import annotations
 
-import concurrent.futures
 import json
+import multiprocessing
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -51,18 +51,29 @@ def _filesystem(cache_dir: str):
 def call_once(complete: Callable, prompt: str, temperature: float, max_tokens: int,
               timeout_s: float) -> tuple[str | None, str | None]:
     """One guarded call: ``(narrative, None)`` on success, ``(None, error)`` otherwise."""
-    pool = concurrent.futures.ThreadPoolExecutor(max_workers=1)
+    # The call runs in a process of its own, which can be ended when its time is up.
+    here, there = multiprocessing.get_context("fork").Pipe(duplex=False)
+
+    def call():
+        try:
+            there.send((complete(prompt, temperature=temperature, max_tokens=max_tokens), None))
+        except TimeoutError:
+            there.send((None, TIMEOUT))
+        except Exception:
+            there.send((None, REQUEST_FAILED))
+
+    process = multiprocessing.get_context("fork").Process(target=call, daemon=True)
+    process.start()
+    there.close()
     try:
-        future = pool.submit(complete, prompt, temperature=temperature, max_tokens=max_tokens)
-        reply = future.result(timeout=timeout_s)
-    except concurrent.futures.TimeoutError:
-        return None, TIMEOUT
-    except TimeoutError:
-        return None, TIMEOUT
-    except Exception:
-        return None, REQUEST_FAILED
-    finally:
-        pool.shutdown(wait=False)
+        reply, error = here.recv() if here.poll(timeout_s) else (None, TIMEOUT)
+    except EOFError:  # the process died
+        reply, error = None, REQUEST_FAILED
+    process.kill()
+    process.join()
+    here.close()
+    if error:
+        return None, error
     if not isinstance(reply, str) or not reply.strip():
         return None, MALFORMED_REPLY
     return reply, None
@@ -111,5 +122,4 @@ def offline_completion(prompt: str, temperature: float = DEFAULT_TEMPERATURE,
     facts = [ln for ln in lines if ":" in ln and not ln.endswith(":")]
     headings = [ln.split(". ", 1)[1] for ln in lines if ln[:1].isdigit() and ". " in ln]
     body = "; ".join(facts) if facts else "no figures given"
-    text = "\n".join(f"{h}: {body}" for h in headings) or body
-    return text[: max_tokens * 4]
+    return "\n".join(f"{h}: {body}" for h in headings) or body

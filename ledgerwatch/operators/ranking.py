@@ -94,9 +94,8 @@ def percent_rank(df: DataFrame, value_col: str, ranges: int | None = None) -> Da
 def approx_percent_rank(df: DataFrame, value_col: str, grid: int = 1000, materialize: bool = True) -> DataFrame:
     """Approximate ``PERCENT_RANK`` from a quantile summary.
 
-    With N rows the summary is read at ``min(N, grid)`` evenly spread ranks. When N fits
-    the grid every order statistic is read and the rank is exact; above it the rank
-    error is about N / (2 * grid) rows plus the summary's N / ACCURACY. Equal values
+    The summary is read at ``grid`` evenly spread ranks, so with N rows the rank error is
+    about N / (2 * grid) rows plus the summary's N / ACCURACY. Equal values
     always get equal ranks because the rank is a function of the value alone. The
     lookup is a binary search over the (bounded) grid, done map-side.
     """
@@ -106,8 +105,8 @@ def approx_percent_rank(df: DataFrame, value_col: str, grid: int = 1000, materia
     n = base.filter(F.col(value_col).isNotNull()).count()
     if n == 0:
         return base.withColumn("percent_rank", F.lit(None).cast("decimal(38,18)"))
-    ps = [(j - 0.5) / n for j in range(1, n + 1)] if n <= grid else [j / grid for j in range(1, grid)]
-    qs = base.agg(F.percentile_approx(F.col(value_col).cast("double"), ps, max(ACCURACY, 2 * n))
+    ps = [j / grid for j in range(1, grid)]
+    qs = base.agg(F.percentile_approx(F.col(value_col).cast("double"), ps, ACCURACY)
                   .alias("q")).first()["q"]
     # Distinct grid values u_1 < ... < u_m; for a value v in [u_b, u_b+1) the number of grid
     # points below v is lt[b] when v equals u_b and le[b] when it is larger.
@@ -124,11 +123,9 @@ def approx_percent_rank(df: DataFrame, value_col: str, grid: int = 1000, materia
         return F.element_at(F.lit(arr), F.greatest(b, F.lit(1)))
 
     k = F.when(b == 0, F.lit(0)).when(F.col(vd) == at(uniq), at(lt)).otherwise(at(le))
-    if n <= grid:
-        below = k.cast("decimal(19,0)")
-    else:
-        below = (k.cast("decimal(19,6)") + F.lit(0.5).cast("decimal(2,1)")) * F.lit(n).cast("decimal(19,0)") \
-            / F.lit(grid).cast("decimal(19,0)")
+    below = (k.cast("decimal(19,6)") + F.lit(0.5).cast("decimal(2,1)")) * F.lit(n).cast("decimal(19,0)") \
+        / F.lit(grid).cast("decimal(19,0)")
+    below = F.least(below, F.lit(n - 1).cast("decimal(19,0)"))
     frac = F.try_divide(below, F.lit(n - 1).cast("decimal(19,0)")) if n > 1 else F.lit(0)
     return bucketed.withColumn(
         "percent_rank", F.when(F.col(value_col).isNotNull(), frac.cast("decimal(38,18)"))

@@ -28,6 +28,18 @@ def top_risk_customers(cust: DataFrame, k: int = 100) -> DataFrame:
     )
 
 
+def customer_risk_history(fact: DataFrame) -> DataFrame:
+    """Per sender and active day, the counts of that day and all earlier ones: features as they
+    stood at the time. A sender has at most one row a day, so the running sums stay small."""
+    days = fact.groupBy(F.col("sender_account").alias("customer_id"), "day").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if("is_fraud").alias("frauds"), F.count_if("account_drained").alias("drains"))
+    to_date = Window.partitionBy("customer_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = days.select("customer_id", "day", F.sum("rows").over(to_date).alias("transactions_to_date"),
+                          F.sum("frauds").over(to_date).alias("frauds_to_date"),
+                          F.sum("drains").over(to_date).alias("drains_to_date"))
+    return running.withColumn("fraud_percentage_to_date", pct_of_counts("frauds_to_date", "transactions_to_date"))
+
+
 def repeat_fraud_customers(cust: DataFrame) -> DataFrame:
     return (
         cust.filter(F.col("fraud_transactions") > 1)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions.numeric import pct_of_amounts, pct_of_counts, round_half_up
+from ledgerwatch.functions.numeric import pct_of_amounts, pct_of_counts, round_half_up, sum_or_zero
 from ledgerwatch.plans.sql_base import WAREHOUSE_CTES, cents, pct, scaled_ratio
 
 
@@ -44,6 +44,16 @@ def daily_fraud_trend(daily: DataFrame) -> DataFrame:
     return daily.select("day", "total_transactions", "fraud_transactions", "fraud_amount").orderBy("day")
 
 
+def daily_type_fraud_trend(fact: DataFrame) -> DataFrame:
+    """Volume, fraud count and fraud amount of every day and transaction type that occurs;
+    types are told apart exactly as stored."""
+    return fact.groupBy("day", "type").agg(
+        F.count(F.lit(1)).alias("total_transactions"),
+        F.count_if("is_fraud").alias("fraud_transactions"),
+        sum_or_zero(F.when(F.col("is_fraud"), F.col("amount"))).alias("fraud_amount"),
+    ).orderBy("day", "type")
+
+
 def hourly_fraud_trend(hourly: DataFrame) -> DataFrame:
     return hourly.select("hour", "fraud_count", "fraud_amount").orderBy("hour")
 

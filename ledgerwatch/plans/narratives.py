@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerwatch.functions import prompts as P
+from ledgerwatch.functions.payloads import check_payload
 from ledgerwatch.operators import ship_by_value
 
 ship_by_value(__name__)
@@ -61,35 +61,26 @@ def customer_context(requests: DataFrame, cust: DataFrame) -> DataFrame:
         "average_amount", "account_drained_count", "high_risk_customer_flag")
 
 
-def _payload_checks(requests: DataFrame) -> DataFrame:
-    parsed = F.try_parse_json(F.col("kpi_payload"))
-    shape = F.schema_of_variant(parsed)
-    return _route(requests, DASHBOARD).select(
-        "request_id", "kpi_payload",
-        F.when(F.col("kpi_payload").isNull(), "missing")
-        .when(parsed.isNull(), "invalid_json")
-        .when(~shape.startswith("OBJECT<"), "not_an_object")
-        .when(shape == "OBJECT<>", "empty_object")
-        .alias("rejection"),
-    )
+@F.pandas_udf("rejection string, kpi_json string")
+def _checked(payloads):
+    import pandas as pd
 
+    return pd.DataFrame([check_payload(p) for p in payloads], columns=["rejection", "kpi_json"], dtype=object)
 
-def rejected_payloads(requests: DataFrame) -> DataFrame:
-    """Dashboard requests whose payload is not a non-empty JSON object, with the reason."""
-    return _payload_checks(requests).filter(F.col("rejection").isNotNull())
 
+def _payload_checks(requests: DataFrame) -> DataFrame:
+    return (_route(requests, DASHBOARD).select("request_id", "kpi_payload", _checked("kpi_payload").alias("_c"))
+            .select("request_id", "kpi_payload", "_c.rejection", "_c.kpi_json"))
 
-@F.pandas_udf(T.StringType())
-def indent_json(payloads):
-    """Re-serialise JSON objects with two-space indentation, keeping content unchanged."""
-    import json
 
-    return payloads.map(lambda s: json.dumps(json.loads(s), indent=2, ensure_ascii=False))
+def rejected_payloads(requests: DataFrame) -> DataFrame:
+    """Dashboard requests whose payload is not a non-empty JSON object, with the reason."""
+    return _payload_checks(requests).filter(F.col("rejection").isNotNull()).drop("kpi_json")
 
 
 def dashboard_context(requests: DataFrame) -> DataFrame:
     ok = _payload_checks(requests).filter(F.col("rejection").isNull())
-    return ok.select("request_id", indent_json(F.col("kpi_payload")).alias("kpi_json"))
+    return ok.select("request_id", "kpi_json")
 
 
 def with_prompt(ctx: DataFrame, prompt) -> DataFrame:

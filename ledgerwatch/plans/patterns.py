@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwatch.functions.numeric import pct_of_counts
+
 PATTERN_FEATURES = ["log_transactions", "fraud_share", "log_average_amount", "drain_share", "score_level"]
 
 
@@ -56,6 +58,24 @@ def fraud_pattern_clusters(cust: DataFrame, k: int = 5, seed: int = 7) -> DataFr
         F.round(F.avg((F.col("fraud_transactions") > 0).cast("double")) * 100, 2).alias("pattern_fraud_rate"),
         F.round(F.avg("average_risk_score"), 2).alias("pattern_mean_risk_score"),
     )
-    return assigned.join(profile, "pattern_id").select(
+    return assigned.join(F.broadcast(profile), "pattern_id").select(  # one row a pattern
         "customer_id", "pattern_id", "pattern_size", "pattern_fraud_rate", "pattern_mean_risk_score",
         *PATTERN_FEATURES)
+
+
+def fraud_pattern_profiles(fact: DataFrame, cust: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
+    """One row per pattern: its customers, their transactions and frauds, and the means of the
+    transactions' features. Each customer's transactions are summed before the join, so a very
+    active sender is one row there."""
+    columns = ["amount", "oldbalanceOrg", "newbalanceOrig", "oldbalanceDest", "newbalanceDest", "risk_score", "account_drained"]
+    value = {c: F.col(c).cast("int") if c == "account_drained" else F.col(c) for c in columns}
+    sums = fact.groupBy(F.col("sender_account").alias("customer_id")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if("is_fraud").alias("frauds"),
+        *[F.sum(v).cast("decimal(30,2)").alias(f"sum_{c}") for c, v in value.items()])
+    patterns = fraud_pattern_clusters(cust, k, seed).select("customer_id", "pattern_id")
+    total = sums.join(patterns, "customer_id").groupBy("pattern_id").agg(
+        F.count(F.lit(1)).alias("members"), F.sum("rows").alias("total_transactions"), F.sum("frauds").alias("fraud_transactions"),
+        *[F.sum(f"sum_{c}").alias(f"sum_{c}") for c in columns])
+    return total.select("pattern_id", "members", "total_transactions", "fraud_transactions",
+                        pct_of_counts("fraud_transactions", "total_transactions").alias("fraud_percentage"),
+                        *[(F.col(f"sum_{c}").cast("double") / F.col("total_transactions")).alias(f"mean_{c}") for c in columns])

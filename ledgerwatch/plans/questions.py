@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.plans.sql_base import WAREHOUSE_CTES
 from ledgerwatch.plans.views import priority_cases
-from ledgerwatch.plans.warehouse import PENDING
+from ledgerwatch.plans.warehouse import HIGH_RISK_THRESHOLD, PENDING
 
 
 def fraud_drivers_for_day(fact: DataFrame, day: int = 14) -> DataFrame:
@@ -41,8 +41,10 @@ def most_urgent_customer(cust: DataFrame) -> DataFrame:
 
 def riskiest_pending_transaction(fact: DataFrame, cases: DataFrame) -> DataFrame:
     pending = cases.filter(F.col("investigation_status") == PENDING).select("transaction_id")
+    # Only transactions that make a case can match, so the join need not move the others.
+    able = fact.filter(F.col("is_fraud") | (F.col("risk_score") >= HIGH_RISK_THRESHOLD))
     return (
-        fact.join(pending, "transaction_id", "left_semi")
+        able.join(pending, "transaction_id", "left_semi")
         .orderBy(F.desc("risk_score"), F.desc("amount"), "transaction_id")
         .limit(1)
         .select("transaction_id", "type", "amount", "sender_account", "receiver_account", "risk_score",

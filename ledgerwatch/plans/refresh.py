@@ -32,12 +32,13 @@ def refresh_warehouse(t, folder: str, register_views: bool = True) -> DataFrame:
                                                f"{folder}/hourly_fraud_summary"),
     }
     if register_views:
-        register_warehouse_views(written)
+        register_warehouse_views(written, warehouse.merge_case_updates(written["fraud_investigation"], t.updates))
     return quality.load_counts(written)
 
 
-def register_warehouse_views(tables: dict[str, DataFrame]) -> None:
-    """Register the tables and the seven views as temporary views."""
+def register_warehouse_views(tables: dict[str, DataFrame], current_cases: DataFrame) -> None:
+    """Register the tables and the seven views as temporary views. The priority view is over
+    ``current_cases``, the cases with all analyst edits applied."""
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
     fact, cust = tables["fact_transactions"], tables["customer_summary"]
@@ -47,7 +48,7 @@ def register_warehouse_views(tables: dict[str, DataFrame]) -> None:
     views.vw_hourly_fraud(tables["hourly_fraud_summary"]).createOrReplaceTempView("vw_hourly_fraud")
     views.vw_cashout_fraud(fact).createOrReplaceTempView("vw_cashout_fraud")
     views.vw_transfer_fraud(fact).createOrReplaceTempView("vw_transfer_fraud")
-    views.vw_priority_cases(tables["fraud_investigation"], cust).createOrReplaceTempView("vw_priority_cases")
+    views.vw_priority_cases(current_cases, cust).createOrReplaceTempView("vw_priority_cases")
 
 
 def edits_fingerprint(updates: DataFrame) -> str:
@@ -59,11 +60,17 @@ def edits_fingerprint(updates: DataFrame) -> str:
     return f"{row['n']}-{(row['h'] or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
 
 
+def table_fingerprint(df: DataFrame) -> str:
+    """A stable name for the rows of a table, in any order."""
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*df.columns).cast("decimal(20,0)")).alias("h")).first()
+    return f"{row['n']}-{int(row['h'] or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
+
+
 def write_merged_cases(cases: DataFrame, updates: DataFrame, folder: str) -> DataFrame:
     """Write the cases with all edits applied as a new version under
-    ``<folder>/versions/<edits fingerprint>`` (earlier versions are kept; the same
-    edits rewrite the same version), report edits that match no case, and return the
+    ``<folder>/versions/<fingerprint of edits and cases>`` (earlier versions are kept; the same
+    edits of the same cases rewrite the same version), report edits that match no case, and return the
     new version."""
-    version = edits_fingerprint(updates)
+    version = f"{edits_fingerprint(updates)}-{table_fingerprint(cases)}"
     io.write_table(warehouse.unmatched_case_updates(cases, updates), f"{folder}/unmatched_updates/{version}")
     return io.write_table(warehouse.merge_case_updates(cases, updates), f"{folder}/versions/{version}")

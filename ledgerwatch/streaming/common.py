@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerwatch.sources.tables import table_path
+
 
 def read_stream(spark: SparkSession, folder: str, schema, file_glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream over ``folder``; ``file_glob`` picks the files of one table."""
-    reader = spark.readStream.schema(schema)
+    """A file stream over ``folder``, which may be a glob; ``file_glob`` picks files in it. Files
+    count however old they are."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
@@ -16,6 +19,12 @@ def read_stream(spark: SparkSession, folder: str, schema, file_glob: str | None
     return reader.parquet(folder)
 
 
+def table_glob(tables_dir: str, name: str) -> str:
+    """A glob for one input table, be it a single file or a folder of part files. (A stream
+    over a plain path would take only a folder.)"""
+    return f"{table_path(tables_dir, name)[:-1]}[t]"
+
+
 def write_batch(df: DataFrame, table_path: str, batch_id: int) -> None:
     """Write one micro-batch into its own folder; replaying the batch replaces it."""
     df.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")

@@ -131,7 +131,7 @@ def test_dashboard_payloads_are_validated(spark):
 
     # Made-up requests: valid, empty, cut off, a list, missing, non-ASCII.
     req = spark.createDataFrame(
-        [(1, "/api/dashboard-insights", '{"current_day": 12, "active_fraud_alerts": 42}'),
+        [(1, "/api/dashboard-insights", '{"week": 3, "open_cases": 17}'),
          (2, "/api/dashboard-insights", "{}"),
          (3, "/api/dashboard-insights", '{"current_day": 1'),
          (4, "/api/dashboard-insights", "[1, 2]"),

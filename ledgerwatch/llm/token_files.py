@@ -36,8 +36,8 @@ from ledgerwatch.sources.tables import shared_path, stored
 MANIFEST = "file string, first_doc long, documents long, tokens long"
 SCHEMA = "doc_id long, start long, n_tokens long, ids binary"
 
-#: Words that one Python worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+#: Words that one Python worker remembers before it lets go of those that it has not met lately.
+REMEMBERED = 600_000
 
 NO_ID = -(2**63)  # stands for a missing document id in a file
 _DOC_IDS, _SEEK_TABLE = 0x184D2A50, 0x184D2A5E  # magic numbers of the two skippable frames
@@ -46,7 +46,7 @@ _ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 
 # Between two words with exactly one space, no token of a byte-level vocabulary crosses.
 _BORDER = re.compile(r"(?<=\S)(?= \S)")
-_OTHER_SPACE = re.compile(r"[^\S \n]")
+_OTHER_SPACES = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"]
 
 # Marks that end words; an apostrophe may begin a token with letters.
 _MARKS = string.punctuation.replace("'", "")
@@ -66,6 +66,7 @@ class WordCache:
         self.width = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.marks: dict[str, bytes] = {}
         (self.line_break,) = self._ids("\n")
 
@@ -114,7 +115,7 @@ class WordCache:
     def _words(self, text: str) -> tuple[np.ndarray | None, list[str]]:
         """The words of a text as keys of ``known``, and the ids of what comes before them."""
         spaced = f"\n{text}\n"
-        if not ("  " in spaced or " \n" in spaced or "\n " in spaced or "\n\n" in spaced or _OTHER_SPACE.search(text)):
+        if not ("  " in spaced or " \n" in spaced or "\n " in spaced or "\n\n" in spaced or any(c in text for c in _OTHER_SPACES)):
             # One space or line break parts any two words; the one added in front is dropped later.
             return None, spaced[:-1].replace("\n", " \n").split(" ")[1:]
         head, *rest = _BORDER.split(text)
@@ -123,12 +124,15 @@ class WordCache:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
         if len(self.known) > REMEMBERED:
-            self.known.clear()
+            self.known, self.older = {}, self.known
         known, out = self.known, []
         cut = [self._words(text) for text in texts]
         found = [list(map(known.get, words)) for _, words in cut]
         gaps = [[i for i, ids in enumerate(parts) if ids is None] for parts in found]
-        self._learn({words[i] for (_, words), places in zip(cut, gaps, strict=True) for i in places})
+        new = {words[i] for (_, words), places in zip(cut, gaps, strict=True) for i in places}
+        met = new & self.older.keys()
+        known.update((word, self.older[word]) for word in met)
+        self._learn(new - met)
         for (head, words), parts, places in zip(cut, found, gaps, strict=True):
             for i in places:
                 parts[i] = known[words[i]]

@@ -25,7 +25,7 @@ def _stats(col: str, exact: bool):
              else F.percentile_approx(d, list(QUARTILES), ACCURACY).cast("array<double>"))
     return [
         F.count(c).alias(f"{col}__count"),
-        F.avg(c).cast("double").alias(f"{col}__mean"),
+        F.avg(d).alias(f"{col}__mean"),
         F.stddev_samp(d).alias(f"{col}__std"),
         F.min(c).cast("double").alias(f"{col}__min"),
         quart.alias(f"{col}__q"),

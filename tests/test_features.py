@@ -1,4 +1,4 @@
-"""Feature rules on hand-made rows: the demo input and the boundaries of every rule."""
+"""Feature rules on hand-made rows: four transactions and the boundaries of every rule."""
 
 from __future__ import annotations
 
@@ -11,14 +11,12 @@ from ledgerwatch.plans import features, warehouse
 
 D = Decimal
 
-# Four made-up demo transactions, in feed order.
+# Four made-up transactions, in feed order.
 DEMO = [
-    (1, 1, "PAYMENT", D("9839.64"), "C123", D("170136.00"), D("160296.36"), "M123", D("0.00"), D("0.00"), 0, 0),
-    (2, 14, "TRANSFER", D("181.00"), "C456", D("181.00"), D("0.00"), "C987", D("0.00"), D("0.00"), 1, 0),
-    (3, 24, "CASH_OUT", D("1500000.00"), "C789", D("1500000.00"), D("0.00"), "C654", D("0.00"),
-     D("1500000.00"), 1, 1),
-    (4, 25, "TRANSFER", D("450000.00"), "C101", D("450000.00"), D("0.00"), "C321", D("10000.00"),
-     D("460000.00"), 0, 0),
+    (1, 26, "CASH_IN", D("2500.50"), "C11", D("1000.00"), D("3500.50"), "C12", D("800.00"), D("0.00"), 0, 0),
+    (2, 10, "CASH_OUT", D("120000.00"), "C21", D("120000.00"), D("0.00"), "C22", D("5.00"), D("120005.00"), 1, 0),
+    (3, 48, "TRANSFER", D("2000000.00"), "C31", D("2500000.00"), D("500000.00"), "C32", D("0.00"), D("0.00"), 0, 1),
+    (4, 24, "TRANSFER", D("441000.00"), "C41", D("441000.00"), D("0.00"), "C42", D("1.00"), D("441001.00"), 1, 1),
 ]
 
 
@@ -32,10 +30,10 @@ def test_standard_profile_demo(demo):
     got = [(r.Transaction_ID, r.Hour, r.Day, r.Transaction_Size, r.Transaction_Risk, r.Balance_Change,
             r.Account_Drained, r.Risk_Score, r.Priority) for r in rows]
     assert got == [
-        ("TXN00000001", 0, 1, "Routine", "Low", D("-9839.64"), False, 0, "Low"),
-        ("TXN00000002", 13, 1, "Routine", "High", D("-181.00"), True, 60, "High"),
-        ("TXN00000003", 23, 1, "Extreme", "High", D("-1500000.00"), True, 100, "Critical"),
-        ("TXN00000004", 0, 2, "High-Value", "High", D("-450000.00"), True, 70, "High"),
+        ("TXN00000001", 1, 2, "Routine", "Low", D("2500.50"), False, 0, "Low"),
+        ("TXN00000002", 9, 1, "Significant", "High", D("-120000.00"), True, 60, "High"),
+        ("TXN00000003", 23, 2, "Extreme", "High", D("-2000000.00"), False, 60, "High"),
+        ("TXN00000004", 23, 1, "High-Value", "High", D("-441000.00"), True, 85, "Critical"),
     ]
     assert features.engineer_standard(demo).columns[:9] == schemas.STANDARD_FEATURES
 
@@ -45,13 +43,13 @@ def test_extended_and_preview_demo(demo):
     got = [(r.Transaction_ID, r.Transaction_Risk, r.Orig_Balance_Error, r.Balance_Inconsistency_Flag,
             r.Account_Drained, r.Risk_Score, r.Priority) for r in sorted(ext, key=lambda r: r.Transaction_ID)]
     assert got == [
-        ("TXN_0", "Low", D("9839.64"), 1, 0, 15, "Low"),
-        ("TXN_1", "High", D("0.00"), 0, 1, 55, "Medium"),
-        ("TXN_2", "Medium", D("0.00"), 0, 1, 90, "Critical"),
-        ("TXN_3", "High", D("0.00"), 0, 1, 70, "High"),
+        ("TXN_0", "Low", D("2500.50"), 1, 0, 15, "Low"),
+        ("TXN_1", "Medium", D("0.00"), 0, 1, 45, "Medium"),
+        ("TXN_2", "High", D("0.00"), 0, 0, 65, "High"),
+        ("TXN_3", "High", D("0.00"), 0, 1, 90, "Critical"),
     ]
     prev = {r.Transaction_ID: (r.Hour, r.Day) for r in features.preview_features(demo).collect()}
-    assert prev == {"TXN00000001": (1, 1), "TXN00000002": (14, 1), "TXN00000003": (0, 2), "TXN00000004": (1, 2)}
+    assert prev == {"TXN00000001": (2, 2), "TXN00000002": (10, 1), "TXN00000003": (0, 3), "TXN00000004": (0, 2)}
 
 
 def _row(line, step=1, type_="PAYMENT", amount=D("1.00"), old=D("0.00"), new=D("0.00"), flagged=0, fraud=0):

@@ -9,7 +9,8 @@ shards; here all occurrences of a repeated string meet in one shard:
    context, all their windows repeat.
 2. Where contexts differ, at the borders of repeated passages, each distinct context is
    cut out once and sent to the shard of its anchor. A shard's suffix array, sorted by
-   induction, and its common prefixes tell which windows repeat.
+   induction, and its common prefixes tell which windows repeat. An anchor with more contexts
+   than a shard holds has its windows counted by 128-bit digests instead, spread over all tasks.
 3. The repeated windows return to their documents, which are rewritten without them.
 
 Strings are judged on the input, not on what is left. Missing texts count as empty; texts
@@ -23,6 +24,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
 from ledgerwatch.llm.anchors import find_anchors
 from ledgerwatch.llm.suffix_array import common_prefixes, suffix_array
@@ -31,6 +33,7 @@ from ledgerwatch.sources.tables import stored
 
 WIDTH = 200
 SHARD_BYTES = 2 << 20
+SHARD_CONTEXTS = 50_000
 
 _DOC = ["doc", "text_hash"]  # tells documents apart; rows equal in both have equal repeats
 _RUNS = pa.list_(pa.struct([("first", pa.int64()), ("count", pa.int64())]))
@@ -87,7 +90,25 @@ def _runs(flags: np.ndarray) -> list[dict[str, int]]:
     return [{"first": a, "count": b - a} for a, b in zip(edges[::2], edges[1::2], strict=True)]
 
 
-def _settle(contested: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+def _count_windows(pieces: DataFrame, width: int) -> DataFrame:
+    """The repeated windows of contexts, by counting the digests of all their windows."""
+
+    def digest(batches):
+        for batch in slices(batches, 1 << 18):
+            rows = [(anchor, context, copies, place, xxh3_128_digest(data[place:place + width]))
+                    for anchor, context, copies, count, data in zip(*(c.to_pylist() for c in batch.columns), strict=True)
+                    for place in range(count)]
+            types = [pa.int64()] * 4 + [pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)],
+                                             names=["anchor", "context", "copies", "first", "digest"])
+
+    windows = stored(pieces.mapInArrow(digest, "anchor long, context long, copies long, first long, digest binary"), "windows")
+    repeated = stored(windows.groupBy("digest").agg(F.sum("copies").alias("n")).filter("n > 1").select("digest"), "repeated-windows")
+    return windows.join(repeated, "digest").groupBy("anchor", "context").agg(
+        F.collect_list(F.struct("first", F.lit(1).cast("long").alias("count"))).alias("runs"))
+
+
+def _settle(contested: DataFrame, texts: DataFrame, width: int, shard_contexts: int) -> DataFrame:
     """The repeated windows of every distinct context of anchors whose contexts differ."""
 
     def cut(batches):
@@ -120,18 +141,23 @@ def _settle(contested: DataFrame, texts: DataFrame, width: int) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows]), pa.array([r[1] for r in rows]), pa.array(runs, _RUNS)],
                                           names=["anchor", "context", "runs"])
 
-    one = (contested.groupBy("anchor", "context")
-           .agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct(*_DOC, "first", "count")).alias("at")))
+    one = stored(contested.groupBy("anchor", "context")
+                 .agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct(*_DOC, "first", "count")).alias("at")), "contexts")
+    crowded = stored(one.groupBy("anchor").count().filter(F.col("count") > shard_contexts).select("anchor"), "crowded-anchors")
     places = one.groupBy(F.col("at.doc").alias("doc"), F.col("at.text_hash").alias("text_hash")).agg(
         F.collect_list(F.struct("anchor", "context", "copies", "at.first", "at.count")).alias("places"))
     # Equal rows have equal texts: one of them is enough.
     found = texts.select(*_DOC, "packed").join(places, _DOC).dropDuplicates(_DOC).select("packed", "places")
     pieces = found.mapInArrow(cut, "anchor long, context long, copies long, count int, data binary")
-    return (pieces.repartition("anchor").sortWithinPartitions("anchor")
-            .mapInArrow(sort, "anchor long, context long, runs array<struct<first: long, count: long>>"))
+    schema = "anchor long, context long, runs array<struct<first: long, count: long>>"
+    if crowded.isEmpty():
+        return pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(sort, schema)
+    pieces = stored(pieces, "context-bytes")
+    few = pieces.join(crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
+    return few.mapInArrow(sort, schema).unionByName(_count_windows(pieces.join(crowded, "anchor", "left_semi"), width))
 
 
-def remove_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, width: int = WIDTH, shard_contexts: int = SHARD_CONTEXTS) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs) and ``kept``, the
     remaining bytes, of every document."""
     texts = _texts(docs)
@@ -140,7 +166,7 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
                     .filter("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("contested")), "shared-anchors")
     hits = stored(rows.join(shared, "anchor"), "shared-contexts")
     contested = hits.filter("contested")
-    settled = stored(_settle(contested, texts, width), "settled-contexts")
+    settled = stored(_settle(contested, texts, width, shard_contexts), "settled-contexts")
     part = contested.join(settled, ["anchor", "context"]).select(*_DOC, "first", F.explode("runs").alias("run"))
     runs = (hits.filter("NOT contested").select(*_DOC, F.col("first").cast("long").alias("first"), F.col("count").cast("long").alias("count"))
             .unionByName(part.select(*_DOC, (F.col("first") + F.col("run.first")).alias("first"), F.col("run.count").alias("count"))))

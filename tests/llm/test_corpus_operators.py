@@ -79,11 +79,11 @@ def test_suffix_arrays_and_common_prefixes():
             assert before[a] == b and common[a] == len(os.path.commonprefix([data[a:], data[b:]]))
 
 
-@pytest.mark.parametrize("width", [100, 200])
-def test_repeated_strings_are_removed(docs, empty, width):
+@pytest.mark.parametrize("width,shard_contexts", [(100, 50_000), (200, 50_000), (100, 1), (200, 2)])
+def test_repeated_strings_are_removed(docs, empty, width, shard_contexts):
     texts = [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]
     starts = Counter(t[p:p + width] for _, t in texts for p in range(len(t) - width + 1))
-    got = by_id(suffix_dedup.remove_repeats(docs, width))
+    got = by_id(suffix_dedup.remove_repeats(docs, width, shard_contexts))
     for doc_id, text in texts:
         gone = np.zeros(len(text) + 1, bool)
         for p in range(len(text) - width + 1):

@@ -2,7 +2,9 @@
 
 ``tables_dir`` is a folder of input tables (``txn_feed``, ``case_updates``,
 ``insight_requests``, ``type_dim``, each ``<name>.parquet``). Everything else is derived
-from them with Spark. Jobs that write tables put them under the warehouse folder (see
+from them with Spark. Reports also take a :class:`StoredTables` in its place, to read a refreshed
+warehouse, and pass keyword arguments (a day, a period, a threshold, ``k``) to the plan function
+of the same name. Jobs that write tables put them under the warehouse folder (see
 :func:`ledgerwatch.sources.tables.warehouse_dir`), in a sub-folder per input folder and
 job, and return the table as written.
 """
@@ -93,6 +95,41 @@ def output_folder(spark: SparkSession, tables_dir: str, job: str, output_dir: st
     return f"{io.warehouse_dir(spark, output_dir)}/{key}/{job}"
 
 
+class StoredTables(Tables):
+    """The same tables as the last :func:`warehouse_refresh` and :func:`case_update_merge`
+    wrote them. Reports given this instead of a folder read the stored summaries and never
+    touch the feed."""
+
+    def __init__(self, spark: SparkSession, tables_dir: str, output_dir: str | None = None):
+        super().__init__(spark, tables_dir)
+        self.folder = output_folder(spark, tables_dir, "warehouse", output_dir)
+
+    def _stored(self, name: str) -> DataFrame:
+        return io.read_table(self.spark, f"{self.folder}/{name}")
+
+    fact = cached_property(lambda self: self._stored("fact_transactions"))
+    dim = cached_property(lambda self: self._stored("dim_transaction_type"))
+    cust = cached_property(lambda self: self._stored("customer_summary"))
+    cases = cached_property(lambda self: self._stored("fraud_investigation"))
+    merged_cases = cached_property(lambda self: self._stored("current_cases"))
+    daily = cached_property(lambda self: self._stored("daily_fraud_summary"))
+    hourly = cached_property(lambda self: self._stored("hourly_fraud_summary"))
+
+
+def open_tables(spark: SparkSession, tables: str | Tables) -> Tables:
+    """The tables of a folder, derived from its feed, or those already opened."""
+    return tables if isinstance(tables, Tables) else Tables(spark, tables)
+
+
+def _cases_and_customers(spark: SparkSession, tables: str | Tables) -> tuple[DataFrame, DataFrame]:
+    """Current cases and customer summary as stored tables: between those, adaptive execution
+    can split the join for a sender with very many cases, which it cannot for aggregates."""
+    t = open_tables(spark, tables)
+    if isinstance(t, StoredTables):
+        return t.merged_cases, t.cust
+    return io.stored(t.merged_cases, "cases"), io.stored(t.cust, "customers")
+
+
 # ---------------------------------------------------------------- feature runs
 
 def feature_engineering_run(spark, tables_dir, output_dir=None) -> DataFrame:
@@ -156,19 +193,36 @@ def hourly_fraud_summary(spark, tables_dir, output_dir=None) -> DataFrame:
 
 
 def warehouse_refresh(spark, tables_dir, output_dir=None) -> DataFrame:
-    """Full refresh: six tables, quarantine, seven views, then the load counts."""
+    """Full refresh: six tables and the quarantine, then the analyst edits on the new cases,
+    the seven views over all of them, and the load counts."""
     from ledgerwatch.plans.refresh import refresh_warehouse
 
-    return refresh_warehouse(Tables(spark, tables_dir),
-                             output_folder(spark, tables_dir, "warehouse_refresh", output_dir))
+    counts = refresh_warehouse(Tables(spark, tables_dir), output_folder(spark, tables_dir, "warehouse", output_dir))
+    _merge_edits(StoredTables(spark, tables_dir, output_dir))
+    register_views(spark, tables_dir, output_dir)
+    return counts
 
 
-def case_update_merge(spark, tables_dir, output_dir=None) -> DataFrame:
-    """Apply analyst edits to the cases and write the result as a new table version."""
+def register_views(spark, tables_dir, output_dir=None) -> None:
+    """Register the stored warehouse and its seven views in this session."""
+    from ledgerwatch.plans.refresh import register_warehouse_views
+
+    t = StoredTables(spark, tables_dir, output_dir)
+    register_warehouse_views(t.warehouse_tables(), t.merged_cases)
+
+
+def _merge_edits(t: StoredTables) -> DataFrame:
     from ledgerwatch.plans.refresh import write_merged_cases
 
-    t = Tables(spark, tables_dir)
-    return write_merged_cases(t.cases, t.updates, output_folder(spark, tables_dir, "case_update_merge", output_dir))
+    return write_merged_cases(t.cases, t.updates, t.folder)
+
+
+def case_update_merge(spark, tables_dir, output_dir=None) -> DataFrame:
+    """Apply analyst edits to the cases and write the result as the current case table, a new
+    version of it. Cases come from the feed, so that no refresh need precede."""
+    t = StoredTables(spark, tables_dir, output_dir)
+    t.cases = Tables(spark, tables_dir).cases
+    return _merge_edits(t)
 
 
 def check_constraints(spark, tables_dir) -> DataFrame:
@@ -181,277 +235,273 @@ def check_constraints(spark, tables_dir) -> DataFrame:
 
 # ---------------------------------------------------------------- views
 
-def vw_high_risk_transactions(spark, tables_dir) -> DataFrame:
-    return views.vw_high_risk_transactions(Tables(spark, tables_dir).fact)
+def vw_high_risk_transactions(spark, tables) -> DataFrame:
+    return views.vw_high_risk_transactions(open_tables(spark, tables).fact)
 
 
-def vw_high_risk_customers(spark, tables_dir) -> DataFrame:
-    return views.vw_high_risk_customers(Tables(spark, tables_dir).cust)
+def vw_high_risk_customers(spark, tables) -> DataFrame:
+    return views.vw_high_risk_customers(open_tables(spark, tables).cust)
 
 
-def vw_daily_fraud(spark, tables_dir) -> DataFrame:
-    return views.vw_daily_fraud(Tables(spark, tables_dir).daily)
+def vw_daily_fraud(spark, tables) -> DataFrame:
+    return views.vw_daily_fraud(open_tables(spark, tables).daily)
 
 
-def vw_hourly_fraud(spark, tables_dir) -> DataFrame:
-    return views.vw_hourly_fraud(Tables(spark, tables_dir).hourly)
+def vw_hourly_fraud(spark, tables) -> DataFrame:
+    return views.vw_hourly_fraud(open_tables(spark, tables).hourly)
 
 
-def vw_cashout_fraud(spark, tables_dir) -> DataFrame:
-    return views.vw_cashout_fraud(Tables(spark, tables_dir).fact)
+def vw_cashout_fraud(spark, tables) -> DataFrame:
+    return views.vw_cashout_fraud(open_tables(spark, tables).fact)
 
 
-def vw_transfer_fraud(spark, tables_dir) -> DataFrame:
-    return views.vw_transfer_fraud(Tables(spark, tables_dir).fact)
+def vw_transfer_fraud(spark, tables) -> DataFrame:
+    return views.vw_transfer_fraud(open_tables(spark, tables).fact)
 
 
-def vw_priority_cases(spark, tables_dir) -> DataFrame:
-    t = Tables(spark, tables_dir)
-    return views.vw_priority_cases(t.merged_cases, t.cust)
+def vw_priority_cases(spark, tables) -> DataFrame:
+    return views.vw_priority_cases(*_cases_and_customers(spark, tables))
 
 
 # ---------------------------------------------------------------- profiling
 
-def dataset_overview(spark, tables_dir) -> DataFrame:
-    return profiling.dataset_overview(Tables(spark, tables_dir).feed)
+def dataset_overview(spark, tables) -> DataFrame:
+    return profiling.dataset_overview(open_tables(spark, tables).feed)
 
 
-def null_counts(spark, tables_dir) -> DataFrame:
-    return profiling.null_counts(Tables(spark, tables_dir).feed)
+def null_counts(spark, tables) -> DataFrame:
+    return profiling.null_counts(open_tables(spark, tables).feed)
 
 
-def duplicate_rows(spark, tables_dir) -> DataFrame:
-    return profiling.duplicate_rows(Tables(spark, tables_dir).feed)
+def duplicate_rows(spark, tables) -> DataFrame:
+    return profiling.duplicate_rows(open_tables(spark, tables).feed)
 
 
-def value_counts(spark, tables_dir) -> DataFrame:
-    return profiling.value_counts(Tables(spark, tables_dir).feed)
+def value_counts(spark, tables) -> DataFrame:
+    return profiling.value_counts(open_tables(spark, tables).feed)
 
 
-def numeric_summary(spark, tables_dir) -> DataFrame:
-    return profiling.numeric_summary(Tables(spark, tables_dir).feed)
+def numeric_summary(spark, tables) -> DataFrame:
+    return profiling.numeric_summary(open_tables(spark, tables).feed)
 
 
-def numeric_summary_approx(spark, tables_dir) -> DataFrame:
-    return profiling.numeric_summary(Tables(spark, tables_dir).feed, exact=False)
+def numeric_summary_approx(spark, tables) -> DataFrame:
+    return profiling.numeric_summary(open_tables(spark, tables).feed, exact=False)
 
 
-def amount_checks(spark, tables_dir) -> DataFrame:
-    return profiling.amount_checks(Tables(spark, tables_dir).feed)
+def amount_checks(spark, tables) -> DataFrame:
+    return profiling.amount_checks(open_tables(spark, tables).feed)
 
 
-def fraud_type_crosstab(spark, tables_dir) -> DataFrame:
-    return profiling.fraud_type_crosstab(Tables(spark, tables_dir).feed)
+def fraud_type_crosstab(spark, tables) -> DataFrame:
+    return profiling.fraud_type_crosstab(open_tables(spark, tables).feed)
 
 
-def fraud_amount_stats(spark, tables_dir) -> DataFrame:
-    return profiling.fraud_amount_stats(Tables(spark, tables_dir).feed)
+def fraud_amount_stats(spark, tables) -> DataFrame:
+    return profiling.fraud_amount_stats(open_tables(spark, tables).feed)
 
 
-def fraud_pattern_stats(spark, tables_dir) -> DataFrame:
-    return profiling.fraud_pattern_stats(Tables(spark, tables_dir).feed)
+def fraud_pattern_stats(spark, tables) -> DataFrame:
+    return profiling.fraud_pattern_stats(open_tables(spark, tables).feed)
 
 
-def fraud_rate_by_type(spark, tables_dir) -> DataFrame:
-    return profiling.fraud_rate_by_type(Tables(spark, tables_dir).feed)
+def fraud_rate_by_type(spark, tables) -> DataFrame:
+    return profiling.fraud_rate_by_type(open_tables(spark, tables).feed)
 
 
-def risk_score_summary(spark, tables_dir) -> DataFrame:
-    return profiling.risk_score_summary(Tables(spark, tables_dir).eng)
+def risk_score_summary(spark, tables) -> DataFrame:
+    return profiling.risk_score_summary(open_tables(spark, tables).eng)
 
 
-def priority_share(spark, tables_dir) -> DataFrame:
-    return profiling.priority_share(Tables(spark, tables_dir).eng)
+def priority_share(spark, tables) -> DataFrame:
+    return profiling.priority_share(open_tables(spark, tables).eng)
 
 
 # ---------------------------------------------------------------- executive
 
-def fraud_exposure_overview(spark, tables_dir) -> DataFrame:
-    return executive.fraud_exposure_overview(Tables(spark, tables_dir).daily)
+def fraud_exposure_overview(spark, tables) -> DataFrame:
+    return executive.fraud_exposure_overview(open_tables(spark, tables).daily)
 
 
-def fraud_severity(spark, tables_dir) -> DataFrame:
-    return executive.fraud_severity(Tables(spark, tables_dir).daily)
+def fraud_severity(spark, tables) -> DataFrame:
+    return executive.fraud_severity(open_tables(spark, tables).daily)
 
 
-def daily_fraud_trend(spark, tables_dir) -> DataFrame:
-    return executive.daily_fraud_trend(Tables(spark, tables_dir).daily)
+def daily_fraud_trend(spark, tables) -> DataFrame:
+    return executive.daily_fraud_trend(open_tables(spark, tables).daily)
 
 
-def daily_type_fraud_trend(spark, tables_dir) -> DataFrame:
+def daily_type_fraud_trend(spark, tables) -> DataFrame:
     """The daily fraud trend split by transaction type."""
-    return executive.daily_type_fraud_trend(Tables(spark, tables_dir).fact)
+    return executive.daily_type_fraud_trend(open_tables(spark, tables).fact)
 
 
-def hourly_fraud_trend(spark, tables_dir) -> DataFrame:
-    return executive.hourly_fraud_trend(Tables(spark, tables_dir).hourly)
+def hourly_fraud_trend(spark, tables) -> DataFrame:
+    return executive.hourly_fraud_trend(open_tables(spark, tables).hourly)
 
 
-def daily_fraud_growth(spark, tables_dir) -> DataFrame:
-    return executive.daily_fraud_growth(Tables(spark, tables_dir).daily)
+def daily_fraud_growth(spark, tables) -> DataFrame:
+    return executive.daily_fraud_growth(open_tables(spark, tables).daily)
 
 
-def cumulative_fraud(spark, tables_dir) -> DataFrame:
-    return executive.cumulative_fraud(Tables(spark, tables_dir).daily)
+def cumulative_fraud(spark, tables) -> DataFrame:
+    return executive.cumulative_fraud(open_tables(spark, tables).daily)
 
 
-def fraud_share_by_type(spark, tables_dir) -> DataFrame:
-    return executive.fraud_share_by_type(Tables(spark, tables_dir).fact)
+def fraud_share_by_type(spark, tables) -> DataFrame:
+    return executive.fraud_share_by_type(open_tables(spark, tables).fact)
 
 
-def volume_by_type(spark, tables_dir) -> DataFrame:
-    return executive.volume_by_type(Tables(spark, tables_dir).fact)
+def volume_by_type(spark, tables) -> DataFrame:
+    return executive.volume_by_type(open_tables(spark, tables).fact)
 
 
 # ---------------------------------------------------------------- customers
 
-def top_risk_customers(spark, tables_dir) -> DataFrame:
-    return customers.top_risk_customers(Tables(spark, tables_dir).cust)
+def top_risk_customers(spark, tables, **options) -> DataFrame:
+    return customers.top_risk_customers(open_tables(spark, tables).cust, **options)
 
 
-def customer_risk_history(spark, tables_dir) -> DataFrame:
+def customer_risk_history(spark, tables) -> DataFrame:
     """Each sender's counts up to every day on which it was active."""
-    return customers.customer_risk_history(Tables(spark, tables_dir).fact)
+    return customers.customer_risk_history(open_tables(spark, tables).fact)
 
 
-def repeat_fraud_customers(spark, tables_dir) -> DataFrame:
-    return customers.repeat_fraud_customers(Tables(spark, tables_dir).cust)
+def repeat_fraud_customers(spark, tables) -> DataFrame:
+    return customers.repeat_fraud_customers(open_tables(spark, tables).cust)
 
 
-def customer_lifetime_value(spark, tables_dir) -> DataFrame:
-    return customers.customer_lifetime_value(Tables(spark, tables_dir).fact)
+def customer_lifetime_value(spark, tables, **options) -> DataFrame:
+    return customers.customer_lifetime_value(open_tables(spark, tables).fact, **options)
 
 
-def customer_spend_percentile(spark, tables_dir) -> DataFrame:
-    return customers.customer_spend_percentile(Tables(spark, tables_dir).cust)
+def customer_spend_percentile(spark, tables, **options) -> DataFrame:
+    return customers.customer_spend_percentile(open_tables(spark, tables).cust, **options)
 
 
-def customer_spend_percentile_approx(spark, tables_dir) -> DataFrame:
-    return customers.customer_spend_percentile_approx(Tables(spark, tables_dir).cust)
+def customer_spend_percentile_approx(spark, tables, **options) -> DataFrame:
+    return customers.customer_spend_percentile_approx(open_tables(spark, tables).cust, **options)
 
 
-def multi_drain_customers(spark, tables_dir) -> DataFrame:
-    return customers.multi_drain_customers(Tables(spark, tables_dir).cust)
+def multi_drain_customers(spark, tables, **options) -> DataFrame:
+    return customers.multi_drain_customers(open_tables(spark, tables).cust, **options)
 
 
-def fraud_loss_ranking(spark, tables_dir) -> DataFrame:
-    return customers.fraud_loss_ranking(Tables(spark, tables_dir).fact)
+def fraud_loss_ranking(spark, tables, **options) -> DataFrame:
+    return customers.fraud_loss_ranking(open_tables(spark, tables).fact, **options)
 
 
-def fraud_by_volume_tier(spark, tables_dir) -> DataFrame:
-    return customers.fraud_by_volume_tier(Tables(spark, tables_dir).cust)
+def fraud_by_volume_tier(spark, tables) -> DataFrame:
+    return customers.fraud_by_volume_tier(open_tables(spark, tables).cust)
 
 
 # ---------------------------------------------------------------- risk
 
-def risk_score_distribution(spark, tables_dir) -> DataFrame:
-    return risk.risk_score_distribution(Tables(spark, tables_dir).fact)
+def risk_score_distribution(spark, tables) -> DataFrame:
+    return risk.risk_score_distribution(open_tables(spark, tables).fact)
 
 
-def priority_distribution(spark, tables_dir) -> DataFrame:
-    return risk.priority_distribution(Tables(spark, tables_dir).fact)
+def priority_distribution(spark, tables) -> DataFrame:
+    return risk.priority_distribution(open_tables(spark, tables).fact)
 
 
-def average_risk_by_type(spark, tables_dir) -> DataFrame:
-    return risk.average_risk_by_type(Tables(spark, tables_dir).fact)
+def average_risk_by_type(spark, tables) -> DataFrame:
+    return risk.average_risk_by_type(open_tables(spark, tables).fact)
 
 
-def high_risk_unflagged(spark, tables_dir) -> DataFrame:
-    return risk.high_risk_unflagged(Tables(spark, tables_dir).fact)
+def high_risk_unflagged(spark, tables, **options) -> DataFrame:
+    return risk.high_risk_unflagged(open_tables(spark, tables).fact, **options)
 
 
-def drained_typology(spark, tables_dir) -> DataFrame:
-    return risk.drained_typology(Tables(spark, tables_dir).fact)
+def drained_typology(spark, tables) -> DataFrame:
+    return risk.drained_typology(open_tables(spark, tables).fact)
 
 
-def legacy_flag_miss_rate(spark, tables_dir) -> DataFrame:
-    return risk.legacy_flag_miss_rate(Tables(spark, tables_dir).fact)
+def legacy_flag_miss_rate(spark, tables) -> DataFrame:
+    return risk.legacy_flag_miss_rate(open_tables(spark, tables).fact)
 
 
-def risk_percentiles(spark, tables_dir) -> DataFrame:
-    return risk.risk_percentiles(Tables(spark, tables_dir).fact)
+def risk_percentiles(spark, tables, **options) -> DataFrame:
+    return risk.risk_percentiles(open_tables(spark, tables).fact, **options)
 
 
-def risk_percentiles_approx(spark, tables_dir) -> DataFrame:
-    return risk.risk_percentiles_approx(Tables(spark, tables_dir).fact)
+def risk_percentiles_approx(spark, tables, **options) -> DataFrame:
+    return risk.risk_percentiles_approx(open_tables(spark, tables).fact, **options)
 
 
 # ---------------------------------------------------------------- investigation
 
-def active_case_queue(spark, tables_dir) -> DataFrame:
-    t = Tables(spark, tables_dir)
-    return investigation.active_case_queue(t.merged_cases, t.cust)
+def active_case_queue(spark, tables) -> DataFrame:
+    return investigation.active_case_queue(*_cases_and_customers(spark, tables))
 
 
-def high_value_cases(spark, tables_dir) -> DataFrame:
-    return investigation.high_value_cases(Tables(spark, tables_dir).merged_cases)
+def high_value_cases(spark, tables, **options) -> DataFrame:
+    return investigation.high_value_cases(open_tables(spark, tables).merged_cases, **options)
 
 
-def mule_accounts(spark, tables_dir) -> DataFrame:
-    return investigation.mule_accounts(Tables(spark, tables_dir).fact)
+def mule_accounts(spark, tables, **options) -> DataFrame:
+    return investigation.mule_accounts(open_tables(spark, tables).fact, **options)
 
 
-def large_cashout_cases(spark, tables_dir) -> DataFrame:
-    return investigation.large_cashout_cases(Tables(spark, tables_dir).merged_cases)
+def large_cashout_cases(spark, tables, **options) -> DataFrame:
+    return investigation.large_cashout_cases(open_tables(spark, tables).merged_cases, **options)
 
 
-def top_fraud_receivers(spark, tables_dir) -> DataFrame:
-    return investigation.top_fraud_receivers(Tables(spark, tables_dir).fact)
+def top_fraud_receivers(spark, tables, **options) -> DataFrame:
+    return investigation.top_fraud_receivers(open_tables(spark, tables).fact, **options)
 
 
-def analyst_workload(spark, tables_dir) -> DataFrame:
-    return investigation.analyst_workload(Tables(spark, tables_dir).merged_cases)
+def analyst_workload(spark, tables) -> DataFrame:
+    return investigation.analyst_workload(open_tables(spark, tables).merged_cases)
 
 
 # ---------------------------------------------------------------- dashboard
 
-def largest_transactions(spark, tables_dir) -> DataFrame:
-    return dashboard.largest_transactions(Tables(spark, tables_dir).fact)
+def largest_transactions(spark, tables, **options) -> DataFrame:
+    return dashboard.largest_transactions(open_tables(spark, tables).fact, **options)
 
 
-def size_distribution(spark, tables_dir) -> DataFrame:
-    return dashboard.size_distribution(Tables(spark, tables_dir).fact)
+def size_distribution(spark, tables) -> DataFrame:
+    return dashboard.size_distribution(open_tables(spark, tables).fact)
 
 
-def fraud_moving_average(spark, tables_dir) -> DataFrame:
-    return dashboard.fraud_moving_average(Tables(spark, tables_dir).daily)
+def fraud_moving_average(spark, tables, **options) -> DataFrame:
+    return dashboard.fraud_moving_average(open_tables(spark, tables).daily, **options)
 
 
-def peak_fraud_hours(spark, tables_dir) -> DataFrame:
-    return dashboard.peak_fraud_hours(Tables(spark, tables_dir).hourly)
+def peak_fraud_hours(spark, tables, **options) -> DataFrame:
+    return dashboard.peak_fraud_hours(open_tables(spark, tables).hourly, **options)
 
 
-def dashboard_summary(spark, tables_dir) -> DataFrame:
-    return dashboard.dashboard_summary(Tables(spark, tables_dir).fact)
+def dashboard_summary(spark, tables) -> DataFrame:
+    return dashboard.dashboard_summary(open_tables(spark, tables).fact)
 
 
-def priority_case_feed(spark, tables_dir) -> DataFrame:
-    t = Tables(spark, tables_dir)
-    return dashboard.priority_case_feed(t.merged_cases, t.cust)
+def priority_case_feed(spark, tables, **options) -> DataFrame:
+    return dashboard.priority_case_feed(*_cases_and_customers(spark, tables), **options)
 
 
 # ---------------------------------------------------------------- analyst questions
 
-def fraud_drivers_for_day(spark, tables_dir) -> DataFrame:
-    return questions.fraud_drivers_for_day(Tables(spark, tables_dir).fact)
+def fraud_drivers_for_day(spark, tables, **options) -> DataFrame:
+    return questions.fraud_drivers_for_day(open_tables(spark, tables).fact, **options)
 
 
-def top_critical_cases(spark, tables_dir) -> DataFrame:
-    t = Tables(spark, tables_dir)
-    return questions.top_critical_cases(t.merged_cases, t.cust)
+def top_critical_cases(spark, tables, **options) -> DataFrame:
+    return questions.top_critical_cases(*_cases_and_customers(spark, tables), **options)
 
 
-def most_urgent_customer(spark, tables_dir) -> DataFrame:
-    return questions.most_urgent_customer(Tables(spark, tables_dir).cust)
+def most_urgent_customer(spark, tables) -> DataFrame:
+    return questions.most_urgent_customer(open_tables(spark, tables).cust)
 
 
-def riskiest_pending_transaction(spark, tables_dir) -> DataFrame:
-    t = Tables(spark, tables_dir)
+def riskiest_pending_transaction(spark, tables) -> DataFrame:
+    t = open_tables(spark, tables)
     return questions.riskiest_pending_transaction(t.fact, t.merged_cases)
 
 
-def period_summary(spark, tables_dir) -> DataFrame:
-    return questions.period_summary(Tables(spark, tables_dir).daily)
+def period_summary(spark, tables, **options) -> DataFrame:
+    return questions.period_summary(open_tables(spark, tables).daily, **options)
 
 
 # ---------------------------------------------------------------- narratives

@@ -1,57 +1,90 @@
-"""``describe``-style summaries of numeric columns in one aggregate pass.
+"""``describe``-style summaries of numeric columns.
 
-Exact quartiles use Spark's ``percentile`` (linear interpolation at ``p * (n - 1)``),
-which keeps each group's distinct values in memory; :func:`describe` with
-``exact=False`` uses ``percentile_approx`` instead, whose memory is fixed.
+Exact quartiles interpolate linearly at ``p * (n - 1)`` without sorting the column. A first
+pass brackets each quartile between two approximate quantiles. A second counts the values
+inside the brackets one by one and everything between them in bulk, so only about a thousandth
+of the rows is ever ranked. ``exact=False`` returns the approximate quartiles of the first pass.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators.ranking import ACCURACY
+from ledgerwatch.sources.tables import stored
 
 QUARTILES = (0.25, 0.5, 0.75)
-DESCRIBE_COLUMNS = ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]
+#: Half the width of a bracket, a few times the error of an approximate quantile.
+MARGIN = 4 / ACCURACY
+BRACKETS = [p + side for p in QUARTILES for side in (-MARGIN, MARGIN)]
 
 
-def _stats(col: str, exact: bool):
+def _stats(col: str, quantiles: Sequence[float]) -> Column:
     c = F.col(col)
     d = c.cast("double")
-    quart = (F.percentile(d, list(QUARTILES)) if exact
-             else F.percentile_approx(d, list(QUARTILES), ACCURACY).cast("array<double>"))
-    return [
-        F.count(c).alias(f"{col}__count"),
-        F.avg(d).alias(f"{col}__mean"),
-        F.stddev_samp(d).alias(f"{col}__std"),
-        F.min(c).cast("double").alias(f"{col}__min"),
-        quart.alias(f"{col}__q"),
-        F.max(c).cast("double").alias(f"{col}__max"),
-    ]
-
-
-def _row(col: str):
-    q = F.col(f"{col}__q")
     return F.struct(
         F.lit(col).alias("column_name"),
-        F.col(f"{col}__count").alias("count"),
-        F.col(f"{col}__mean").alias("mean"),
-        F.when(F.col(f"{col}__count") >= 2, F.col(f"{col}__std")).alias("std"),
-        F.col(f"{col}__min").alias("min"),
-        q[0].alias("q25"),
-        q[1].alias("q50"),
-        q[2].alias("q75"),
-        F.col(f"{col}__max").alias("max"),
+        F.count(c).alias("count"),
+        F.avg(d).alias("mean"),
+        F.when(F.count(c) >= 2, F.stddev_samp(d)).alias("std"),
+        F.min(d).alias("min"),
+        F.percentile_approx(d, list(quantiles), ACCURACY).alias("q"),
+        F.max(d).alias("max"),
+    ).alias(col)
+
+
+def _same_group(group_by: Sequence[str]) -> Column:
+    same = F.col("v.column_name") == F.col("s.column_name")
+    for c in group_by:
+        same = same & F.col(f"v.{c}").eqNullSafe(F.col(f"s.{c}"))
+    return same
+
+
+def _exact_quartiles(df: DataFrame, stats: DataFrame, columns: Sequence[str], group_by: Sequence[str]) -> DataFrame:
+    """``stats`` with the brackets in ``q`` replaced by the exact quartiles."""
+    keys = [*group_by, "column_name"]
+    entries = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns])
+    values = df.select(*group_by, F.explode(entries).alias("e")).select(*group_by, "e.*").filter("value IS NOT NULL")
+    value, brackets = F.col("value"), [(F.col("s.q")[i], F.col("s.q")[i + 1]) for i in range(0, len(BRACKETS), 2)]
+    inside = F.lit(False)
+    for low, high in brackets:
+        inside = inside | value.between(low, high)
+    passed = sum((F.when(value > high, 1).otherwise(0) for _, high in brackets), F.lit(0))
+    pieces = (
+        values.alias("v").join(stats.alias("s"), _same_group(group_by))
+        .groupBy(*[F.col(f"v.{k}") for k in keys], F.col("s.count").alias("count"), passed.alias("passed"),
+                 F.when(inside, value).alias("inside"))
+        .agg(F.count(F.lit(1)).alias("n"), F.min(value).alias("low"), F.max(value).alias("high"))
     )
+    before = Window.partitionBy(*keys).orderBy("low").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = pieces.withColumn("start", F.coalesce(F.sum("n").over(before), F.lit(0)))
+
+    def at(position: Column) -> Column:
+        """The value at a position: brackets hold single values, and between them a
+        quartile can only touch the first or the last value."""
+        here = (F.col("start") <= position) & (position < F.col("start") + F.col("n"))
+        return F.max(F.when(here, F.when(position == F.col("start"), F.col("low")).otherwise(F.col("high"))))
+
+    quartiles = []
+    for p in QUARTILES:
+        position = F.lit(p) * (F.col("count") - 1)
+        low, high = at(F.floor(position)), at(F.ceil(position))
+        quartiles.append(low + (high - low) * F.max(position - F.floor(position)))
+    found = pieces.groupBy(*keys).agg(F.array(*quartiles).alias("quartiles"))
+    return stats.alias("s").join(found.alias("v"), _same_group(group_by), "left").select(
+        "s.*", "v.quartiles").withColumn("q", F.col("quartiles")).drop("quartiles")
 
 
 def describe(df: DataFrame, columns: Sequence[str], group_by: Sequence[str] = (), exact: bool = True) -> DataFrame:
     """One row per (group, column): count, mean, sample std, min, quartiles, max over the
     column's non-NULL values, all doubles except ``count``."""
-    aggs = [e for c in columns for e in _stats(c, exact)]
-    g = df.groupBy(*group_by).agg(*aggs) if group_by else df.agg(*aggs)
-    rows = F.explode(F.array(*[_row(c) for c in columns])).alias("r")
-    return g.select(*group_by, rows).select(*group_by, "r.*")
+    grouped = df.groupBy(*group_by).agg(*[_stats(c, BRACKETS if exact else QUARTILES) for c in columns])
+    named = grouped.select(*group_by, F.explode(F.array(*[F.col(c) for c in columns])).alias("r"))
+    stats = named.select(*group_by, "r.*")
+    if exact:
+        stats = _exact_quartiles(df, stored(stats, "column-stats"), columns, group_by)
+    return stats.select(*group_by, "column_name", "count", "mean", "std", "min", F.col("q")[0].alias("q25"),
+                        F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"), "max")

@@ -1,39 +1,35 @@
 """Full warehouse refresh and versioned case-edit merges.
 
-A refresh rewrites every table from the feed, so running it twice, or again after a
-stop part-way, leaves the same tables as one run. The summaries are computed from the
+A refresh makes a new version of every table from the feed, so running it twice, or again
+after a stop part-way, leaves the same current tables as one run. The summaries are computed from the
 fact table as written, so the features are derived once per refresh.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerwatch.plans import quality, views, warehouse
 from ledgerwatch.sources import tables as io
 
 
-def refresh_warehouse(t, folder: str, register_views: bool = True) -> DataFrame:
-    """Write quarantine, fact, dimension and the four derived tables under ``folder``,
-    register the seven views and return the load counts. Fails if the fact is empty.
-    Analyst edits are not part of the refresh; :func:`write_merged_cases` reapplies them."""
+def refresh_warehouse(t, folder: str) -> DataFrame:
+    """Write quarantine, fact, dimension and the four derived tables under ``folder`` and return
+    the load counts. Fails if the fact is empty. Analyst edits are not part of the refresh;
+    :func:`write_merged_cases` reapplies them."""
     io.write_table(warehouse.quarantined_rows(t.feed), f"{folder}/quarantine")
     fact = io.write_table(t.fact, f"{folder}/fact_transactions")
     if fact.isEmpty():
         raise RuntimeError("the fact table is empty: nothing in the feed could be loaded")
-    written = {
-        "fact_transactions": fact,
-        "dim_transaction_type": io.write_table(t.dim, f"{folder}/dim_transaction_type"),
-        "customer_summary": io.write_table(warehouse.customer_summary(fact), f"{folder}/customer_summary"),
-        "fraud_investigation": io.write_table(warehouse.fraud_investigation(fact), f"{folder}/fraud_investigation"),
-        "daily_fraud_summary": io.write_table(warehouse.daily_fraud_summary(fact), f"{folder}/daily_fraud_summary"),
-        "hourly_fraud_summary": io.write_table(warehouse.hourly_fraud_summary(fact),
-                                               f"{folder}/hourly_fraud_summary"),
+    derived = {
+        "dim_transaction_type": t.dim,
+        "customer_summary": warehouse.customer_summary(fact),
+        "fraud_investigation": warehouse.fraud_investigation(fact),
+        "daily_fraud_summary": warehouse.daily_fraud_summary(fact),
+        "hourly_fraud_summary": warehouse.hourly_fraud_summary(fact),
     }
-    if register_views:
-        register_warehouse_views(written, warehouse.merge_case_updates(written["fraud_investigation"], t.updates))
-    return quality.load_counts(written)
+    written = {name: io.write_table(df, f"{folder}/{name}") for name, df in derived.items()}
+    return quality.load_counts({"fact_transactions": fact, **written})
 
 
 def register_warehouse_views(tables: dict[str, DataFrame], current_cases: DataFrame) -> None:
@@ -51,26 +47,9 @@ def register_warehouse_views(tables: dict[str, DataFrame], current_cases: DataFr
     views.vw_priority_cases(current_cases, cust).createOrReplaceTempView("vw_priority_cases")
 
 
-def edits_fingerprint(updates: DataFrame) -> str:
-    """A stable name for a set of edits: redelivered copies do not change it."""
-    row = updates.dropDuplicates(["update_id"]).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.bit_xor(F.xxhash64(*updates.columns)).alias("h"),
-    ).first()
-    return f"{row['n']}-{(row['h'] or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
-
-
-def table_fingerprint(df: DataFrame) -> str:
-    """A stable name for the rows of a table, in any order."""
-    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*df.columns).cast("decimal(20,0)")).alias("h")).first()
-    return f"{row['n']}-{int(row['h'] or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
-
-
 def write_merged_cases(cases: DataFrame, updates: DataFrame, folder: str) -> DataFrame:
-    """Write the cases with all edits applied as a new version under
-    ``<folder>/versions/<fingerprint of edits and cases>`` (earlier versions are kept; the same
-    edits of the same cases rewrite the same version), report edits that match no case, and return the
-    new version."""
-    version = f"{edits_fingerprint(updates)}-{table_fingerprint(cases)}"
-    io.write_table(warehouse.unmatched_case_updates(cases, updates), f"{folder}/unmatched_updates/{version}")
-    return io.write_table(warehouse.merge_case_updates(cases, updates), f"{folder}/versions/{version}")
+    """Write the cases with all edits applied as the current version of
+    ``<folder>/current_cases`` (earlier versions are kept), report edits that match no case,
+    and return the new version."""
+    io.write_table(warehouse.unmatched_case_updates(cases, updates), f"{folder}/unmatched_updates")
+    return io.write_table(warehouse.merge_case_updates(cases, updates), f"{folder}/current_cases")

@@ -5,13 +5,19 @@ table's explicit schema, so a missing or mistyped input fails at once instead of
 being inferred. Outputs go under a warehouse folder: the caller's ``output_dir``, else
 the session setting ``spark.ledgerwatch.warehouse.dir``, else ``ledgerwatch`` inside the
 shared folder named by ``spark.checkpoint.dir``.
+
+Every write adds a version of its table and removes nothing: readers take the newest
+complete one, and old versions are the operator's to clear.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerwatch import schemas
 
@@ -32,11 +38,6 @@ def read_input(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
-def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    """Read a transaction feed stored as Parquet, with the feed's fixed schema."""
-    return spark.read.schema(schemas.FEED_SCHEMA).parquet(path)
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables."""
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -68,13 +69,30 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return the table as written."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def _publish(df: DataFrame, path: str, write: Callable[[DataFrameWriter, str], None]) -> str:
+    """Write ``df`` to a new folder under ``path``, then list that folder as the newest version.
+    A write that stops part-way is never listed, and earlier versions stay."""
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    write(df.write, f"{path}/data/{version}")
+    (df.sparkSession.range(0, 1, 1, 1).select(F.lit(version).alias("version"))
+     .write.parquet(f"{path}/versions/{version}"))
+    return f"{path}/data/{version}"
+
+
+def newest_version(spark: SparkSession, path: str) -> str:
+    """The folder of the newest complete version of the table at ``path``."""
+    listed = spark.read.schema("version string").option("recursiveFileLookup", "true").parquet(f"{path}/versions")
+    return f"{path}/data/{listed.agg(F.max('version')).first()[0]}"
+
+
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Make ``df`` the current version of the table at ``path`` and return it as written."""
+    return df.sparkSession.read.schema(df.schema).parquet(_publish(df, path, DataFrameWriter.parquet))
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of a table written by :func:`write_table`."""
+    return spark.read.parquet(newest_version(spark, path))
 
 
 # CSV options that keep text exactly as stored: no trimming, line breaks and quotes kept,
@@ -91,10 +109,11 @@ _CSV_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite a headed CSV file set at ``path``, in the frame's column order."""
-    df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    """Make ``df`` the current version of the headed CSV file set at ``path``, in the frame's
+    column order."""
+    _publish(df, path, lambda writer, folder: writer.options(**_CSV_OPTIONS).csv(folder))
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a headed CSV file set written by :func:`write_csv` with an explicit schema."""
-    return spark.read.schema(schema).options(**_CSV_OPTIONS).csv(path)
+    """The current version of a file set written by :func:`write_csv`, with an explicit schema."""
+    return spark.read.schema(schema).options(**_CSV_OPTIONS).csv(newest_version(spark, path))

@@ -1,6 +1,7 @@
 """Incremental jobs on Structured Streaming.
 
-Each job reads a landing folder as a file stream, keeps its progress in a checkpoint
-folder, and writes through ``foreachBatch`` into ``batch_id=<n>`` folders that a replay
-of the same batch overwrites, so a stop and restart neither loses nor repeats rows.
+Each job reads a landing folder as a file stream and keeps its progress in a checkpoint
+folder. Writes are either Spark's own exactly-once file sink or appends that a replayed
+batch may repeat without changing the result, so a stop and restart neither loses nor
+repeats rows, and nothing written is ever removed.
 """

@@ -3,68 +3,56 @@
 Per case the stream keeps, in the state store, each field's latest value by edit order
 (``update_seq``, then time, then id), so redelivered edits and edits that arrive after a
 later one cannot change the result. Each trigger appends the changed cases' latest edits
-to an edit log (``batch_id=<n>`` folders, replaced on replay); the current case table is
-the base cases overlaid with the newest log entry per case and is written as a new
-version per trigger.
+to an edit log, marked with the batch; the current case table is the base cases overlaid
+with the newest log entry of each case. A replayed batch appends the same entries again,
+which changes nothing.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ledgerwatch import schemas
 from ledgerwatch.plans.warehouse import CASE_UPDATE_MERGE_SQL, CASE_EDIT_FIELDS, apply_case_edits, latest_case_edits
-from ledgerwatch.streaming.common import read_stream, run_to_completion
+from ledgerwatch.streaming.common import read_stream, run_to_completion, start
 
-EDIT_LOG_SCHEMA = "transaction_id string, investigation_status string, analyst_notes string, recommendation string"
+EDIT_LOG_SCHEMA = ("transaction_id string, investigation_status string, analyst_notes string, recommendation string, "
+                   "batch_id long")
 
 
-def resolve_edit_log(spark: SparkSession, log_path: str) -> DataFrame:
+def resolve_edit_log(log: DataFrame) -> DataFrame:
     """Newest logged edits per case: the row from the highest batch wins."""
-    log = spark.read.schema(EDIT_LOG_SCHEMA + ", batch_id long").parquet(log_path)
-    latest = log.groupBy("transaction_id").agg(
-        F.max_by(F.struct(*CASE_EDIT_FIELDS), F.col("batch_id")).alias("e")
-    )
+    latest = log.groupBy("transaction_id").agg(F.max_by(F.struct(*CASE_EDIT_FIELDS), F.col("batch_id")).alias("e"))
     return latest.select("transaction_id", "e.*")
 
 
-def start_case_updates(spark: SparkSession, landing: str, base_cases: DataFrame, folder: str,
-                       file_glob: str | None = None, available_now: bool = True,
-                       max_files_per_trigger: int | None = None):
+def start_case_updates(spark: SparkSession, landing: str, folder: str, file_glob: str | None = None,
+                       available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Log the edits that land as ``<folder>/edit_log``."""
     updates = read_stream(spark, landing, schemas.CASE_UPDATES_SCHEMA, file_glob, max_files_per_trigger)
-    state = latest_case_edits(updates)
-    log_path, cases_path = f"{folder}/edit_log", f"{folder}/cases"
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
-        current = apply_case_edits(base_cases, resolve_edit_log(spark, log_path))
-        current.write.mode("overwrite").parquet(f"{cases_path}/version={batch_id:012d}")
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(f"{folder}/edit_log")
 
-    writer = (state.writeStream.outputMode("update").foreachBatch(upsert)
-              .option("checkpointLocation", f"{folder}/_checkpoint"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    return start(latest_case_edits(updates).writeStream.outputMode("update").foreachBatch(append),
+                 f"{folder}/_checkpoint", available_now)
 
 
 def current_cases(spark: SparkSession, folder: str, base_cases: DataFrame) -> DataFrame:
-    """The newest case version, or the base cases when no edit has arrived yet."""
-    from pyspark.errors import AnalysisException
-
+    """The base cases with all edits logged so far."""
     try:
-        versions = spark.read.parquet(f"{folder}/cases")
-    except AnalysisException:
-        return base_cases
-    newest = versions.agg(F.max("version")).first()[0]
-    if newest is None:
+        log = spark.read.schema(EDIT_LOG_SCHEMA).parquet(f"{folder}/edit_log")
+    except AnalysisException:  # no edit has arrived yet
         return base_cases
-    return versions.filter(F.col("version") == newest).select(*base_cases.columns)
+    return apply_case_edits(base_cases, resolve_edit_log(log))
 
 
 def stream_case_edits(spark: SparkSession, landing: str, base_cases: DataFrame, folder: str,
                       file_glob: str | None = None) -> DataFrame:
-    q = start_case_updates(spark, landing, base_cases, folder, file_glob)
-    run_to_completion(q)
+    run_to_completion(start_case_updates(spark, landing, folder, file_glob))
     return current_cases(spark, folder, base_cases)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgerwatch.sources.tables import table_path
 
@@ -25,14 +26,10 @@ def table_glob(tables_dir: str, name: str) -> str:
     return f"{table_path(tables_dir, name)[:-1]}[t]"
 
 
-def write_batch(df: DataFrame, table_path: str, batch_id: int) -> None:
-    """Write one micro-batch into its own folder; replaying the batch replaces it."""
-    df.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
-
-
-def read_batches(spark: SparkSession, table_path: str, schema) -> DataFrame:
-    """Every batch written by :func:`write_batch`, without the batch column."""
-    return spark.read.schema(schema).parquet(table_path).select(*[f.name for f in schema.fields])
+def start(writer: DataStreamWriter, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Start a query that drains what has landed, or one that keeps running."""
+    trigger = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def run_to_completion(query) -> None:

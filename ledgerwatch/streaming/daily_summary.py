@@ -2,8 +2,8 @@
 
 The stream aggregates per day (row count, fraud count, fraud sum and maximum) in the
 state store; with no watermark a late row, however late, still counts on its own day.
-State holds one row per day, so it stays small at any volume. Each trigger rewrites the
-finished summary from the complete aggregate.
+State holds one row per day, so it stays small at any volume. Each trigger writes the
+complete summary as the table's new version.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from ledgerwatch import schemas
 from ledgerwatch.plans.features import engineer_standard
 from ledgerwatch.plans.warehouse import DAILY_FRAUD_SUMMARY_SQL, daily_from_totals, fact_transactions
-from ledgerwatch.streaming.common import read_stream, run_to_completion
+from ledgerwatch.sources.tables import read_table, write_table
+from ledgerwatch.streaming.common import read_stream, run_to_completion, start
 
 
 def start_daily_summary(spark: SparkSession, landing: str, summary_path: str, checkpoint: str,
@@ -31,18 +32,15 @@ def start_daily_summary(spark: SparkSession, landing: str, summary_path: str, ch
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        daily_from_totals(batch).write.mode("overwrite").parquet(summary_path)
+        write_table(daily_from_totals(batch), summary_path)
 
-    writer = (totals.writeStream.outputMode("complete").foreachBatch(publish)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    return start(totals.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, available_now)
 
 
 def maintain_daily_summary(spark: SparkSession, landing: str, folder: str, file_glob: str | None = None) -> DataFrame:
     q = start_daily_summary(spark, landing, f"{folder}/daily_fraud_summary", f"{folder}/_checkpoint", file_glob)
     run_to_completion(q)
-    return spark.read.parquet(f"{folder}/daily_fraud_summary")
+    return read_table(spark, f"{folder}/daily_fraud_summary")
 
 
 # As one SQL statement: once everything has arrived, the stream's table equals the batch table.

@@ -1,6 +1,6 @@
 """Score the transaction feed as it lands and append loadable rows to the fact table.
 
-Every micro-batch is engineered and filtered exactly like the batch fact load; rows
+Arriving rows are engineered and filtered exactly like the batch fact load; rows
 with a missing raw field go to a quarantine table with their ``line_no``. Scoring is
 row-local, so the stream holds no state and batches may be split or ordered any way.
 """
@@ -8,38 +8,30 @@ row-local, so the stream holds no state and batches may be split or ordered any
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from ledgerwatch import schemas
 from ledgerwatch.plans.features import engineer_standard
 from ledgerwatch.plans.warehouse import FACT_TRANSACTIONS_SQL, fact_transactions, quarantined_rows
-from ledgerwatch.streaming.common import read_batches, read_stream, run_to_completion, write_batch
+from ledgerwatch.streaming.common import read_stream, run_to_completion, start
 
 
-def start_fact_ingest(spark: SparkSession, landing: str, fact_path: str, quarantine_path: str,
-                      checkpoint: str, file_glob: str | None = None, available_now: bool = True,
-                      max_files_per_trigger: int | None = None):
-    """Start the ingest stream and return its ``StreamingQuery``."""
+def start_fact_ingest(spark: SparkSession, landing: str, folder: str, file_glob: str | None = None,
+                      available_now: bool = True, max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
+    """Start the two streams, loadable rows to ``<folder>/fact_transactions`` and the others to
+    ``<folder>/quarantine``, each with its own progress."""
     feed = read_stream(spark, landing, schemas.FEED_SCHEMA, file_glob, max_files_per_trigger)
-
-    def load(batch: DataFrame, batch_id: int) -> None:
-        write_batch(fact_transactions(engineer_standard(batch)), fact_path, batch_id)
-        write_batch(quarantined_rows(batch), quarantine_path, batch_id)
-
-    writer = feed.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
-
-
-def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:
-    return read_batches(spark, fact_path, schemas.FACT_SCHEMA)
+    outputs = {"fact_transactions": fact_transactions(engineer_standard(feed)), "quarantine": quarantined_rows(feed)}
+    return [start(rows.writeStream.format("parquet").option("path", f"{folder}/{name}"),
+                  f"{folder}/_checkpoints/{name}", available_now)
+            for name, rows in outputs.items()]
 
 
 def ingest_fact(spark: SparkSession, landing: str, folder: str, file_glob: str | None = None) -> DataFrame:
     """Drain everything that has landed into ``<folder>/fact_transactions`` and return it."""
-    q = start_fact_ingest(spark, landing, f"{folder}/fact_transactions", f"{folder}/quarantine",
-                          f"{folder}/_checkpoint", file_glob)
-    run_to_completion(q)
-    return read_fact(spark, f"{folder}/fact_transactions")
+    for query in start_fact_ingest(spark, landing, folder, file_glob):
+        run_to_completion(query)
+    return spark.read.schema(schemas.FACT_SCHEMA).parquet(f"{folder}/fact_transactions")
 
 
 # As one SQL statement: once everything has arrived, the stream's table equals the batch table.

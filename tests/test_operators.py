@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators.components import connected_components
+from ledgerwatch.operators.describe import describe
 from ledgerwatch.operators.ranking import ntile_ranges, percent_rank, values_below
 
 
@@ -78,3 +80,19 @@ def test_connected_components_against_union_find(spark):
     got = {r.node: r.component for r in connected_components(df).collect()}
     assert got == _union_find(edges)
     assert got["Z1"] == "Z1"
+
+
+def test_exact_quartiles_against_numpy(spark):
+    rnd = random.Random(17)
+    groups = {n: [rnd.choice([0.0, rnd.uniform(-5, 5), rnd.gauss(0, 1e6)]) for _ in range(n)]
+              for n in (1, 2, 3, 4, 5, 6, 7, 8, 11, 50, 40_000)}
+    groups[None] = [7.0] * 9 + [8.0]
+    rows = [(g, v, None) for g, values in groups.items() for v in values]
+    df = spark.createDataFrame(rows, "g int, v double, empty double").repartition(7)
+    got = {(r.g, r.column_name): r for r in describe(df, ["v", "empty"], group_by=["g"]).collect()}
+    assert len(got) == 2 * len(groups)
+    for g, values in groups.items():
+        r = got[g, "v"]
+        assert (r["count"], r["min"], r["max"]) == (len(values), min(values), max(values))
+        assert np.allclose([r.q25, r.q50, r.q75], np.percentile(values, [25, 50, 75]), rtol=1e-12), g
+        assert tuple(got[g, "empty"])[2:] == (0,) + (None,) * 7

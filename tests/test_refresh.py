@@ -1,4 +1,4 @@
-"""Warehouse refresh and written files: reruns replace, empty loads fail, text survives."""
+"""Warehouse refresh and written files: versions, stored reports, empty loads, exact text."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 
 from ledgerwatch import jobs, schemas
+from ledgerwatch.plans.refresh import write_merged_cases
 from ledgerwatch.sources import tables as io
 from tests.conftest import same_rows
 
@@ -17,14 +18,56 @@ def test_refresh_twice_leaves_the_same_tables(spark, data_root):
     tables_dir = os.path.join(data_root, "odd")
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     first = jobs.warehouse_refresh(spark, tables_dir, output_dir=out).collect()
-    folder = jobs.output_folder(spark, tables_dir, "warehouse_refresh", out)
-    fact1 = spark.read.parquet(f"{folder}/fact_transactions").collect()
+    once = jobs.StoredTables(spark, tables_dir, out)
+    fact1 = once.fact.collect()
     second = jobs.warehouse_refresh(spark, tables_dir, output_dir=out).collect()
-    fact2 = spark.read.parquet(f"{folder}/fact_transactions").collect()
+    fact2 = jobs.StoredTables(spark, tables_dir, out).fact.collect()
     assert same_rows(first, second) and same_rows(fact1, fact2)
-    quarantine = spark.read.parquet(f"{folder}/quarantine")
-    assert quarantine.count() + len(fact2) == jobs.Tables(spark, tables_dir).feed.count()
-    assert spark.table("vw_priority_cases").count() >= 0
+    assert same_rows(once.fact.collect(), fact1)  # the earlier version is still there
+    quarantine = io.read_table(spark, f"{once.folder}/quarantine")
+    assert quarantine.count() + len(fact2) == once.feed.count()
+    assert same_rows(spark.table("vw_priority_cases").collect(), jobs.vw_priority_cases(spark, tables_dir).collect())
+
+
+def test_new_edits_make_a_new_current_case_table(spark, data_root):
+    tables_dir = os.path.join(data_root, "sf0.001")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    jobs.warehouse_refresh(spark, tables_dir, output_dir=out)
+    before = jobs.StoredTables(spark, tables_dir, out)
+    case = before.merged_cases.filter("investigation_status = 'Pending Review'").first()
+    # A made-up edit that closes one case.
+    edit = spark.createDataFrame([(10**9, case.transaction_id, 10**9, None, "A1", "Closed", None, None)], schemas.CASE_UPDATES_SCHEMA)
+    write_merged_cases(before.cases, before.updates.unionByName(edit), before.folder)
+    status = f"transaction_id = '{case.transaction_id}'"
+    after = jobs.StoredTables(spark, tables_dir, out).merged_cases
+    assert after.filter(status).first().investigation_status == "Closed"
+    assert before.merged_cases.filter(status).first().investigation_status == "Pending Review"
+    jobs.register_views(spark, tables_dir, out)
+    assert spark.table("vw_priority_cases").filter(status).isEmpty()
+
+
+def test_reports_read_the_stored_summaries(spark, data_root):
+    tables_dir = os.path.join(data_root, "sf0.001")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    jobs.warehouse_refresh(spark, tables_dir, output_dir=out)
+    stored = jobs.StoredTables(spark, tables_dir, out)
+    overview = jobs.fraud_exposure_overview(spark, stored)
+    files = overview.inputFiles()
+    assert files and all("/daily_fraud_summary/" in f for f in files)
+    assert same_rows(overview.collect(), jobs.fraud_exposure_overview(spark, tables_dir).collect())
+    for report in (jobs.active_case_queue, jobs.top_risk_customers, jobs.peak_fraud_hours):
+        assert same_rows(report(spark, stored).collect(), report(spark, tables_dir).collect())
+    day = jobs.fraud_drivers_for_day(spark, stored, day=3).agg({"fraud_count": "sum"}).first()[0]
+    assert (day or 0) == stored.fact.filter("day = 3 AND is_fraud").count()
+
+
+def test_a_stopped_write_is_never_current(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "t")
+    io.write_table(spark.range(3), path)
+    failing = spark.range(5).selectExpr("IF(id = 4, raise_error('made to fail'), id) AS id")
+    with pytest.raises(Exception, match="made to fail"):
+        io.write_table(failing, path)
+    assert io.read_table(spark, path).count() == 3
 
 
 def test_refresh_fails_when_nothing_loads(spark):
@@ -41,7 +84,7 @@ def test_refresh_fails_when_nothing_loads(spark):
     t.fact = jobs.warehouse.fact_transactions(jobs.features.engineer_standard(feed))
     t.dim = jobs.warehouse.dim_transaction_type(spark.createDataFrame([], schemas.TYPE_DIM_SCHEMA))
     with pytest.raises(RuntimeError):
-        refresh_warehouse(t, tempfile.mkdtemp(prefix="run-", dir="/tmp"), register_views=False)
+        refresh_warehouse(t, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
 
 
 def test_csv_round_trip_keeps_text_exactly(spark):

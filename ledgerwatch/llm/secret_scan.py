@@ -193,7 +193,7 @@ def learn_model(docs: DataFrame, sample: int = SAMPLE) -> SecretModel:
     texts = docs.select(whole_text().alias("text")).filter("text != ''")
     chance = F.xxhash64("text").bitwiseAND((1 << 52) - 1) / float(1 << 52)
     chosen = texts.filter(chance * docs.count() < sample)
-    marked = chosen.filter(F.col("text").rlike("[0-9]"))
+    marked = chosen.filter(F.col("text").rlike("[0-9]")).distinct()  # copies share one fate and could be many
     return fit([r["text"] for r in marked.sort("text").collect()])  # about ``sample`` rows
 
 

@@ -113,7 +113,9 @@ def link_fingerprints(distinct: DataFrame, radius: int) -> DataFrame:
                 block, value = part.column(0).to_numpy(), part.column(1).to_numpy()
                 prints = part.column(2).to_numpy().view("u8")
                 first, last = (block[0], value[0]), (block[-1], value[-1])
-                open_tiles = [t for t in open_tiles if t[0] == first]
+                # Bit counts ascend within a block, so tiles that fall behind are out of reach for good.
+                least = int(prints[0]).bit_count() - radius
+                open_tiles = [t for t in open_tiles if t[0] == first and int(t[1][-1]).bit_count() >= least]
                 found = [spanning_links(t[1], prints, radius) for t in open_tiles]
                 found = np.concatenate([*found, spanning_links(prints, prints, radius)]).view("i8")
                 if first != last:

@@ -124,6 +124,14 @@ def test_secrets(docs, empty):
     assert [text[a:b] for a, b in model.spans(text)] in ([], ["9f86d081884c7d659a2feaa0c55ad015"])
 
 
+def test_copies_do_not_swell_the_sample(spark):
+    # Made-up secrets; one text fills most of the table.
+    texts = [f'token = "{n:032x}" on day {n}' for n in range(30)]
+    once = spark.createDataFrame([(t,) for t in texts], "text string")
+    hot = once.unionByName(spark.range(500).select(F.lit(texts[3]).alias("text")))
+    assert secret_scan.learn_model(hot, sample=10**6) == secret_scan.learn_model(once, sample=10**6)
+
+
 def test_best_tags_equal_the_best_of_all(docs):
     rng = np.random.default_rng(5)
     steps = rng.normal(size=(3, 3)).round(2)
@@ -169,6 +177,9 @@ def test_close_pairs_link_across_tiles(spark):
     prints = np.array([base, *near], "u8").view("i8").tolist()
     links = simhash.link_fingerprints(spark.createDataFrame([(p,) for p in prints], "fingerprint long"), 2).collect()
     assert len(links) < 40 * len(prints)  # spanning links, not all pairs
+    spread = spark.createDataFrame([((1 << n) - 1,) for n in range(63)] * 40, "fingerprint long").distinct()
+    chain = simhash.link_fingerprints(spread, 1).collect()  # bit counts rise by one from each to the next
+    assert len({x for r in chain for x in r}) == 63
     reach, edges = {prints[0]}, [(r.src, r.dst) for r in links]
     for _ in range(6):
         reach |= {x for e in edges if reach & set(e) for x in e}

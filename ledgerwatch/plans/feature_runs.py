@@ -29,7 +29,7 @@ DATASET_CHECKS_SCHEMA = T.StructType(
 
 def run_standard(t, folder: str) -> DataFrame:
     """Engineer the standard profile, write it as a headed CSV at ``<folder>/engineered``
-    (replacing an earlier run), write the validation reports beside it and return the
+    (as its new version), write the validation reports beside it and return the
     file as written."""
     spark = t.spark
     eng = t.eng

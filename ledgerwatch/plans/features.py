@@ -150,21 +150,6 @@ def report_from_metrics(spark, metrics: dict, present_columns: list[str]) -> Dat
     return spark.createDataFrame(rows, VALIDATION_SCHEMA)
 
 
-def dataset_checks(eng: DataFrame) -> DataFrame:
-    """Dataset-level checks: total missing cells, numeric columns holding non-finite
-    values, and absent engineered columns, as one row."""
-    numeric = [f.name for f in eng.schema.fields
-               if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
-    missing_cells = sum((F.count_if(F.col(c).isNull()) for c in eng.columns), F.lit(0))
-    inf_cols = [F.when(F.count_if(F.col(c).isin(float("inf"), float("-inf")) | F.isnan(c)) > 0, F.lit(c))
-                for c in numeric]
-    return eng.agg(
-        missing_cells.cast("bigint").alias("missing_cells"),
-        (F.filter(F.array(*inf_cols), lambda x: x.isNotNull()) if inf_cols
-         else F.array().cast("array<string>")).alias("non_finite_columns"),
-    ).withColumn("absent_features", F.array(*[F.lit(c) for c in missing_features(eng)]).cast("array<string>"))
-
-
 # ---------------------------------------------------------------- the same result as one SQL statement
 
 _FEED_COLS = ", ".join(FEED_COLUMNS)

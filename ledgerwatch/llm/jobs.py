@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm import bpe, exact_dedup, language_id, merkle, mixing, secret_scan, simhash, suffix_dedup, token_files
+from ledgerwatch.llm import (
+    bpe, exact_dedup, language_id, license_scan, merkle, mixing, secret_scan, simhash, suffix_dedup, token_files,
+)
 from ledgerwatch.llm.tables import read_documents
 
 
@@ -30,6 +32,11 @@ def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def license_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents are the text of a known licence, in any form."""
+    return license_scan.match_licenses(read_documents(spark, tables_dir), license_scan.known_licenses(spark))
+
+
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's ids and of the text decoded from them, to compare
     encoders across versions without keeping the ids."""

@@ -4,13 +4,18 @@ Case, punctuation, white space, copyright lines and the spellings that licence l
 equal are normalised in both the documents and the known licences, and the digests of the
 entire texts are joined. A document that holds more than the licence does not match.
 
+``license_texts`` holds the texts of common licences, named by SPDX identifier; a licence in use
+with several titles or wordings has a numbered file for each (``MIT_2.txt``). Other tables can be passed.
+
 Missing and empty texts match nothing. A document that equals several known licences gets the
 first licence id in order. Repeated rows get equal results; other columns are ignored.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from importlib.resources import files
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.tables import whole_text
@@ -44,6 +49,13 @@ def canonical(text: Column) -> Column:
     return text
 
 
+def known_licenses(spark: SparkSession) -> DataFrame:
+    """``license_id`` and ``text`` of the licences that come with the library."""
+    texts = sorted(files("ledgerwatch.llm").joinpath("license_texts").iterdir(), key=lambda f: f.name)
+    rows = [(f.name.removesuffix(".txt").split("_")[0], f.read_text("utf-8")) for f in texts]
+    return spark.createDataFrame(rows, "license_id string, text string")
+
+
 def match_licenses(docs: DataFrame, licenses: DataFrame) -> DataFrame:
     """``doc_id``, ``license_id`` (null where nothing matches) and ``digest`` of every document.
 

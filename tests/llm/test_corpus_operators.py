@@ -3,6 +3,7 @@ values, empty and long texts, repeated rows, ties, and columns named like the op
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 from collections import Counter
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerwatch.llm import (
-    bpe, exact_dedup, language_id, license_scan, merkle, mixing, secret_scan, simhash, suffix_array, suffix_dedup, token_files,
+    bpe, exact_dedup, jobs, language_id, license_scan, merkle, mixing, secret_scan, simhash, suffix_array, suffix_dedup, token_files,
 )
 
 SCHEMA = "doc_id long, text string, lang string, source string, key string, kept string, size long"
@@ -104,6 +105,19 @@ def test_licenses_match_in_any_form(spark, docs, empty):
     assert license_scan.match_licenses(empty, known).count() == 0
 
 
+def test_common_licenses_are_known(spark, tmp_path):
+    # Every known text in capitals with a made-up owner, among the other documents of a table.
+    known = license_scan.known_licenses(spark).collect()
+    assert {"MIT", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "ISC", "Zlib"} <= {r.license_id for r in known}
+    rows = [(i, f"Copyright (c) 2020 Some One\n\n{r.text.upper()}") for i, r in enumerate(known)]
+    others = [(1000 + i, f"text number {i}") for i in range(50)]
+    spark.createDataFrame(rows + others, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = by_id(jobs.license_matches(spark, str(tmp_path)))
+    assert [got[i].license_id for i, _ in rows] == [r.license_id for r in known]
+    plain = {i: hashlib.sha256(text.encode()).hexdigest() for i, text in others}
+    assert {i: (r.license_id, r.digest) for i, r in got.items() if i >= 1000} == {i: (None, d) for i, d in plain.items()}
+
+
 def test_bpe_equals_the_library(docs, empty):
     library = Tokenizer.from_file(vocabulary("word_bpe_49k.json"))
     for r in bpe.encode_documents(docs, vocabulary("word_bpe_49k.json")).collect():

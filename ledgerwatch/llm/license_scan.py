@@ -25,10 +25,13 @@ from ledgerwatch.sources.tables import stored
 SPELLINGS = {
     "acknowledgement": "acknowledgment", "analogue": "analog", "analyse": "analyze", "artefact": "artifact",
     "authorisation": "authorization", "authorised": "authorized", "calibre": "caliber", "cancelled": "canceled",
-    "catalogue": "catalog", "centre": "center", "copyright holder": "copyright owner", "favourite": "favorite",
-    "initialise": "initialize", "judgement": "judgment", "labour": "labor", "licence": "license",
-    "merchantibility": "merchantability", "noncommercial": "non commercial", "organisation": "organization",
-    "per cent": "percent", "practise": "practice", "programme": "program", "recognise": "recognize",
+    "capitalisation": "capitalization", "catalogue": "catalog", "categorise": "categorize", "centre": "center",
+    "copyright holder": "copyright owner", "emphasised": "emphasized", "favour": "favor", "fulfill": "fulfil",
+    "initialise": "initialize", "judgement": "judgment", "labelling": "labeling", "labour": "labor",
+    "licence": "license", "maximise": "maximize", "merchantibility": "merchantability", "modelled": "modeled",
+    "modelling": "modeling", "noncommercial": "non commercial", "offence": "offense", "optimise": "optimize",
+    "organisation": "organization", "organise": "organize", "per cent": "percent", "practise": "practice",
+    "programme": "program", "realise": "realize", "recognise": "recognize", "signalling": "signaling",
     "sub license": "sublicense", "utilisation": "utilization", "whilst": "while", "wilful": "willful",
     "http://": "https://", "&": "and",
 }

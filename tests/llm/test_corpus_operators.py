@@ -118,6 +118,14 @@ def test_common_licenses_are_known(spark, tmp_path):
     assert {i: (r.license_id, r.digest) for i, r in got.items() if i >= 1000} == {i: (None, d) for i, d in plain.items()}
 
 
+def test_spellings_do_not_matter(spark):
+    pairs = [*license_scan.SPELLINGS.items(), ("organise", "organize"), ("fulfil", "fulfill"), ("fulfilment", "fulfillment"),
+             ("favour", "favor"), ("favourite", "favorite"), ("offence", "offense"), ("modelled", "modeled"), ("labelling", "labeling"),
+             ("optimise", "optimize"), ("realise", "realize"), ("non-commercial", "noncommercial"), ("sub-license", "sublicense")]
+    pairs = spark.createDataFrame([(f"You {a} it", f"You {b} it") for a, b in pairs], "a string, b string")
+    assert pairs.filter(license_scan.canonical(F.col("a")) != license_scan.canonical(F.col("b"))).collect() == []
+
+
 def test_bpe_equals_the_library(docs, empty):
     library = Tokenizer.from_file(vocabulary("word_bpe_49k.json"))
     for r in bpe.encode_documents(docs, vocabulary("word_bpe_49k.json")).collect():

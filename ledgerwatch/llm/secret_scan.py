@@ -2,10 +2,10 @@
 
 Three patterns find the well-known forms (assignments to a password-like name, access keys,
 long hexadecimal strings). A conditional random field adds secrets that no pattern names. It
-tags each token as the begin or inside of a secret or as outside, from the token's shape, the
+tags every token as the begin or inside of a secret or as outside, from the token's shape, the
 signs and words beside it and features of the whole file, and the Viterbi algorithm finds the
-best tagging. Only tokens with a digit can be part of a secret there, so any other token parts
-the text into chains that are decoded one by one with the same result as in one piece.
+best tagging. Most tokens are outside whatever their neighbours' tags are; these part the text
+into runs that are decoded one by one with the same result as in one piece.
 
 The model learns from a bounded sample of documents in which the patterns mark the secrets;
 names such as "password" are not among its features, so that it also marks secrets assigned to
@@ -15,7 +15,9 @@ other names. A missing or empty text has no secrets; repeated rows get equal res
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -35,10 +37,15 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile("AKIA[A-Z0-9]{16,}")
 _HEX = re.compile("[0-9a-f]{24,}")
 
-_DIGIT_ON = re.compile(r"[0-9][A-Za-z0-9+/_.=-]*")  # a token from its first digit on
-_BEFORE = re.compile(r"[A-Za-z+/_.=-]*\Z")
+_GAP = re.compile(r"""([\s"'`=:,;<>()\[\]{}|]+)""")  # between tokens
+_CLASSES = re.compile("[a-z]+|[A-Z]+|[0-9]+|[^a-zA-Z0-9]+")
+_NAME = re.compile("password|passwd|secret|token|api_?key")
+_SHAPE = ("length", "kinds", "digits", "variety", "hex", "changes")
 _OUT, _BEGIN, _IN = range(3)
-_LOOK_BACK = 200
+_PIECE = 24  # tokens that are learned in one piece
+_PIECES = 4000  # learned pieces with a secret, and as many without
+_SEEN = 5  # a word that stands beside fewer learned tokens is no feature
+_CACHED = 200_000
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
@@ -53,44 +60,70 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
-def digit_tokens(text: str) -> list[tuple[int, int]]:
-    """Start and end of every token with a digit, without signs at its borders."""
-    tokens, done = [], 0
-    for m in _DIGIT_ON.finditer(text):
-        lead = _BEFORE.search(text, max(done, m.start() - _LOOK_BACK), m.start())
-        start, done = lead.start(), m.end()
-        token = text[start:done]
-        # A name joined to its value by "=" is not part of the value.
-        start += token.find("=", 0, m.start() - start) + 1
-        token = text[start:done]
-        start += len(token) - len(token.lstrip("=.-"))
-        tokens.append((start, start + len(token.strip("=.-"))))
-    return tokens
+def split_tokens(text: str) -> tuple[list[str], list[str]]:
+    """All tokens of a text, and what stands before the first, between them and after the last."""
+    parts = _GAP.split(text)
+    return parts[::2], ["", *parts[1::2], ""]
 
 
-def token_features(text: str, tokens: list[tuple[int, int]]) -> list[list[str]]:
-    """Features of each token: its shape, what stands beside it, and the file's own."""
+def token_ends(tokens: list[str], gaps: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every token in the text."""
+    lengths = np.fromiter(map(len, tokens), "i8", len(tokens))
+    ends = np.cumsum(lengths + np.fromiter(map(len, gaps), "i8", len(gaps))[:-1])
+    return ends - lengths, ends
+
+
+def shape(token: str) -> tuple[int, ...]:
+    """Length, kinds of characters, share of digits, variety, hexadecimal or not, and changes of kind."""
+    size, variety, hexadecimal = min(10, len(token) // 4), min(8, len(set(token)) // 2), not token.strip("0123456789abcdef")
+    if token.isalpha() and token.islower() and token.isascii():
+        return size, 1, 0, variety, hexadecimal, 0
+    kinds = (token.upper() != token) + 2 * (token.lower() != token) + 4 * (not token.isalnum())
+    return (size, kinds, 4 * sum(map(str.isdigit, token)) // max(1, len(token)), variety, hexadecimal,
+            min(6, len(_CLASSES.findall(token)) // 2))
+
+
+def shape_features(values: tuple[int, ...]) -> list[str]:
+    return ["bias", *[f"{name} {value}" for name, value in zip(_SHAPE, values, strict=True)]]
+
+
+def word_feature(token: str, side: str) -> str:
+    """The feature that a token is to its neighbour; none for the names that the patterns know."""
+    word = token.lower().strip(".-!?")
+    if _NAME.search(word):
+        return ""
+    return f"word {side} {word}" if word.isalpha() and len(word) <= 16 else f"word {side} ?"
+
+
+def gap_feature(gap: str, side: str) -> str:
+    return f"signs {side} {''.join(gap.split())[:3] if gap else 'none'}"
+
+
+def file_features(text: str, tokens: list[str]) -> list[str]:
     lines = text.count("\n") + 1
-    file = [f"file tokens {min(4, len(tokens).bit_length())}", f"file assigns {min(3, text.count('=') * 4 // lines)}"]
-    out = []
-    for start, end in tokens:
-        token = text[start:end]
-        digits = sum(map(str.isdigit, token))
-        kinds = (token.upper() != token) + 2 * (token.lower() != token) + 4 * (not token.isalnum())
-        before = text[max(0, start - 3):start].rstrip(" \"'")[-1:]
-        after = text[end:end + 1]
-        word = re.search(r"([^\W\d_]*)\W*\Z", text[max(0, start - 24):start])[1]
-        out.append(["bias", f"length {min(10, len(token) // 4)}", f"kinds {kinds}", f"digits {4 * digits // len(token)}",
-                    f"variety {min(8, len(set(token)) // 2)}", f"hex {not token.strip('0123456789abcdef')}",
-                    f"before {before if before in ('=', ':') else before.isalnum()}", f"after {after.isspace() or not after}",
-                    f"word before {min(3, len(word) // 3)}", *file])
-    return out
+    return [f"file tokens {min(12, len(tokens).bit_length())}", f"file assigns {min(3, text.count('=') * 4 // lines)}"]
+
+
+class _Scores(dict):
+    """Rows of a table of scores by string, each worked out when first asked for."""
+
+    def __init__(self, width, score):
+        super().__init__()
+        self.table, self.score = np.zeros((1024, width)), score
 
+    def __missing__(self, key):
+        row = len(self)
+        if row == len(self.table):
+            self.table = np.concatenate([self.table, np.zeros_like(self.table)])
+        self.table[row] = self.score(key)
+        self[key] = row
+        return row
 
-def chains(text: str, tokens: list[tuple[int, int]]) -> list[slice]:
-    """Runs of tokens with no letter between them."""
-    cuts = [i for i in range(1, len(tokens)) if re.search(r"[^\W\d_]", text[tokens[i - 1][1]:tokens[i][0]])]
-    return [slice(a, b) for a, b in zip([0, *cuts], [*cuts, len(tokens)], strict=True) if a < b]
+    def rows(self, keys: list[str]) -> np.ndarray:
+        if len(self) > _CACHED:
+            self.clear()
+        found = np.fromiter(map(self.__getitem__, keys), "i8", len(keys))
+        return self.table[found]
 
 
 @dataclass
@@ -100,78 +133,141 @@ class SecretModel:
     weights: dict[str, list[float]] = field(default_factory=dict)
     steps: list[list[float]] = field(default_factory=lambda: [[0.0] * 3 for _ in range(3)])
 
+    def _sum(self, names: list[str]) -> list[float]:
+        found = [w for n in names if (w := self.weights.get(n))]
+        return [sum(w[t] for w in found) for t in range(3)]
+
     def tag(self, features: list[list[str]]) -> list[int]:
-        """The best tags of a chain of tokens (Viterbi)."""
-        best, back = [0.0, 0.0, -1e9], []  # a chain cannot start inside a secret
-        for i, names in enumerate(features):
-            found = [w for n in names if (w := self.weights.get(n))]
-            score = [sum(w[t] for w in found) for t in range(3)]
-            if i == 0:
-                best = [b + s for b, s in zip(best, score, strict=True)]
-                continue
+        """The best tags of a chain of tokens."""
+        return self.best_tags(np.array([self._sum(names) for names in features]))
+
+    def best_tags(self, scores: np.ndarray) -> list[int]:
+        """The best tags of a chain from the scores of every token and tag."""
+        tags = [_OUT] * len(scores)
+        open_ = np.flatnonzero(~self._surely_out(scores))
+        for run in np.split(open_, np.flatnonzero(np.diff(open_) > 1) + 1):
+            if len(run):
+                tags[run[0]:run[-1] + 1] = self._viterbi(scores[run].tolist(), run[0] > 0, run[-1] + 1 < len(scores))
+        return tags
+
+    def _surely_out(self, scores: np.ndarray) -> np.ndarray:
+        """Tokens for which changing any other tag to outside makes every tagging better. A
+        token after it that was inside then begins a secret."""
+        steps, sure = np.array(self.steps), np.ones(len(scores), bool)
+        begins = np.append(scores[1:, _BEGIN] - scores[1:, _IN], np.inf)
+        for tag, earlier in ((_BEGIN, [_OUT, _BEGIN, _IN]), (_IN, [_BEGIN, _IN])):
+            before = min(0, (steps[earlier, _OUT] - steps[earlier, tag]).min())
+            after = min(0, (steps[_OUT, :_IN] - steps[tag, :_IN]).min())
+            split = steps[_OUT, _BEGIN] - steps[tag, _IN] + min(0, (steps[_BEGIN] - steps[_IN]).min())
+            sure &= scores[:, _OUT] - scores[:, tag] + before + np.minimum(after, split + begins) > 1e-9
+        return sure
+
+    def _viterbi(self, scores: list[list[float]], after_out: bool, before_out: bool) -> list[int]:
+        """The best tags of a run, which may have tokens outside of secrets at its ends."""
+        first = self.steps[_OUT] if after_out else [0.0, 0.0, -1e9]  # a chain cannot start inside a secret
+        best, back = [b + s for b, s in zip(first, scores[0], strict=True)], []
+        for score in scores[1:]:
             choice = [max(range(3), key=lambda s, t=t: best[s] + self.steps[s][t]) for t in range(3)]
             best = [best[s] + self.steps[s][t] + score[t] for t, s in enumerate(choice)]
             back.append(choice)
+        if before_out:
+            best = [b + self.steps[t][_OUT] for t, b in enumerate(best)]
         tag = max(range(3), key=best.__getitem__)
         tags = [tag]
         for choice in reversed(back):
             tags.append(tag := choice[tag])
         return tags[::-1]
 
+    @cached_property
+    def _tables(self) -> tuple[_Scores, _Scores]:
+        """Scores that a token gives itself, the next and the one before; and a gap likewise."""
+        shapes, none = {}, [0.0] * 3
+
+        def of_token(token):
+            if (key := shape(token)) not in shapes:
+                shapes[key] = self._sum(shape_features(key))
+            return [*shapes[key], *self.weights.get(word_feature(token, "before"), none), *self.weights.get(word_feature(token, "after"), none)]
+
+        return (_Scores(9, of_token),
+                _Scores(6, lambda gap: self._sum([gap_feature(gap, "before")]) + self._sum([gap_feature(gap, "after")])))
+
     def spans(self, text: str) -> list[tuple[int, int]]:
         """Start and end of the secrets that the model finds."""
-        tokens, out = digit_tokens(text), []
-        if not tokens or not self.weights:
-            return out
-        features = token_features(text, tokens)
-        for chain in chains(text, tokens):
-            for (start, end), tag in zip(tokens[chain], self.tag(features[chain]), strict=True):
-                if tag == _BEGIN:
-                    out.append((start, end))
-                elif tag == _IN:
-                    out[-1] = (out[-1][0], end)
-        return out
-
-
-def fit(texts: list[str], rounds: int = 150, rate: float = 0.5, decay: float = 1e-3) -> SecretModel:
-    """Maximum-likelihood weights by gradient ascent, from texts marked by the patterns."""
-    rows, labels = [], []
-    for text in texts:
-        tokens = digit_tokens(text)
-        marked = [(a, b) for a, _, b in pattern_spans(text)]
-        features = token_features(text, tokens)
-        for chain in chains(text, tokens):
-            tags, last = [], None
-            for start, end in tokens[chain]:
-                hit = next((m for m in marked if m[0] < end and start < m[1]), None)
-                tags.append(_OUT if hit is None else _IN if hit == last else _BEGIN)
-                last = hit
-            rows.append(features[chain])
-            labels.append(tags)
-    if not any(t for tags in labels for t in tags):
+        if not text or not self.weights:
+            return []
+        tokens, gaps = split_tokens(text)
+        own, beside = self._tables[0].rows(tokens), self._tables[1].rows(gaps)
+        scores = own[:, :3] + beside[:-1, :3] + beside[1:, 3:] + self._sum(file_features(text, tokens))
+        scores[1:] += own[:-1, 3:6]
+        scores[:-1] += own[1:, 6:]
+        tags = self.best_tags(scores)
+        if not any(tags):
+            return []
+        out, (starts, ends) = [], token_ends(tokens, gaps)
+        for i in np.flatnonzero(tags).tolist():
+            if tags[i] == _BEGIN:
+                out.append((int(starts[i]), int(ends[i])))
+            else:
+                out[-1] = (out[-1][0], int(ends[i]))
+        bare = [(b - len(text[a:b].lstrip(".-")), a + len(text[a:b].rstrip(".-"))) for a, b in out]
+        return [(a, b) for a, b in bare if a < b]
+
+
+def _labelled_pieces(texts: list[str]) -> list[tuple[list[list[str]], list[int]]]:
+    """Features and tags of pieces of the texts: up to a bound those with a secret, and others."""
+    found: tuple[list, list] = ([], [])
+    for n, text in enumerate(texts):
+        tokens, gaps = split_tokens(text)
+        tags = np.zeros(len(tokens), "i1")
+        if marked := pattern_spans(text):
+            starts, ends = token_ends(tokens, gaps)
+            for start, kind, end in marked:
+                start = _ASSIGN.match(text, start).start(2) if kind == 0 else start  # without the name
+                first, last = np.searchsorted(ends, start, "right"), np.searchsorted(starts, end)
+                if not tags[first:last].any():
+                    tags[first:last] = _IN
+                    tags[first:first + 1] = _BEGIN
+        for at in range(0, len(tokens), _PIECE):
+            piece = tags[at:at + _PIECE].tolist()
+            found[any(piece)].append((n, at, piece))
+    chosen = [p for pieces in found for p in pieces[::-(-len(pieces) // _PIECES) or 1]]
+    out, last = [], None
+    for n, at, tags in sorted(chosen):
+        if n != last:
+            (tokens, gaps), last = split_tokens(texts[n]), n
+            file = file_features(texts[n], tokens)
+        out.append(([[*shape_features(shape(tokens[i])), gap_feature(gaps[i], "before"), gap_feature(gaps[i + 1], "after"),
+                      word_feature(tokens[i - 1], "before") if i else "", word_feature(tokens[i + 1], "after") if i + 1 < len(tokens) else "",
+                      *file] for i in range(at, at + len(tags))], [t if t != _IN or k else _BEGIN for k, t in enumerate(tags)]))
+    return out
+
+
+def fit(texts: list[str], rounds: int = 60, rate: float = 0.5, decay: float = 1e-4) -> SecretModel:
+    """Maximum-likelihood weights by gradient ascent (AdaGrad), from texts marked by the patterns."""
+    parts = _labelled_pieces(texts)
+    if not any(t for _, tags in parts for t in tags):
         return SecretModel()
-    names = {n: i for i, n in enumerate(sorted({n for chain in rows for token in chain for n in token}))}
-    longest = 24  # longer chains are learned in parts
-    parts = [(c[i:i + longest], t[i:i + longest]) for c, t in zip(rows, labels, strict=True) for i in range(0, len(c), longest)]
+    seen = Counter(n for chain, _ in parts for token in chain for n in token)
+    names = {n: i for i, n in enumerate(sorted(n for n, k in seen.items() if n and (k >= _SEEN or not n.startswith("word "))))}
+    none = len(names)  # stands for features without a weight
     width = max(len(c) for c, _ in parts)
-    active = np.zeros((len(parts), width, len(names)), "f4")
-    gold, real = np.zeros((len(parts), width, 3), "f4"), np.zeros((len(parts), width), bool)
+    active = np.full((len(parts), width, len(parts[0][0][0])), none, "i4")
+    gold, real = np.zeros((len(parts), width, 3)), np.zeros((len(parts), width), bool)
     for p, (chain, tags) in enumerate(parts):
-        for t, (token, tag) in enumerate(zip(chain, tags, strict=True)):
-            active[p, t, [names[n] for n in token]] = 1
-            gold[p, t, tag], real[p, t] = 1, True
-    weights, steps = np.zeros((len(names), 3)), np.zeros((3, 3))
+        active[p, :len(chain)] = [[names.get(n, none) for n in token] for token in chain]
+        gold[p, range(len(tags)), tags], real[p, :len(tags)] = 1, True
+    weights, steps = np.zeros((none + 1, 3)), np.zeros((3, 3))
     steps[_OUT, _IN] = -1e3  # a secret does not start inside
     free = steps == 0
-    flat = active.reshape(-1, len(names))
-    speed_w, speed_s = np.zeros_like(weights), np.zeros_like(steps)
+    columns = [np.ascontiguousarray(active[:, :, k].ravel()) for k in range(active.shape[2])]
+    past_w, past_s = np.full_like(weights, 1e-12), np.full_like(steps, 1e-12)
     for _ in range(rounds):
-        score = (flat @ weights).reshape(len(parts), width, 3)
+        score = sum(weights[c] for c in columns).reshape(len(parts), width, 3)
         forward = [score[:, 0] + np.array([0, 0, -1e3])]
         for t in range(1, width):
-            step = np.logaddexp.reduce(forward[-1][:, :, None] + steps, axis=1) + score[:, t]
+            step = _log_sum(forward[-1][:, :, None] + steps, 1) + score[:, t]
             forward.append(np.where(real[:, t, None], step, forward[-1]))
-        total = np.logaddexp.reduce(forward[-1], axis=1)
+        total = _log_sum(forward[-1], 1)
         backward = np.zeros((len(parts), 3))
         gradient_s, expected = np.zeros((3, 3)), np.zeros_like(score)
         for t in range(width - 1, -1, -1):
@@ -180,20 +276,28 @@ def fit(texts: list[str], rounds: int = 150, rate: float = 0.5, decay: float = 1
                 onward = steps + (score[:, t] + backward)[:, None, :]
                 pair = np.exp(forward[t - 1][:, :, None] + onward - total[:, None, None]) * real[:, t, None, None]
                 gradient_s += (gold[:, t - 1, :, None] * gold[:, t, None, :]).sum(axis=0) - pair.sum(axis=0)
-                backward = np.where(real[:, t, None], np.logaddexp.reduce(onward, axis=2), backward)
-        gradient_w = flat.T @ (gold - expected).reshape(-1, 3) / len(parts) - decay * weights
+                backward = np.where(real[:, t, None], _log_sum(onward, 2), backward)
+        off = (gold - expected).reshape(-1, 3)
+        sums = np.stack([sum(np.bincount(c, off[:, t], none + 1) for c in columns) for t in range(3)], axis=1)
+        gradient_w = sums / len(parts) - decay * weights
+        gradient_w[none] = 0
         gradient_s = (gradient_s / len(parts) - decay * steps) * free
-        speed_w, speed_s = 0.9 * speed_w + gradient_w, 0.9 * speed_s + gradient_s
-        weights, steps = weights + rate * speed_w, steps + rate * speed_s
+        past_w, past_s = past_w + gradient_w**2, past_s + gradient_s**2
+        weights, steps = weights + rate * gradient_w / np.sqrt(past_w), steps + rate * gradient_s / np.sqrt(past_s)
     return SecretModel({n: weights[i].tolist() for n, i in names.items()}, steps.tolist())
 
 
+def _log_sum(values: np.ndarray, axis: int) -> np.ndarray:
+    most = values.max(axis=axis, keepdims=True)
+    return np.log(np.exp(values - most).sum(axis=axis)) + most.squeeze(axis)
+
+
 def learn_model(docs: DataFrame, sample: int = SAMPLE) -> SecretModel:
     """A model from about ``sample`` documents, chosen by a hash of their text."""
     texts = docs.select(whole_text().alias("text")).filter("text != ''")
     chance = F.xxhash64("text").bitwiseAND((1 << 52) - 1) / float(1 << 52)
     chosen = texts.filter(chance * docs.count() < sample)
-    marked = chosen.filter(F.col("text").rlike("[0-9]")).distinct()  # copies share one fate and could be many
+    marked = chosen.distinct()  # copies share one fate and could be many
     return fit([r["text"] for r in marked.sort("text").collect()])  # about ``sample`` rows
 
 

@@ -7,6 +7,7 @@ import hashlib
 import os
 import re
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -146,6 +147,23 @@ def test_secrets(docs, empty):
     assert [text[a:b] for a, b in model.spans(text)] in ([], ["9f86d081884c7d659a2feaa0c55ad015"])
 
 
+def test_learned_secrets_need_no_digit():
+    # Made-up secrets: letters alone, under names that the patterns know, among plain words.
+    rng = np.random.default_rng(4)
+
+    def letters(n):
+        return "".join(rng.choice(list("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"), n))
+
+    plain = "the report was sent to all members and nobody asked why title = \"Summary\" was left out"
+    texts = [f'{plain}\n{["token", "secret", "password"][i % 3]} = "{letters(12 + i % 12)}"\n{plain}' for i in range(200)]
+    model = secret_scan.fit(texts)
+    text = f'{plain}\npassphrase = "kJhGfDsAqWeRtYuIoP"\n{plain}'
+    assert secret_scan.pattern_spans(text) == []
+    assert [text[a:b] for a, b in model.spans(text)] == ["kJhGfDsAqWeRtYuIoP"]
+    assert model.spans(plain) == []
+    assert {"word before title", "word after was"} <= set(model.weights)
+
+
 def test_copies_do_not_swell_the_sample(spark):
     # Made-up secrets; one text fills most of the table.
     texts = [f'token = "{n:032x}" on day {n}' for n in range(30)]
@@ -168,6 +186,11 @@ def test_best_tags_equal_the_best_of_all(docs):
 
         every = [tuple(int(d) for d in np.base_repr(n, 3).zfill(length)) for n in range(3**length)]
         assert score(tuple(model.tag(chain))) == pytest.approx(max(map(score, every)))
+    for _ in range(300):  # most tokens are clearly outside
+        scores = rng.normal(size=(6, 3)) * 4 + [4, 0, 0]
+        every_score = {t: sum(scores[i, k] for i, k in enumerate(t)) + sum(steps[a, b] for a, b in zip(t, t[1:])) - 1e9 * (t[0] == 2)
+                       for t in product(range(3), repeat=6)}
+        assert every_score[tuple(model.best_tags(scores))] == pytest.approx(max(every_score.values()))
 
 
 def test_simhash_components(spark, empty):

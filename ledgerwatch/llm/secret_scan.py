@@ -29,7 +29,7 @@ from ledgerwatch.llm.tables import slices, whole_text
 KINDS = ("assign", "access", "hex", "model")
 SCHEMA = "doc_id long, spans array<struct<kind: string, start: long, end: long>>"
 
-#: Documents that the model learns from, on average.
+#: Documents with a secret that the model learns from, on average, and as many without.
 SAMPLE = 5000
 
 _NAMES = (b"password", b"passwd", b"secret", b"token", b"api")
@@ -293,12 +293,28 @@ def _log_sum(values: np.ndarray, axis: int) -> np.ndarray:
 
 
 def learn_model(docs: DataFrame, sample: int = SAMPLE) -> SecretModel:
-    """A model from about ``sample`` documents, chosen by a hash of their text."""
-    texts = docs.select(whole_text().alias("text")).filter("text != ''")
-    chance = F.xxhash64("text").bitwiseAND((1 << 52) - 1) / float(1 << 52)
-    chosen = texts.filter(chance * docs.count() < sample)
-    marked = chosen.distinct()  # copies share one fate and could be many
-    return fit([r["text"] for r in marked.sort("text").collect()])  # about ``sample`` rows
+    """A model from about ``sample`` texts in which a pattern matches and as many others, or all
+    there are, chosen by a hash of the text; copies count once."""
+    texts = docs.select(whole_text().alias("text")).filter("text != ''").select(F.xxhash64("text").alias("hash"), "text")
+
+    def mark(batches):
+        for batch in slices(batches):
+            marked = [bool(pattern_spans(t)) for t in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(marked, pa.bool_())], names=["hash", "marked"])
+
+    counts = texts.mapInArrow(mark, "hash long, marked boolean").groupBy("marked").agg(F.approx_count_distinct("hash").alias("n"))
+    shares = {r["marked"]: sample / max(1, r["n"]) for r in counts.collect()}  # two rows at most
+
+    def choose(batches):
+        for batch in slices(batches):
+            rows = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)
+            chances = (((h & (1 << 52) - 1) / (1 << 52), t) for h, t in rows)
+            chosen = [t for c, t in chances if c < most and c < shares[bool(pattern_spans(t))]]
+            yield pa.RecordBatch.from_arrays([pa.array(chosen, pa.string())], names=["text"])
+
+    most = max(shares.values(), default=0)
+    chosen = texts.mapInArrow(choose, "text string").distinct()  # copies share one fate and could be many
+    return fit([r["text"] for r in chosen.sort("text").collect()])  # about twice ``sample`` rows
 
 
 def scan_documents(docs: DataFrame, model: SecretModel) -> DataFrame:

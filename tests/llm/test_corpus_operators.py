@@ -172,6 +172,13 @@ def test_copies_do_not_swell_the_sample(spark):
     assert secret_scan.learn_model(hot, sample=10**6) == secret_scan.learn_model(once, sample=10**6)
 
 
+def test_rare_secrets_are_learned_from(spark):
+    # Made-up secrets in 3 of 6,000 texts, far fewer than one in each sample of 20.
+    texts = spark.range(6000).select(F.when(F.col("id") % 2000 == 7, F.format_string('token = "%032x"', "id"))
+                                     .otherwise(F.format_string("plain text number %d", "id")).alias("text"))
+    assert secret_scan.learn_model(texts, sample=20).weights
+
+
 def test_best_tags_equal_the_best_of_all(docs):
     rng = np.random.default_rng(5)
     steps = rng.normal(size=(3, 3)).round(2)

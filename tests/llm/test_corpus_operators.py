@@ -262,6 +262,20 @@ def test_mix_reaches_its_targets(spark, docs, empty):
     assert mixing.mix(empty).count() == 0
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_long_documents_do_not_end_the_mix(spark, seed):
+    sizes = {"a": [10_000] + [5] * 1000, "b": [3] * 3000, "c": [4000, 900, 70, 8] * 20}
+    rows = [(i, "w " * n, source) for source, own in sizes.items() for i, n in enumerate(own)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.mix(docs, lambda sources: [4000.0, 9000.0, 101_560.0 - 0.5], seed=seed).select("source", "_mix.*").collect()
+    for source in sizes:
+        own = [r for r in mixed if r.source == source]
+        missing = own[0].target - sum(r.size * r.copies for r in own)
+        epochs = own[0].target // own[0].source_size
+        assert missing < min(r.size for r in own if r.copies == epochs)  # no document left out would fit
+        assert -missing <= max(sizes[source]) / 2
+
+
 def test_merkle_trees(spark, docs, empty):
     trees = merkle.with_next(merkle.fingerprint_documents(docs), ["doc_id"], ranges=4).collect()
     assert len(trees) == len(TEXTS) + 1

@@ -2,7 +2,8 @@
 
 Suffixes are classified as smaller (S) or larger (L) than their right neighbour. The leftmost
 S suffixes of each run are put in order first: their substrings are sorted by induction and
-named, and the string of names is sorted recursively. Their order then induces that of all
+named, and the string of names is sorted likewise, or by prefix doubling where it has many
+different names, as that of ordinary text has. Their order then induces that of all
 others in one sweep up and one sweep down the alphabet. Each sweep handles all suffixes of a
 bucket at once. Common prefixes are computed in text order, directly only where they are not
 one shorter than the one before (Kärkkäinen, Manzini and Puglisi, 2009).

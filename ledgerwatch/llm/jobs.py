@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm import (
-    bpe, exact_dedup, language_id, license_scan, merkle, mixing, secret_scan, simhash, suffix_dedup, token_files,
+    bpe, exact_dedup, language_id, license_scan, merkle, mixing, personal_data, phrases, secret_scan, simhash, suffix_dedup,
+    token_files, vector_codes,
 )
 from ledgerwatch.llm.tables import read_documents
+from ledgerwatch.sources.tables import stored, table_path
 
 
 def vocabulary_file(name: str) -> str:
@@ -108,3 +110,37 @@ def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     manifest = token_files.write_token_files(read_documents(spark, tables_dir), vocabulary_file("byte_bpe_50k.json"),
                                              end_id=2)
     return token_files.read_token_files(manifest).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of what is written openly, and all
+    spans (kind:start:end) including those in disguise."""
+    found = personal_data.scan_documents(read_documents(spark, tables_dir))
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    plain = F.filter("spans", lambda s: ~s["disguised"])
+
+    def of_kind(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(of_kind, personal_data.KINDS), F.sha2(joined(plain), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A four-byte code for every embedding, what it loses, and what all of a label's lose."""
+    vectors = spark.read.parquet(table_path(tables_dir, "embeddings")).select("vec_id", "embedding", "label")
+    vectors = vectors.filter(vector_codes.usable("embedding"))
+    books = vector_codes.learn_codebooks(vectors, "vec_id", "embedding", parts=4, entries=256, rounds=4)
+    codes = stored(vector_codes.encode(vectors, "embedding", books).drop("embedding"), "vector-codes")
+    # Stored too: labels are joined by broadcast if they are few, else split where one is hot.
+    labels = stored(codes.groupBy("label").agg(F.try_sum("error").alias("label_error")), "label-errors")
+    return codes.join(labels, codes["label"].eqNullSafe(labels["label"]), "left").select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(vector_codes.digest(books)).alias("codebooks_sha256"))
+
+
+def collocated_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The two- and three-word phrases of each language whose words stick together most."""
+    return phrases.collocations(read_documents(spark, tables_dir), least=10, inside_percent=50, top=2000)

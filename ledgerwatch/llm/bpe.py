@@ -29,8 +29,10 @@ from ledgerwatch.llm.tables import slices, whole_text
 
 SCHEMA = "doc_id long, n_tokens long, ids binary, decoded string"
 
-#: Distinct words and word parts that one Python worker remembers before it starts afresh.
-REMEMBERED = 600_000
+#: Bytes of distinct words and their ids that one Python worker remembers before it starts afresh.
+REMEMBERED = 64 << 20
+
+_ENTRY = 200  # what a remembered word takes beside its characters and ids
 
 # Separators that str.split() knows but the vocabulary's own notion of white space does not.
 _NOT_SPACE = re.compile("[\x1c-\x1f]")
@@ -55,12 +57,14 @@ class _Memo(dict):
 
     def __init__(self, compute):
         super().__init__()
-        self.compute = compute
+        self.compute, self.size = compute, 0
 
     def __missing__(self, key):
         value = self.compute(key)
-        if len(self) >= REMEMBERED:
+        if self.size > REMEMBERED:
             self.clear()
+            self.size = 0
+        self.size += _ENTRY + len(key) + len(value)
         self[key] = value
         return value
 
@@ -86,7 +90,6 @@ class WordBpe:
         self.special = re.compile("(" + "|".join(map(re.escape, self.specials)) + ")") if self.specials else None
         self.strings = {i: s for s, i in (*vocab.items(), *self.specials.items())}
         self.parts = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self.part_ids = _Memo(self._merged)
         self.word_ids = _Memo(self._word)
 
     def merge(self, ids: list[int]) -> list[int]:
@@ -123,9 +126,8 @@ class WordBpe:
         return np.array(self.merge(ids), "<u4").tobytes()
 
     def _word(self, word: str) -> bytes:
-        if word.isalpha():
-            return self.part_ids[word]
-        return b"".join([self.part_ids[p] for p in self.parts.findall(word)])
+        parts = [word] if word.isalpha() else self.parts.findall(word)
+        return self._merged(word) if parts == [word] else b"".join([self.word_ids[p] for p in parts])
 
     def words(self, text: str) -> bytes:
         """The ids of a text without special tokens."""
@@ -152,19 +154,22 @@ def vocabulary(path: str) -> WordBpe:
     return WordBpe(path)
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Ids and decoded text of every whole document; columns as in :data:`SCHEMA`.
+def encode_documents(docs: DataFrame, tokenizer_file: str, decode: bool = True) -> DataFrame:
+    """Ids and decoded text of every whole document; columns as in :data:`SCHEMA`, without the
+    text unless ``decode`` is set.
 
     ``tokenizer_file`` must be readable on every executor under the same path.
     """
+    schema = SCHEMA if decode else SCHEMA.removesuffix(", decoded string")
 
     def encode(batches):
         bpe = vocabulary(tokenizer_file)
-        for batch in slices(batches):
+        for batch in slices(batches, 1 << 20):
             ids = [bpe.encode(text) for text in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary()),
-                 pa.array([bpe.decode(i) for i in ids], pa.string())],
-                names=["doc_id", "n_tokens", "ids", "decoded"])
+            columns = {"doc_id": batch.column(0), "n_tokens": pa.array([len(i) // 4 for i in ids], pa.int64()),
+                       "ids": pa.array(ids, pa.binary())}
+            if decode:
+                columns["decoded"] = pa.array([bpe.decode(i) for i in ids], pa.string())
+            yield pa.RecordBatch.from_pydict(columns)
 
-    return docs.select("doc_id", whole_text().alias("text")).mapInArrow(encode, SCHEMA)
+    return docs.select("doc_id", whole_text().alias("text")).mapInArrow(encode, schema)

@@ -97,13 +97,12 @@ class WordCache:
                 known[stem] = b""
             else:
                 stem = word
-            inner = stem.split()
-            if len(inner) != 1:
-                known[stem] = self._ids(f" {stem}").tobytes()
-            elif stem[0] == "\n":
-                broken.append(stem)
-            else:
+            if stem.split() == [stem]:
                 spaced.append(stem)
+            elif stem[:1] == "\n" and stem.split() == [stem[1:]]:
+                broken.append(stem)
+            else:  # white space elsewhere, such as a line break at the end
+                known[stem] = self._ids(f" {stem}").tobytes()
         known.update(zip(spaced, self._encode_lines([" " + w for w in spaced]), strict=True))
         start = self.line_break.tobytes()
         known.update((w, start + i) for w, i in zip(broken, self._encode_lines([w[1:] for w in broken]), strict=True))

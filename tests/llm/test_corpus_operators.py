@@ -303,3 +303,25 @@ def test_token_files_round_trip(docs, empty):
         start += len(ids)
     assert [r.doc_id for r in token_files.read_token_files(manifest, [3, 12, 99]).sort("doc_id").collect()] == [3, 12]
     assert token_files.read_token_files(token_files.write_token_files(empty, path, end_id=2)).count() == 0
+
+
+def random_texts(count):
+    """Made-up texts of words, marks, special tokens and all kinds of white space."""
+    pieces = ["a", "two", "Words", "it's", "we'll", "12", "3.5", ".", ",", "...", "!?", "'", "ünï", "東京", "<|endoftext|>", "\U0001f600", "-",
+              " ", " ", " ", " ", "  ", "\n", "\n", "\n\n", " \n", "\n ", "\t", "\r\n", "\x0b", "\x1c", "\xa0", "\u3000", "\u2009"]
+    rng = np.random.default_rng(7)
+    return ["one two\n", "a b \n \n", "First one.\n\nSecond one.\n"] + [
+        "".join(rng.choice(pieces, rng.integers(0, 14))) for _ in range(count)]
+
+
+@pytest.mark.parametrize("name,encode", [
+    ("byte_bpe_50k.json", lambda path, texts: token_files.WordCache(path).encode(texts)),
+    ("word_bpe_49k.json", lambda path, texts: [np.frombuffer(bpe.vocabulary(path).encode(t), "<u4") for t in texts]),
+])
+def test_ids_of_random_texts_equal_the_library(name, encode):
+    texts = random_texts(20_000)
+    library = Tokenizer.from_file(vocabulary(name))
+    library.no_truncation()
+    library.no_padding()
+    for text, ids in zip(texts, encode(vocabulary(name), texts), strict=True):
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)

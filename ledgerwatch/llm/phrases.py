@@ -29,7 +29,7 @@ from ledgerwatch.llm.tables import slices, whole_text
 from ledgerwatch.sources.tables import stored
 
 #: Paths in a hash container before it bursts, and in a task's tries before their subtrees leave.
-BURST, FULL = 16_384, 1_000_000
+BURST, FULL = 16_384, 600_000
 
 #: Bytes of text whose phrases one merge takes.
 MERGE_BYTES = 4 << 20
@@ -225,7 +225,7 @@ def count_phrases(docs: DataFrame, least: int = 10) -> DataFrame:
                                               pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(totals)],
                                              names=["lang", "phrase", "occurrences"])
 
-    runs = texts.mapInArrow(count, RUNS).repartition(1 + partitions // 16, "lang", "part")
+    runs = texts.mapInArrow(count, RUNS).repartition(1 + partitions // 8, "lang", "part")
     return runs.sortWithinPartitions("lang", "part").mapInArrow(merge, COUNTS)
 
 

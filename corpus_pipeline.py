@@ -55,7 +55,7 @@ def source_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The ids of every document, as 32-bit little-endian integers."""
-    return bpe.encode_documents(docs, vocabulary_file("word_bpe_49k.json")).select("doc_id", "n_tokens", "ids")
+    return bpe.encode_documents(docs, vocabulary_file("word_bpe_49k.json"), decode=False)
 
 
 STAGES = [

@@ -16,8 +16,9 @@ import time
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ledgerwatch import schemas
 
@@ -95,25 +96,42 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(newest_version(spark, path))
 
 
-# CSV options that keep text exactly as stored: no trimming, line breaks and quotes kept,
-# a missing value written as \N (the usual database export convention) and an empty
-# string as "", so the two stay distinguishable.
+#: A missing value in CSV files, as databases export it. A text that looks like it, with any number of
+#: backslashes, is written with one more.
+MISSING = "\\N"
+
+# CSV options that keep text exactly as stored: no trimming, line breaks and quotes kept, and an
+# empty string written as "".
 _CSV_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "\\N",
+    "nullValue": MISSING,
     "escape": '"',
     "multiLine": "true",
 }
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def _texts(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    return df.select(*[change(F.col(f.name)).alias(f.name) if isinstance(f.dataType, StringType) else f.name for f in df.schema])
+
+
+def exported_text(text: Column) -> Column:
+    """A text as CSV files hold it."""
+    return F.when(text.rlike(r"^\\+N$"), F.concat(F.lit("\\"), text)).otherwise(text)
+
+
+def restored_text(text: Column) -> Column:
+    """The text, or NULL, that a CSV field stands for."""
+    return F.when(text.rlike(r"^\\\\+N$"), F.substr(text, F.lit(2))).when(text != MISSING, text)
+
+
+def write_csv(df: DataFrame, path: str) -> str:
     """Make ``df`` the current version of the headed CSV file set at ``path``, in the frame's
-    column order."""
-    _publish(df, path, lambda writer, folder: writer.options(**_CSV_OPTIONS).csv(folder))
+    column order, and return the folder of that version."""
+    return _publish(_texts(df, exported_text), path, lambda writer, folder: writer.options(**_CSV_OPTIONS).csv(folder))
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """The current version of a file set written by :func:`write_csv`, with an explicit schema."""
-    return spark.read.schema(schema).options(**_CSV_OPTIONS).csv(newest_version(spark, path))
+    return _texts(spark.read.schema(schema).options(**_CSV_OPTIONS).csv(newest_version(spark, path)), restored_text)

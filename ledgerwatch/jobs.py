@@ -15,6 +15,7 @@ import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerwatch import schemas
 from ledgerwatch.plans import customers, dashboard, executive, features, investigation, profiling, quality
@@ -96,24 +97,29 @@ def output_folder(spark: SparkSession, tables_dir: str, job: str, output_dir: st
 
 
 class StoredTables(Tables):
-    """The same tables as the last :func:`warehouse_refresh` and :func:`case_update_merge`
-    wrote them. Reports given this instead of a folder read the stored summaries and never
-    touch the feed."""
+    """The tables as a :func:`warehouse_refresh` and later case merges wrote them: the newest set, or
+    that of a given manifest, whatever is published meanwhile. Reports given this instead of a
+    folder read the stored summaries and never touch the feed."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, output_dir: str | None = None):
+    def __init__(self, spark: SparkSession, tables_dir: str, output_dir: str | None = None, manifest: str | None = None):
         super().__init__(spark, tables_dir)
         self.folder = output_folder(spark, tables_dir, "warehouse", output_dir)
+        manifests = io.TableSet(spark, self.folder).manifests()
+        if not manifests:
+            raise FileNotFoundError(f"no warehouse has been stored under {self.folder}")
+        self.manifest = manifest or max(manifests)
+        self.versions = manifests[self.manifest]
 
-    def _stored(self, name: str) -> DataFrame:
-        return io.read_table(self.spark, f"{self.folder}/{name}")
+    def stored(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self.versions[name])
 
-    fact = cached_property(lambda self: self._stored("fact_transactions"))
-    dim = cached_property(lambda self: self._stored("dim_transaction_type"))
-    cust = cached_property(lambda self: self._stored("customer_summary"))
-    cases = cached_property(lambda self: self._stored("fraud_investigation"))
-    merged_cases = cached_property(lambda self: self._stored("current_cases"))
-    daily = cached_property(lambda self: self._stored("daily_fraud_summary"))
-    hourly = cached_property(lambda self: self._stored("hourly_fraud_summary"))
+    fact = cached_property(lambda self: self.stored("fact_transactions"))
+    dim = cached_property(lambda self: self.stored("dim_transaction_type"))
+    cust = cached_property(lambda self: self.stored("customer_summary"))
+    cases = cached_property(lambda self: self.stored("fraud_investigation"))
+    merged_cases = cached_property(lambda self: self.stored("current_cases"))
+    daily = cached_property(lambda self: self.stored("daily_fraud_summary"))
+    hourly = cached_property(lambda self: self.stored("hourly_fraud_summary"))
 
 
 def open_tables(spark: SparkSession, tables: str | Tables) -> Tables:
@@ -122,12 +128,13 @@ def open_tables(spark: SparkSession, tables: str | Tables) -> Tables:
 
 
 def _cases_and_customers(spark: SparkSession, tables: str | Tables) -> tuple[DataFrame, DataFrame]:
-    """Current cases and customer summary as stored tables: between those, adaptive execution
-    can split the join for a sender with very many cases, which it cannot for aggregates."""
+    """Current cases and the summary of customers with a case in the priority queue. Where no
+    summary is stored, only the transactions of those customers are grouped."""
     t = open_tables(spark, tables)
     if isinstance(t, StoredTables):
         return t.merged_cases, t.cust
-    return io.stored(t.merged_cases, "cases"), io.stored(t.cust, "customers")
+    senders = views.queued_cases(t.merged_cases).select(F.col("customer_id").alias("sender_account"))
+    return t.merged_cases, warehouse.customer_summary(t.fact.join(senders, "sender_account", "left_semi"))
 
 
 # ---------------------------------------------------------------- feature runs
@@ -198,7 +205,6 @@ def warehouse_refresh(spark, tables_dir, output_dir=None) -> DataFrame:
     from ledgerwatch.plans.refresh import refresh_warehouse
 
     counts = refresh_warehouse(Tables(spark, tables_dir), output_folder(spark, tables_dir, "warehouse", output_dir))
-    _merge_edits(StoredTables(spark, tables_dir, output_dir))
     register_views(spark, tables_dir, output_dir)
     return counts
 
@@ -211,18 +217,40 @@ def register_views(spark, tables_dir, output_dir=None) -> None:
     register_warehouse_views(t.warehouse_tables(), t.merged_cases)
 
 
-def _merge_edits(t: StoredTables) -> DataFrame:
+def case_update_merge(spark, tables, output_dir=None) -> DataFrame:
+    """Apply analyst edits to the cases and write the result as a new version of the current case
+    table: that of the warehouse if ``tables`` is a :class:`StoredTables`, else one of its own, with
+    cases from the feed, so that no refresh need precede."""
     from ledgerwatch.plans.refresh import write_merged_cases
 
-    return write_merged_cases(t.cases, t.updates, t.folder)
+    t = open_tables(spark, tables)
+    stored = isinstance(t, StoredTables)
+    return write_merged_cases(t.cases, t.updates,
+                              t.folder if stored else output_folder(spark, t.tables_dir, "case_update_merge", output_dir))
 
 
-def case_update_merge(spark, tables_dir, output_dir=None) -> DataFrame:
-    """Apply analyst edits to the cases and write the result as the current case table, a new
-    version of it. Cases come from the feed, so that no refresh need precede."""
-    t = StoredTables(spark, tables_dir, output_dir)
-    t.cases = Tables(spark, tables_dir).cases
-    return _merge_edits(t)
+def case_history(spark, tables_dir, output_dir=None) -> DataFrame:
+    """The state of every case after each analyst edit, written as a table."""
+    from ledgerwatch.plans.case_history import case_history as history
+
+    t = Tables(spark, tables_dir)
+    return _write(spark, tables_dir, "case_history", "case_history", history(t.cases, t.updates), output_dir)
+
+
+def case_dossiers(spark, tables, **options) -> DataFrame:
+    """Why each pending case scored, its sender's past and its receiver's reach."""
+    from ledgerwatch.plans.dossiers import case_dossiers as dossiers
+
+    t = open_tables(spark, tables)
+    return dossiers(t.fact, t.merged_cases, **options)
+
+
+def publish_reports(spark, tables_dir, output_dir=None, options=None, refresh=True) -> DataFrame:
+    """Refresh the warehouse and store every report on it; returns the rows of each. ``options``
+    holds keyword arguments by report name. See :mod:`ledgerwatch.plans.publishing`."""
+    from ledgerwatch.plans.publishing import publish
+
+    return publish(spark, tables_dir, output_dir, options or {}, refresh)
 
 
 def check_constraints(spark, tables_dir) -> DataFrame:
@@ -376,7 +404,10 @@ def customer_lifetime_value(spark, tables, **options) -> DataFrame:
 
 
 def customer_spend_percentile(spark, tables, **options) -> DataFrame:
-    return customers.customer_spend_percentile(open_tables(spark, tables).cust, **options)
+    """The customer summary is read twice, once to cut it into ranges, so it is stored first."""
+    t = open_tables(spark, tables)
+    cust = t.cust if isinstance(t, StoredTables) else io.stored(t.cust, "customers")
+    return customers.customer_spend_percentile(cust, **options)
 
 
 def customer_spend_percentile_approx(spark, tables, **options) -> DataFrame:
@@ -421,6 +452,11 @@ def legacy_flag_miss_rate(spark, tables) -> DataFrame:
     return risk.legacy_flag_miss_rate(open_tables(spark, tables).fact)
 
 
+def fraud_detector_comparison(spark, tables) -> DataFrame:
+    """Alerts and fraud caught at every threshold of the two scores and the legacy flag."""
+    return risk.fraud_detector_comparison(open_tables(spark, tables).feed)
+
+
 def risk_percentiles(spark, tables, **options) -> DataFrame:
     return risk.risk_percentiles(open_tables(spark, tables).fact, **options)
 

@@ -42,8 +42,9 @@ def engineer_standard(feed: DataFrame) -> DataFrame:
     return df.select(*schemas.STANDARD_FEATURES, *FEED_COLUMNS)
 
 
-def engineer_extended(feed: DataFrame) -> DataFrame:
-    """Extended profile: id ``TXN_<line_no - 1>``, the raw columns, then its features."""
+def engineer_extended(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Extended profile: id ``TXN_<line_no - 1>``, the raw columns, then its features, then the
+    columns to ``keep`` beside them."""
     df = feed.select(
         fx.transaction_id_extended().alias("Transaction_ID"),
         *schemas.RAW_COLUMNS,
@@ -53,11 +54,12 @@ def engineer_extended(feed: DataFrame) -> DataFrame:
         fx.transaction_risk_extended().alias("Transaction_Risk"),
         fx.orig_balance_error().alias("Orig_Balance_Error"),
         F.when(fx.account_drained(), 1).otherwise(0).alias("Account_Drained"),
+        *keep,
     )
     df = df.withColumn("Balance_Inconsistency_Flag", fx.balance_inconsistency_flag())
     df = df.withColumn("Risk_Score", fx.weighted_score(fx.extended_score_rules()))
     df = df.withColumn("Priority", fx.priority("Risk_Score"))
-    return df.select(*[f.name for f in schemas.EXTENDED_SCHEMA.fields])
+    return df.select(*[f.name for f in schemas.EXTENDED_SCHEMA.fields], *keep)
 
 
 def preview_features(feed: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Full warehouse refresh and versioned case-edit merges.
 
-A refresh makes a new version of every table from the feed, so running it twice, or again
-after a stop part-way, leaves the same current tables as one run. The summaries are computed from the
-fact table as written, so the features are derived once per refresh.
+A refresh writes a new version of every table from the feed and then makes all of them current
+at once, so running it twice, or again after a stop part-way, leaves the same current tables as
+one run, and a refresh that fails changes nothing. The summaries are computed from the fact table as
+written, so the features are derived once per refresh.
 """
 
 from __future__ import annotations
@@ -10,17 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from ledgerwatch.plans import quality, views, warehouse
-from ledgerwatch.sources import tables as io
+from ledgerwatch.sources.tables import TableSet
 
 
 def refresh_warehouse(t, folder: str) -> DataFrame:
-    """Write quarantine, fact, dimension and the four derived tables under ``folder`` and return
-    the load counts. Fails if the fact is empty. Analyst edits are not part of the refresh;
-    :func:`write_merged_cases` reapplies them."""
-    io.write_table(warehouse.quarantined_rows(t.feed), f"{folder}/quarantine")
-    fact = io.write_table(t.fact, f"{folder}/fact_transactions")
+    """Write quarantine, fact, dimension, the four derived tables and the cases with all analyst
+    edits as one new set under ``folder``, and return the load counts. Fails if the fact is empty."""
+    tables = TableSet(t.spark, folder)
+    fact = tables.write("fact_transactions", t.fact)
     if fact.isEmpty():
         raise RuntimeError("the fact table is empty: nothing in the feed could be loaded")
+    tables.write("quarantine", warehouse.quarantined_rows(t.feed))
     derived = {
         "dim_transaction_type": t.dim,
         "customer_summary": warehouse.customer_summary(fact),
@@ -28,7 +29,9 @@ def refresh_warehouse(t, folder: str) -> DataFrame:
         "daily_fraud_summary": warehouse.daily_fraud_summary(fact),
         "hourly_fraud_summary": warehouse.hourly_fraud_summary(fact),
     }
-    written = {name: io.write_table(df, f"{folder}/{name}") for name, df in derived.items()}
+    written = {name: tables.write(name, df) for name, df in derived.items()}
+    _merge(tables, written["fraud_investigation"], t.updates)
+    tables.publish()
     return quality.load_counts({"fact_transactions": fact, **written})
 
 
@@ -47,9 +50,15 @@ def register_warehouse_views(tables: dict[str, DataFrame], current_cases: DataFr
     views.vw_priority_cases(current_cases, cust).createOrReplaceTempView("vw_priority_cases")
 
 
+def _merge(tables: TableSet, cases: DataFrame, updates: DataFrame) -> DataFrame:
+    tables.write("unmatched_updates", warehouse.unmatched_case_updates(cases, updates))
+    return tables.write("current_cases", warehouse.merge_case_updates(cases, updates))
+
+
 def write_merged_cases(cases: DataFrame, updates: DataFrame, folder: str) -> DataFrame:
-    """Write the cases with all edits applied as the current version of
-    ``<folder>/current_cases`` (earlier versions are kept), report edits that match no case,
-    and return the new version."""
-    io.write_table(warehouse.unmatched_case_updates(cases, updates), f"{folder}/unmatched_updates")
-    return io.write_table(warehouse.merge_case_updates(cases, updates), f"{folder}/current_cases")
+    """Make the cases with all edits applied the current ``current_cases`` of the set under
+    ``folder`` (earlier versions are kept), beside the edits that match no case, and return them."""
+    tables = TableSet(cases.sparkSession, folder)
+    merged = _merge(tables, cases, updates)
+    tables.publish()
+    return merged

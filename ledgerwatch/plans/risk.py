@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.features import priority_rank
 from ledgerwatch.functions.numeric import mean_half_up, pct_of_counts
 from ledgerwatch.operators.ranking import approx_ntile_ranges, ntile_ranges
+from ledgerwatch.plans.features import EXTENDED_FEATURE_RUN_SQL, engineer_extended, engineer_standard
 from ledgerwatch.plans.sql_base import WAREHOUSE_CTES, pct, scaled_ratio
+from ledgerwatch.plans.warehouse import raw_complete
 
 
 def risk_score_distribution(fact: DataFrame) -> DataFrame:
@@ -65,6 +67,32 @@ def legacy_flag_miss_rate(fact: DataFrame) -> DataFrame:
     )
 
 
+def fraud_detector_comparison(feed: DataFrame) -> DataFrame:
+    """Standard score, extended score and legacy flag (0 or 1) at every threshold: alerts, fraud caught
+    and its amount, precision and recall.
+
+    One scan counts the transactions for each combination of the three, a few hundred at most; the
+    figures of a threshold are running sums from the highest score down.
+    """
+    loaded = engineer_standard(feed).filter(raw_complete()).withColumnRenamed("Risk_Score", "standard")
+    scored = engineer_extended(loaded, keep=("standard",)).select(
+        "standard", F.col("Risk_Score").alias("extended"), (F.col("isFlaggedFraud") == 1).cast("int").alias("legacy"),
+        (F.col("isFraud") == 1).alias("fraud"), "amount")
+    detectors = ("standard", "extended", "legacy")
+    counts = scored.groupBy(*detectors).agg(F.count(F.lit(1)).alias("rows"), F.count_if("fraud").alias("frauds"),
+                                            F.coalesce(F.sum(F.when(F.col("fraud"), F.col("amount"))), F.lit(0)).alias("money"))
+    each = counts.select(F.explode(F.array(*[F.struct(F.lit(d).alias("detector"), F.col(d).alias("threshold")) for d in detectors]))
+                         .alias("by"), "rows", "frauds", "money")
+    steps = each.groupBy("by").agg(*[F.sum(c).alias(c) for c in ("rows", "frauds", "money")]).select("by.*", "rows", "frauds", "money")
+    whole = Window.partitionBy("detector")
+    above = whole.orderBy(F.desc("threshold")).rowsBetween(Window.unboundedPreceding, 0)
+    sums = steps.select("detector", "threshold", F.sum("rows").over(above).alias("alerts"), F.sum("frauds").over(above).alias("caught_fraud"),
+                        F.sum("money").over(above).cast("decimal(20,2)").alias("caught_amount"), F.sum("frauds").over(whole).alias("all_fraud"))
+    return sums.select("detector", "threshold", "alerts", "caught_fraud", "caught_amount",
+                       pct_of_counts("caught_fraud", "alerts").alias("alert_precision"),
+                       pct_of_counts("caught_fraud", "all_fraud").alias("fraud_recall"))
+
+
 def _percentile_frame(r: DataFrame) -> DataFrame:
     return r.select(
         F.col("bucket").cast("int").alias("risk_percentile"),
@@ -121,3 +149,16 @@ RISK_PERCENTILES_SQL = WAREHOUSE_CTES + """
 SELECT CAST(bucket AS INTEGER) AS risk_percentile, CAST(min(risk_score) AS INTEGER) AS min_score_in_percentile,
        CAST(max(risk_score) AS INTEGER) AS max_score_in_percentile
 FROM b GROUP BY bucket ORDER BY risk_percentile DESC"""
+
+FRAUD_DETECTOR_COMPARISON_SQL = WAREHOUSE_CTES + f"""
+, extended AS ({EXTENDED_FEATURE_RUN_SQL}
+), scored AS (
+  SELECT unnest([{{'d': 'standard', 's': f.risk_score}}, {{'d': 'extended', 's': e.Risk_Score}},
+                 {{'d': 'legacy', 's': CAST(f.is_flagged_fraud AS INTEGER)}}]) AS x, f.is_fraud, f.amount
+  FROM fact f JOIN extended e ON e.Transaction_ID = 'TXN_' || (CAST(substr(f.transaction_id, 4) AS BIGINT) - 1)
+), thresholds AS (SELECT DISTINCT x.d AS d, x.s AS s FROM scored)
+SELECT t.d AS detector, t.s AS threshold, count(*) AS alerts, count(*) FILTER (WHERE is_fraud) AS caught_fraud,
+       CAST(COALESCE(sum(amount) FILTER (WHERE is_fraud), 0) AS DECIMAL(20,2)) AS caught_amount,
+       {pct('count(*) FILTER (WHERE is_fraud)', 'count(*)')} AS alert_precision,
+       {pct('count(*) FILTER (WHERE is_fraud)', '(SELECT count(*) FROM fact WHERE is_fraud)')} AS fraud_recall
+FROM thresholds t JOIN scored c ON c.x.d = t.d AND c.x.s >= t.s GROUP BY t.d, t.s"""

@@ -43,21 +43,23 @@ def vw_transfer_fraud(fact: DataFrame) -> DataFrame:
     )
 
 
+def queued_cases(cases: DataFrame) -> DataFrame:
+    """Pending Critical and High cases."""
+    return cases.filter((F.col("investigation_status") == PENDING) & F.col("priority").isin(*PRIORITY_QUEUE))
+
+
 def priority_cases(cases: DataFrame, cust: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Pending Critical and High cases joined to their sender's lifetime summary.
 
     The customer summary grows with the data, so no broadcast is forced: adaptive
     execution picks a broadcast only when the runtime size allows it.
     """
-    pending = cases.filter(
-        (F.col("investigation_status") == PENDING) & F.col("priority").isin(*PRIORITY_QUEUE)
-    )
     sender = cust.select(
         "customer_id",
         F.col("fraud_percentage").alias("sender_historic_fraud_rate"),
         F.col("account_drained_count").alias("sender_prior_drains"),
     )
-    return pending.join(sender, "customer_id", "inner").select(
+    return queued_cases(cases).join(sender, "customer_id", "inner").select(
         "transaction_id", "customer_id", "amount", "priority", "investigation_status",
         "sender_historic_fraud_rate", "sender_prior_drains", *extra,
     )

@@ -16,6 +16,7 @@ import time
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -70,10 +71,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _new_version() -> str:
+    """A version name that sorts behind all earlier ones."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def _publish(df: DataFrame, path: str, write: Callable[[DataFrameWriter, str], None]) -> str:
     """Write ``df`` to a new folder under ``path``, then list that folder as the newest version.
     A write that stops part-way is never listed, and earlier versions stay."""
-    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    version = _new_version()
     write(df.write, f"{path}/data/{version}")
     (df.sparkSession.range(0, 1, 1, 1).select(F.lit(version).alias("version"))
      .write.parquet(f"{path}/versions/{version}"))
@@ -96,6 +102,50 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(newest_version(spark, path))
 
 
+class TableSet:
+    """Tables under one folder that change together.
+
+    New versions are written first and count for nothing until :meth:`publish` names them, with
+    the current versions of the other tables, in one manifest. A manifest is a single file, so
+    readers see all of a change or none of it, and a writer that fails or stops leaves the
+    earlier set current. A reader keeps to the manifest that it opened."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
+        self.written: dict[str, str] = {}
+
+    def manifests(self) -> dict[str, dict[str, str]]:
+        """All manifests, oldest first: the folder of each table by name."""
+        try:
+            rows = (self.spark.read.schema("manifest string, name string, version string")
+                    .option("recursiveFileLookup", "true").parquet(f"{self.folder}/manifests").collect())
+        except AnalysisException:  # nothing has been published yet
+            return {}
+        found: dict[str, dict[str, str]] = {name: {} for name in sorted({r.manifest for r in rows})}
+        for r in rows:
+            found[r.manifest][r.name] = f"{self.folder}/{r.name}/data/{r.version}"
+        return found
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        """Write a table's next version and return it as written."""
+        version = _new_version()
+        path = f"{self.folder}/{name}/data/{version}"
+        df.write.parquet(path)
+        self.written[name] = version
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def publish(self) -> str:
+        """Make everything written since the last call current and return the manifest's name."""
+        manifests = self.manifests()
+        current = {name: path.rsplit("/", 1)[1] for name, path in (manifests[max(manifests)] if manifests else {}).items()}
+        manifest, tables = _new_version(), current | self.written
+        rows = self.spark.createDataFrame([(manifest, *table) for table in sorted(tables.items())],
+                                          "manifest string, name string, version string")
+        rows.coalesce(1).write.parquet(f"{self.folder}/manifests/{manifest}")
+        self.written = {}
+        return manifest
+
+
 #: A missing value in CSV files, as databases export it. A text that looks like it, with any number of
 #: backslashes, is written with one more.
 MISSING = "\\N"

@@ -39,6 +39,8 @@ def spark():
 
 
 def normalize(v):
+    if isinstance(v, dict):
+        v = list(v.values())
     if isinstance(v, (list, tuple)):
         return tuple(normalize(x) for x in v)
     if isinstance(v, Decimal):

@@ -24,7 +24,7 @@ def test_refresh_twice_leaves_the_same_tables(spark, data_root):
     fact2 = jobs.StoredTables(spark, tables_dir, out).fact.collect()
     assert same_rows(first, second) and same_rows(fact1, fact2)
     assert same_rows(once.fact.collect(), fact1)  # the earlier version is still there
-    quarantine = io.read_table(spark, f"{once.folder}/quarantine")
+    quarantine = once.stored("quarantine")
     assert quarantine.count() + len(fact2) == once.feed.count()
     assert same_rows(spark.table("vw_priority_cases").collect(), jobs.vw_priority_cases(spark, tables_dir).collect())
 
@@ -83,8 +83,27 @@ def test_refresh_fails_when_nothing_loads(spark):
     t.feed = feed
     t.fact = jobs.warehouse.fact_transactions(jobs.features.engineer_standard(feed))
     t.dim = jobs.warehouse.dim_transaction_type(spark.createDataFrame([], schemas.TYPE_DIM_SCHEMA))
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    earlier = io.TableSet(spark, folder)
+    earlier.write("fact_transactions", spark.range(5))
+    earlier.publish()
     with pytest.raises(RuntimeError):
-        refresh_warehouse(t, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+        refresh_warehouse(t, folder)
+    (current,) = io.TableSet(spark, folder).manifests().values()  # the failed refresh changed nothing
+    assert spark.read.parquet(current["fact_transactions"]).count() == 5
+
+
+def test_tables_of_a_set_change_together(spark, tmp_path):
+    tables = io.TableSet(spark, str(tmp_path))
+    assert tables.manifests() == {}
+    for name in ("a", "b"):
+        tables.write(name, spark.range(1))
+    first = tables.publish()
+    tables.write("a", spark.range(2))
+    assert list(tables.manifests()) == [first]  # written, not yet current
+    second = tables.publish()
+    sizes = {m: {name: spark.read.parquet(path).count() for name, path in t.items()} for m, t in tables.manifests().items()}
+    assert sizes == {first: {"a": 1, "b": 1}, second: {"a": 2, "b": 1}} and max(sizes) == second
 
 
 def test_csv_round_trip_keeps_text_exactly(spark):

@@ -609,14 +609,16 @@ def stream_daily_fraud_summary(spark, tables_dir, output_dir=None) -> DataFrame:
 
 
 def stream_case_updates(spark, tables_dir, output_dir=None) -> DataFrame:
-    """Stream the analyst edits onto the cases (cases written once from the fact)."""
+    """Stream the analyst edits onto the cases. Each set of cases, known by a digest, has a table
+    and progress of its own, so a changed feed starts from the first edit again."""
     from ledgerwatch.streaming.common import table_glob
     from ledgerwatch.streaming.case_updates import stream_case_edits
 
     t = Tables(spark, tables_dir)
     folder = output_folder(spark, tables_dir, "stream_case_updates", output_dir)
-    base = io.write_table(t.cases, f"{folder}/base_cases")
-    return stream_case_edits(spark, table_glob(tables_dir, "case_updates"), base, folder)
+    base = io.stored(t.cases, "base-cases")
+    digest = base.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*base.columns))).first()
+    return stream_case_edits(spark, table_glob(tables_dir, "case_updates"), base, f"{folder}/{digest[0]}-{digest[1] or 0:x}")
 
 
 # ---------------------------------------------------------------- graph and patterns

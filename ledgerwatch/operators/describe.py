@@ -1,9 +1,10 @@
 """``describe``-style summaries of numeric columns.
 
-Exact quartiles interpolate linearly at ``p * (n - 1)`` without sorting the column. A first
-pass brackets each quartile between two approximate quantiles. A second counts the values
-inside the brackets one by one and everything between them in bulk, so only about a thousandth
-of the rows is ever ranked. ``exact=False`` returns the approximate quartiles of the first pass.
+Exact quartiles interpolate linearly at ``p * (n - 1)`` without putting values in order. A first
+pass brackets each quartile between two approximate quantiles. Further passes count the values
+in equal cells of each bracket and go on with the cell that holds the quartile, until its place
+can hold one value only; that takes one or two passes as a rule. ``exact=False`` returns the
+approximate quartiles of the first pass.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from ledgerwatch.sources.tables import stored
 QUARTILES = (0.25, 0.5, 0.75)
 #: Half the width of a bracket, a few times the error of an approximate quantile.
 MARGIN = 4 / ACCURACY
+#: Cells that a pass cuts each bracket into.
+CELLS = 4096
 BRACKETS = [p + side for p in QUARTILES for side in (-MARGIN, MARGIN)]
 
 
@@ -43,39 +46,62 @@ def _same_group(group_by: Sequence[str]) -> Column:
     return same
 
 
-def _exact_quartiles(df: DataFrame, stats: DataFrame, columns: Sequence[str], group_by: Sequence[str]) -> DataFrame:
-    """``stats`` with the brackets in ``q`` replaced by the exact quartiles."""
+def _narrowed(values: DataFrame, stats: DataFrame, group_by: Sequence[str]) -> DataFrame:
+    """``stats`` with each quartile's bracket in ``q`` narrowed by one count of all values, and
+    ``done`` once every bracket holds just the one or two values that make its quartile.
+
+    A bracket is cut into cells of equal width. Only the number of values in each cell, its least
+    and its greatest are kept, so a column takes a few thousand rows whatever its size.
+    """
     keys = [*group_by, "column_name"]
-    entries = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns])
-    values = df.select(*group_by, F.explode(entries).alias("e")).select(*group_by, "e.*").filter("value IS NOT NULL")
     value, brackets = F.col("value"), [(F.col("s.q")[i], F.col("s.q")[i + 1]) for i in range(0, len(BRACKETS), 2)]
-    inside = F.lit(False)
-    for low, high in brackets:
-        inside = inside | value.between(low, high)
+    cell = F.lit(None).cast("long")
+    for low, high in reversed(brackets):
+        place = F.floor(F.coalesce(F.try_divide(value - low, high - low), F.lit(0.0)) * CELLS)
+        cell = F.when(value.between(low, high), place).otherwise(cell)
     passed = sum((F.when(value > high, 1).otherwise(0) for _, high in brackets), F.lit(0))
-    pieces = (
+    cells = (
         values.alias("v").join(stats.alias("s"), _same_group(group_by))
-        .groupBy(*[F.col(f"v.{k}") for k in keys], F.col("s.count").alias("count"), passed.alias("passed"),
-                 F.when(inside, value).alias("inside"))
+        .groupBy(*[F.col(f"v.{k}") for k in keys], F.col("s.count").alias("count"), passed.alias("passed"), cell.alias("cell"))
         .agg(F.count(F.lit(1)).alias("n"), F.min(value).alias("low"), F.max(value).alias("high"))
     )
-    before = Window.partitionBy(*keys).orderBy("low").rowsBetween(Window.unboundedPreceding, -1)
-    pieces = pieces.withColumn("start", F.coalesce(F.sum("n").over(before), F.lit(0)))
-
-    def at(position: Column) -> Column:
-        """The value at a position: brackets hold single values, and between them a
-        quartile can only touch the first or the last value."""
-        here = (F.col("start") <= position) & (position < F.col("start") + F.col("n"))
-        return F.max(F.when(here, F.when(position == F.col("start"), F.col("low")).otherwise(F.col("high"))))
-
-    quartiles = []
+    before = Window.partitionBy(*keys).orderBy("low", "high").rowsBetween(Window.unboundedPreceding, -1)
+    cells = cells.withColumn("start", F.coalesce(F.sum("n").over(before), F.lit(0)))
+
+    def at(position: Column, side: str) -> tuple[Column, Column]:
+        """The value at a position if it is the least or greatest of its cell, else the cell's
+        end on the given side; and whether it is the value."""
+        last = F.col("start") + F.col("n") - 1
+        here = position.between(F.col("start"), last)
+        found = F.when(position == F.col("start"), F.col("low")).when(position == last, F.col("high"))
+        exact = found.isNotNull() | (F.col("low") == F.col("high"))
+        return F.max(F.when(here, F.coalesce(found, F.col(side)))), F.max(F.when(here, exact))
+
+    ends, exact = [], []
     for p in QUARTILES:
         position = F.lit(p) * (F.col("count") - 1)
-        low, high = at(F.floor(position)), at(F.ceil(position))
-        quartiles.append(low + (high - low) * F.max(position - F.floor(position)))
-    found = pieces.groupBy(*keys).agg(F.array(*quartiles).alias("quartiles"))
+        for place, side in ((F.floor(position), "low"), (F.ceil(position), "high")):
+            end, is_value = at(place, side)
+            ends.append(end)
+            exact.append(is_value)
+    found = cells.groupBy(*keys).agg(F.array(*ends).alias("ends"), F.forall(F.array(*exact), lambda x: x).alias("done"))
+    rest = [c for c in stats.columns if c not in ("q", "done")]
     return stats.alias("s").join(found.alias("v"), _same_group(group_by), "left").select(
-        "s.*", "v.quartiles").withColumn("q", F.col("quartiles")).drop("quartiles")
+        *[f"s.{c}" for c in rest], F.col("v.ends").alias("q"), F.coalesce("v.done", F.lit(True)).alias("done"))
+
+
+def _exact_quartiles(df: DataFrame, stats: DataFrame, columns: Sequence[str], group_by: Sequence[str]) -> DataFrame:
+    """``stats`` with the brackets in ``q`` replaced by the exact quartiles."""
+    entries = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns])
+    values = df.select(*group_by, F.explode(entries).alias("e")).select(*group_by, "e.*").filter("value IS NOT NULL")
+    found = stats.withColumn("done", F.lit(False))
+    while not found.filter(~F.col("done")).isEmpty():
+        found = stored(_narrowed(values, found, group_by), "column-brackets")
+    quartiles = []
+    for i, p in enumerate(QUARTILES):
+        low, high, position = F.col("q")[2 * i], F.col("q")[2 * i + 1], F.lit(p) * (F.col("count") - 1)
+        quartiles.append(low + (high - low) * (position - F.floor(position)))
+    return found.withColumn("q", F.array(*quartiles)).drop("done")
 
 
 def describe(df: DataFrame, columns: Sequence[str], group_by: Sequence[str] = (), exact: bool = True) -> DataFrame:

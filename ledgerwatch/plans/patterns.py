@@ -2,14 +2,17 @@
 
 Each customer is described by transaction volume, fraud share, typical amount, how often
 the account is emptied and the mean risk score; the features are standardised and
-clustered with Spark ML's distributed k-means (k-means|| initialisation, fixed seed).
+clustered with Spark ML's distributed k-means (k-means|| initialisation, fixed seed). The model
+learns from a bounded share of the customers, picked and laid out by their ids, and patterns are
+numbered from the least risky centre up, so a customer's pattern does not depend on how the
+table is partitioned.
 Every customer gets a pattern id plus the pattern's size, fraud rate and mean score, so
 analysts can read what each pattern stands for.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.numeric import pct_of_counts
@@ -17,6 +20,10 @@ from ledgerwatch.functions.numeric import pct_of_counts
 PATTERN_FEATURES = ["log_transactions", "fraud_share", "log_average_amount", "drain_share", "score_level"]
 
 
+#: About how many customers the centres are learned from, and the partitions that they are dealt to.
+LEARNED_FROM, LEARNED_IN = 500_000, 16
+
+
 def customer_pattern_features(cust: DataFrame) -> DataFrame:
     n = F.col("total_transactions").cast("double")
     return cust.select(
@@ -41,7 +48,16 @@ def fit_pattern_model(features: DataFrame, k: int = 5, seed: int = 7, max_iter:
         StandardScaler(inputCol="_raw", outputCol="_scaled", withMean=True, withStd=True),
         KMeans(featuresCol="_scaled", predictionCol="_cluster", k=k, seed=seed, maxIter=max_iter),
     ])
-    return pipeline.fit(features)
+    share = LEARNED_FROM / max(features.count(), 1)
+    picked = features if share >= 1 else features.filter(F.pmod(F.xxhash64("customer_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    return pipeline.fit(picked.repartition(LEARNED_IN, "customer_id").sortWithinPartitions("customer_id"))
+
+
+def pattern_numbers(model) -> Column:
+    """The number of a row's pattern, given the model's own in ``_cluster``."""
+    centres = [tuple(reversed(centre.tolist())) for centre in model.stages[-1].clusterCenters()]
+    ranks = [sorted(centres).index(centre) for centre in centres]
+    return F.get(F.array(*map(F.lit, ranks)), F.col("_cluster"))
 
 
 def fraud_pattern_clusters(cust: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
@@ -51,7 +67,7 @@ def fraud_pattern_clusters(cust: DataFrame, k: int = 5, seed: int = 7) -> DataFr
     features = customer_pattern_features(cust).checkpoint(eager=True)
     model = fit_pattern_model(features, k=k, seed=seed)
     assigned = model.transform(features).select(
-        "customer_id", F.col("_cluster").cast("int").alias("pattern_id"), *PATTERN_FEATURES,
+        "customer_id", pattern_numbers(model).cast("int").alias("pattern_id"), *PATTERN_FEATURES,
         "fraud_transactions", "average_risk_score")
     profile = assigned.groupBy("pattern_id").agg(
         F.count(F.lit(1)).alias("pattern_size"),

@@ -32,7 +32,7 @@ REPORTS = {report.__name__: report for report in (
     jobs.period_summary,
 )}
 
-_LEDGER = "report_name string, options string, version string, row_count long"
+_LEDGER = "report_name string, options string, path string, row_count long"
 
 #: Reports worked out at a time: most are too small to keep a cluster busy.
 TOGETHER = 4
@@ -56,17 +56,17 @@ def publish(spark: SparkSession, tables_dir: str, output_dir: str | None, option
     folder = jobs.output_folder(spark, tables_dir, "reports", output_dir)
     reports, ledger = TableSet(spark, folder), f"{folder}/runs/{tables.manifest}"
     wanted = {name: json.dumps(options.get(name, {}), sort_keys=True, default=str) for name in REPORTS}
-    done = {r.report_name: r.version for r in _ledger(spark, ledger).collect() if wanted.get(r.report_name) == r.options}
+    done = {r.report_name: r.path for r in _ledger(spark, ledger).collect() if wanted.get(r.report_name) == r.options}
 
     def write(name: str) -> None:
         rows = reports.write(name, REPORTS[name](spark, tables, **options.get(name, {}))).count()
         entry = (name, wanted[name], reports.written[name], rows)
-        spark.createDataFrame([entry], _LEDGER).coalesce(1).write.parquet(f"{ledger}/{name}-{entry[2]}")
+        spark.createDataFrame([entry], _LEDGER).coalesce(1).write.parquet(f"{ledger}/{entry[2]}")
 
     with ThreadPoolExecutor(TOGETHER) as pool:
         for result in [pool.submit(write, name) for name in REPORTS if name not in done]:
             result.result()
     reports.written |= done
-    current = spark.createDataFrame(sorted(reports.written.items()), "report_name string, version string")
+    current = spark.createDataFrame(sorted(reports.written.items()), "report_name string, path string")
     reports.publish()
-    return _ledger(spark, ledger).join(current, ["report_name", "version"]).select("report_name", "row_count")
+    return _ledger(spark, ledger).join(current, ["report_name", "path"]).select("report_name", "row_count")

@@ -102,6 +102,9 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(newest_version(spark, path))
 
 
+_MANIFEST = "manifest string, name string, path string"
+
+
 class TableSet:
     """Tables under one folder that change together.
 
@@ -117,30 +120,36 @@ class TableSet:
     def manifests(self) -> dict[str, dict[str, str]]:
         """All manifests, oldest first: the folder of each table by name."""
         try:
-            rows = (self.spark.read.schema("manifest string, name string, version string")
+            rows = (self.spark.read.schema(_MANIFEST)
                     .option("recursiveFileLookup", "true").parquet(f"{self.folder}/manifests").collect())
         except AnalysisException:  # nothing has been published yet
             return {}
         found: dict[str, dict[str, str]] = {name: {} for name in sorted({r.manifest for r in rows})}
         for r in rows:
-            found[r.manifest][r.name] = f"{self.folder}/{r.name}/data/{r.version}"
+            found[r.manifest][r.name] = f"{self.folder}/{r.path}"
         return found
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Write a table's next version and return it as written."""
-        version = _new_version()
-        path = f"{self.folder}/{name}/data/{version}"
-        df.write.parquet(path)
-        self.written[name] = version
-        return self.spark.read.schema(df.schema).parquet(path)
+        path = f"{name}/data/{_new_version()}"
+        df.write.parquet(f"{self.folder}/{path}")
+        self.written[name] = path
+        return self.spark.read.schema(df.schema).parquet(f"{self.folder}/{path}")
+
+    def write_parts(self, name: str, df: DataFrame, column: str, parts: list[int]) -> None:
+        """Write the next version of some parts of a table that is kept in parts, each of which is a
+        table of the set. ``df`` holds the rows of these parts alone, none of them empty."""
+        path = f"{name}/data/{_new_version()}"
+        df.repartition(column).write.partitionBy(column).parquet(f"{self.folder}/{path}")
+        self.written |= {f"{name}/{part}": f"{path}/{column}={part}" for part in parts}
 
     def publish(self) -> str:
         """Make everything written since the last call current and return the manifest's name."""
         manifests = self.manifests()
-        current = {name: path.rsplit("/", 1)[1] for name, path in (manifests[max(manifests)] if manifests else {}).items()}
-        manifest, tables = _new_version(), current | self.written
-        rows = self.spark.createDataFrame([(manifest, *table) for table in sorted(tables.items())],
-                                          "manifest string, name string, version string")
+        current = manifests[max(manifests)] if manifests else {}
+        tables = {name: path.removeprefix(f"{self.folder}/") for name, path in current.items()} | self.written
+        manifest = _new_version()
+        rows = self.spark.createDataFrame([(manifest, *table) for table in sorted(tables.items())], _MANIFEST)
         rows.coalesce(1).write.parquet(f"{self.folder}/manifests/{manifest}")
         self.written = {}
         return manifest

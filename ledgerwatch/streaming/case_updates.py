@@ -2,58 +2,82 @@
 
 Per case the stream keeps, in the state store, each field's latest value by edit order
 (``update_seq``, then time, then id), so redelivered edits and edits that arrive after a
-later one cannot change the result. Each trigger appends the changed cases' latest edits
-to an edit log, marked with the batch; the current case table is the base cases overlaid
-with the newest log entry of each case. A replayed batch appends the same entries again,
-which changes nothing.
+later one cannot change the result. The current case table is stored in buckets by
+transaction id. Each batch writes anew the buckets that its edits touch, and one manifest makes them
+current together, so the table can be read at any time. A replayed batch sets the same values
+again, which changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerwatch import schemas
-from ledgerwatch.plans.warehouse import CASE_UPDATE_MERGE_SQL, CASE_EDIT_FIELDS, apply_case_edits, latest_case_edits
+from ledgerwatch.plans.warehouse import CASE_UPDATE_MERGE_SQL, apply_case_edits, latest_case_edits
+from ledgerwatch.sources.tables import TableSet
 from ledgerwatch.streaming.common import read_stream, run_to_completion, start
 
-EDIT_LOG_SCHEMA = ("transaction_id string, investigation_status string, analyst_notes string, recommendation string, "
-                   "batch_id long")
+#: Buckets of a new case table.
+BUCKETS = 64
 
 
-def resolve_edit_log(log: DataFrame) -> DataFrame:
-    """Newest logged edits per case: the row from the highest batch wins."""
-    latest = log.groupBy("transaction_id").agg(F.max_by(F.struct(*CASE_EDIT_FIELDS), F.col("batch_id")).alias("e"))
-    return latest.select("transaction_id", "e.*")
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("transaction_id"), F.lit(buckets)).cast("int")
 
 
-def start_case_updates(spark: SparkSession, landing: str, folder: str, file_glob: str | None = None,
-                       available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Log the edits that land as ``<folder>/edit_log``."""
-    updates = read_stream(spark, landing, schemas.CASE_UPDATES_SCHEMA, file_glob, max_files_per_trigger)
+def _write(tables: TableSet, cases: DataFrame, buckets: int) -> None:
+    held = cases.withColumn("bucket", _bucket(buckets)).checkpoint()
+    tables.write_parts(f"cases-{buckets}", held, "bucket", [r.bucket for r in held.select("bucket").distinct().collect()])
+    tables.publish()
+
+
+def _buckets(tables: TableSet) -> tuple[int, dict[int, str]]:
+    """The number of buckets of the current case table, and where those with cases lie."""
+    manifests = tables.manifests()
+    found = manifests[max(manifests)] if manifests else {}
+    numbers = {int(name.rsplit("/", 1)[1]): path for name, path in found.items()}
+    return int(next(iter(found)).split("/")[0].removeprefix("cases-")) if found else 0, numbers
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(f"{folder}/edit_log")
 
-    return start(latest_case_edits(updates).writeStream.outputMode("update").foreachBatch(append),
+def start_case_updates(spark: SparkSession, landing: str, folder: str, base_cases: DataFrame, file_glob: str | None = None,
+                       available_now: bool = True, max_files_per_trigger: int | None = None,
+                       buckets: int = BUCKETS) -> StreamingQuery:
+    """Keep the case table under ``folder`` current. It starts from ``base_cases`` and later goes on from
+    what is stored; other base cases need a folder of their own."""
+    tables = TableSet(spark, folder)
+    if not tables.manifests() and not base_cases.isEmpty():
+        _write(tables, base_cases, buckets)
+    updates = read_stream(spark, landing, schemas.CASE_UPDATES_SCHEMA, file_glob, max_files_per_trigger)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        count, paths = _buckets(tables)
+        if not count:
+            return
+        edits = batch.withColumn("bucket", _bucket(count)).persist()
+        try:
+            touched = [paths[r.bucket] for r in edits.select("bucket").distinct().collect() if r.bucket in paths]
+            if touched:
+                _write(tables, apply_case_edits(batch.sparkSession.read.schema(base_cases.schema).parquet(*touched), edits), count)
+        finally:
+            edits.unpersist()
+
+    return start(latest_case_edits(updates).writeStream.outputMode("update").foreachBatch(apply),
                  f"{folder}/_checkpoint", available_now)
 
 
-def current_cases(spark: SparkSession, folder: str, base_cases: DataFrame) -> DataFrame:
-    """The base cases with all edits logged so far."""
-    try:
-        log = spark.read.schema(EDIT_LOG_SCHEMA).parquet(f"{folder}/edit_log")
-    except AnalysisException:  # no edit has arrived yet
-        return base_cases
-    return apply_case_edits(base_cases, resolve_edit_log(log))
+def current_cases(spark: SparkSession, folder: str, schema) -> DataFrame:
+    """The case table as of the last batch."""
+    _, paths = _buckets(TableSet(spark, folder))
+    return spark.read.schema(schema).parquet(*paths.values()) if paths else spark.createDataFrame([], schema)
 
 
 def stream_case_edits(spark: SparkSession, landing: str, base_cases: DataFrame, folder: str,
                       file_glob: str | None = None) -> DataFrame:
-    run_to_completion(start_case_updates(spark, landing, folder, file_glob))
-    return current_cases(spark, folder, base_cases)
+    """Apply all edits that have landed and return the current case table."""
+    run_to_completion(start_case_updates(spark, landing, folder, base_cases, file_glob))
+    return current_cases(spark, folder, base_cases.schema)
 
 
 # As one SQL statement: once everything has arrived, the stream's table equals the batch table.

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import numpy as np
 from pyspark.sql import functions as F
 
+from ledgerwatch import jobs
+from ledgerwatch.operators import describe as describing
 from ledgerwatch.operators.components import connected_components
 from ledgerwatch.operators.describe import describe
 from ledgerwatch.operators.ranking import ntile_ranges, percent_rank, values_below
@@ -96,3 +99,26 @@ def test_exact_quartiles_against_numpy(spark):
         assert (r["count"], r["min"], r["max"]) == (len(values), min(values), max(values))
         assert np.allclose([r.q25, r.q50, r.q75], np.percentile(values, [25, 50, 75]), rtol=1e-12), g
         assert tuple(got[g, "empty"])[2:] == (0,) + (None,) * 7
+
+
+def test_quartiles_narrow_down_to_the_value(spark, monkeypatch):
+    """With few cells, finding a quartile takes many passes; brackets that miss it are mended."""
+    import numpy as np
+
+    rng = np.random.default_rng(8)
+    columns = {"even": rng.uniform(-5, 5, 999), "steep": 10.0 ** rng.uniform(-9, 15, 999), "equal": np.full(999, 3.0),
+               "two": rng.integers(0, 2, 999).astype(float)}
+    df = spark.createDataFrame([tuple(map(float, row)) for row in zip(*columns.values())], list(columns))
+    monkeypatch.setattr(describing, "CELLS", 5)
+    monkeypatch.setattr(describing, "BRACKETS", [0.1, 0.2, 0.5, 0.9, 0.9, 0.95])
+    got = {r.column_name: (r.q25, r.q50, r.q75) for r in describe(df, list(columns)).collect()}
+    for name, values in columns.items():
+        assert np.allclose(got[name], np.quantile(values, [0.25, 0.5, 0.75]), rtol=1e-12), name
+
+
+def test_patterns_do_not_depend_on_partitions(spark, data_root):
+    from ledgerwatch.plans.patterns import fraud_pattern_clusters
+
+    cust = jobs.Tables(spark, os.path.join(data_root, "sf0.001")).cust
+    found = [{r.customer_id: r.pattern_id for r in fraud_pattern_clusters(cust.repartition(n)).collect()} for n in (3, 7)]
+    assert found[0] == found[1]

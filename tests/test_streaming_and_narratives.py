@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 
 from ledgerwatch import jobs
 from ledgerwatch.plans import warehouse
-from ledgerwatch.streaming.case_updates import stream_case_edits
+from ledgerwatch.streaming.case_updates import current_cases, stream_case_edits
 from ledgerwatch.streaming.daily_summary import maintain_daily_summary
 from ledgerwatch.streaming.fact_ingest import ingest_fact
 from tests.conftest import rows_of, same_rows
@@ -59,6 +59,9 @@ def test_case_updates_stream_matches_batch_merge(spark, data_root):
     for path, chunk in chunks[:1]:
         pq.write_table(chunk, path)
     stream_case_edits(spark, landing, base, out)
+    # The stored table holds the first edits already.
+    first = warehouse.merge_case_updates(t.cases, spark.read.schema(t.updates.schema).parquet(landing))
+    assert same_rows(current_cases(spark, out, base.schema).collect(), first.collect())
     for path, chunk in chunks[1:]:
         pq.write_table(chunk, path)
     current = stream_case_edits(spark, landing, base, out)

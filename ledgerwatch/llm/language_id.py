@@ -52,29 +52,39 @@ def _letter_vectors() -> np.ndarray:
     return np.stack([np.roll(base, place, axis=1) for place in range(GRAM)])
 
 
-def _grams(text: str | None) -> np.ndarray:
-    """The n-grams of a text as numbers; any run of other characters is one blank."""
-    slots = _letter_slots()[np.frombuffer((text or "").lower().encode("utf-32-le"), "<u4")]
+def _letters(text: str | None) -> np.ndarray:
+    """The slots of a text's letters; any run of other characters is one blank."""
+    text = (text or "").lower()
+    slots = np.concatenate([np.zeros(1, "u1"), *[
+        _letter_slots()[np.frombuffer(text[at:at + _PIECE_CHARS].encode("utf-32-le"), "<u4")]
+        for at in range(0, len(text), _PIECE_CHARS)], np.zeros(1, "u1")])
     if not slots.any():
-        return np.empty(0, "i8")
-    slots = np.concatenate([[0], slots, [0]]).astype("i8")
-    slots = slots[(slots > 0) | (np.concatenate([[1], slots[:-1]]) > 0)]
-    return sum(slots[i:len(slots) - GRAM + 1 + i] * _SLOTS ** (GRAM - 1 - i) for i in range(GRAM))
+        return np.empty(0, "u1")
+    return slots[(slots > 0) | np.concatenate([[True], slots[:-1] > 0])]
 
 
 def text_vectors(texts: list[str | None]) -> np.ndarray:
     """Unit vectors of texts; zero for texts without letters."""
-    grams = [_grams(t) for t in texts]
-    rows = np.repeat(np.arange(len(texts)), [len(g) for g in grams])
+    letters = [_letters(t) for t in texts]
+    bundles = np.zeros((len(texts), DIMENSIONS))
+    for at in range(0, max(map(len, letters), default=0), _PIECE_CHARS):
+        bundles += _bundle([part[at:at + _PIECE_CHARS + GRAM - 1].astype("i8") for part in letters])
+    return (bundles / np.maximum(np.linalg.norm(bundles, axis=1, keepdims=True), 1e-9)).astype("f4")
+
+
+def _bundle(letters: list[np.ndarray]) -> np.ndarray:
+    """The sum of the vectors of each text's n-grams."""
+    grams = [sum(part[i:len(part) - GRAM + 1 + i] * _SLOTS ** (GRAM - 1 - i) for i in range(GRAM))
+             if len(part) >= GRAM else part[:0] for part in letters]
+    rows = np.repeat(np.arange(len(letters)), [len(g) for g in grams])
     pairs, counts = np.unique(rows * _SLOTS**GRAM + np.concatenate(grams), return_counts=True)
     known, columns = np.unique(pairs % _SLOTS**GRAM, return_inverse=True)
-    table = np.zeros((len(texts), len(known)), "f4")
+    table = np.zeros((len(letters), len(known)), "f4")
     table[pairs // _SLOTS**GRAM, columns] = counts
     vectors = np.ones((len(known), DIMENSIONS), "i1")
     for place in range(GRAM):
         vectors *= _letter_vectors()[place][known // _SLOTS ** (GRAM - 1 - place) % _SLOTS]
-    bundles = table @ vectors.astype("f4")
-    return bundles / np.maximum(np.linalg.norm(bundles, axis=1, keepdims=True), 1e-9)
+    return table @ vectors.astype("f4")
 
 
 def _pieces(texts: list[str | None]):
@@ -120,12 +130,12 @@ class LanguageProfiles:
 
 def learn_profiles(labelled: DataFrame, sample: int = SAMPLE) -> LanguageProfiles:
     """Profiles from the columns ``text`` and ``lang`` of labelled documents, of which about
-    ``sample`` for each language are used, chosen by a hash of their text."""
+    ``sample`` for each language are used, chosen by a hash of their text; copies count once."""
     labelled = labelled.select(F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
     labelled = labelled.filter("lang IS NOT NULL AND text IS NOT NULL")
-    sizes = labelled.groupBy("lang").count()  # one row a language
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("count"))  # one row a language
     chance = (F.xxhash64("text").bitwiseAND((1 << 52) - 1) / float(1 << 52))
-    chosen = labelled.join(F.broadcast(sizes), "lang").filter(chance * F.col("count") < sample).select("lang", "text")
+    chosen = labelled.join(F.broadcast(sizes), "lang").filter(chance * F.col("count") < sample).select("lang", "text").distinct()
 
     def bundle(batches):
         sums: dict[str, np.ndarray] = {}

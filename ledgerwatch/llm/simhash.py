@@ -15,6 +15,9 @@ Missing texts count as empty; repeated rows get equal results; other columns are
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,30 +30,52 @@ from ledgerwatch.sources.tables import stored
 
 SEED = 42
 TILE = 1024
-
-
-def shingles(text: str, words: int) -> list[bytes]:
-    """The word shingles of a text, repeats included."""
-    found = text.encode().lower().split()
-    if len(found) <= words:
-        return [b" ".join(found)] if found else []
-    joined = b" ".join(found)
-    ends = np.cumsum([len(w) + 1 for w in found]) - 1
-    starts = np.concatenate([[0], ends[:-words] + 1])
-    return [joined[a:b] for a, b in zip(starts.tolist(), ends[words - 1:].tolist(), strict=True)]
+PIECE_BYTES = 1 << 20  # of a text that is cut into shingles at a time
+
+_SPACE = re.compile(rb"[\x20\x09-\x0d]")
+
+
+def shingles(text: str, words: int) -> Iterator[list[bytes]]:
+    """The word shingles of a text, repeats included, in lists of bounded size."""
+    data, held, at = text.encode().lower(), [], 0
+    whole = True
+    while at < len(data):
+        end = _SPACE.search(data, at + PIECE_BYTES)
+        end = end.start() if end else len(data)
+        found, at = held + data[at:end].split(), end
+        held = found[max(0, len(found) - words + 1):]
+        if len(found) >= words:
+            whole = False
+            joined = b" ".join(found)
+            ends = np.cumsum([len(w) + 1 for w in found]) - 1
+            starts = np.concatenate([[0], ends[:-words] + 1])
+            yield [joined[a:b] for a, b in zip(starts.tolist(), ends[words - 1:].tolist(), strict=True)]
+    if whole and held:
+        yield [b" ".join(held)]
 
 
 def fingerprints(texts: list[str], words: int) -> np.ndarray:
     """The fingerprint of each text, as unsigned 64-bit integers."""
-    hashes = [[xxh64_digest(s, SEED) for s in shingles(text, words)] for text in texts]
-    counts = np.array([len(h) for h in hashes])
-    out = np.zeros(len(texts), "u8")
-    if counts.any():
-        full = np.flatnonzero(counts)
-        bits = np.unpackbits(np.frombuffer(b"".join([b"".join(h) for h in hashes]), "u1").reshape(-1, 8), axis=1)
-        ones = np.add.reduceat(bits, (np.cumsum(counts) - counts)[full], axis=0, dtype="u4")
-        out[full] = np.packbits(2 * ones > counts[full, None], axis=1).view(">u8").ravel()
-    return out
+    ones, counts = np.zeros((len(texts), 64), "i8"), np.zeros(len(texts), "i8")
+    owners, sizes, hashes = [], [], []
+
+    def count():
+        if hashes:
+            bits = np.unpackbits(np.frombuffer(b"".join(hashes), "u1").reshape(-1, 8), axis=1)
+            np.add.at(ones, owners, np.add.reduceat(bits, np.cumsum([0, *sizes[:-1]]), axis=0, dtype="i8"))
+            np.add.at(counts, owners, sizes)
+        for held in (owners, sizes, hashes):
+            held.clear()
+
+    for owner, text in enumerate(texts):
+        for part in shingles(text, words):
+            owners.append(owner)
+            sizes.append(len(part))
+            hashes += [xxh64_digest(s, SEED) for s in part]
+            if len(hashes) > PIECE_BYTES // 4:
+                count()
+    count()
+    return np.packbits(2 * ones > counts[:, None], axis=1).view(">u8").ravel().astype("u8")
 
 
 def fingerprint_documents(docs: DataFrame, words: int) -> DataFrame:

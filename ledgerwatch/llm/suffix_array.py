@@ -2,27 +2,28 @@
 
 Suffixes are classified as smaller (S) or larger (L) than their right neighbour. The leftmost
 S suffixes of each run are put in order first: their substrings are sorted by induction and
-named, and the string of names is sorted likewise, or by prefix doubling where it has many
-different names, as that of ordinary text has. Their order then induces that of all
-others in one sweep up and one sweep down the alphabet. Each sweep handles all suffixes of a
-bucket at once. Common prefixes are computed in text order, directly only where they are not
-one shorter than the one before (Kärkkäinen, Manzini and Puglisi, 2009).
+named, and the string of names is sorted likewise, at every level. Their order then induces
+that of all others in one sweep up and one sweep down. A sweep handles as many places at once
+as it can without meeting a suffix that it has yet to place, so its cost does not depend on
+the number of different symbols. Common prefixes are computed in text order, directly only
+where they are not one shorter than the one before (Kärkkäinen, Manzini and Puglisi, 2009).
 """
 
 from __future__ import annotations
 
 import numpy as np
 
+_LEAST_WAVE = 64  # places that a sweep tries at once after a short step
+_SHORT = 16  # places: a step so short costs more than going one by one
+
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """Start positions of the suffixes of an array of small non-negative integers, in order."""
     n = len(text)
     if n < 2:
         return np.arange(n)
-    text = text.astype("i8") + 1
-    if int(text.max()) > max(512, n // 256):
-        return _by_doubling(text)  # a sweep over so many buckets would cost more than it saves
-    text = np.append(text, 0)  # a last symbol below all others
+    text = np.append(text.astype("i8") + 1, 0)  # a last symbol below all others
+    text = text.astype("u2" if text.max() < 1 << 16 else "i4")
     small = _is_small(text)
     left = np.flatnonzero(small[1:] & ~small[:-1]) + 1
     order = _induce(text, small, left)
@@ -30,10 +31,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     rank[left] = np.arange(len(left))
     sorted_left = order[rank[order] >= 0]
     names = _names(text, left, rank[sorted_left])
-    if names.max() + 1 < len(left):
-        by_name = suffix_array(names)
-    else:
-        by_name = np.argsort(names)
+    by_name = suffix_array(names) if names.max() + 1 < len(left) else np.argsort(names)
     return _induce(text, small, left[by_name])[1:]
 
 
@@ -49,54 +47,61 @@ def _induce(text: np.ndarray, small: np.ndarray, seeds: np.ndarray) -> np.ndarra
     n = len(text)
     sizes = np.bincount(text)
     ends = np.cumsum(sizes)
-    starts = ends - sizes
-    symbols = np.flatnonzero(sizes)
-    seed_symbols = text[seeds]
-    seeds = seeds[np.argsort(seed_symbols, kind="stable")]
-    seed_ends = np.cumsum(np.bincount(seed_symbols, minlength=len(sizes)))
-    seed_starts = np.concatenate([[0], seed_ends[:-1]])
     out = np.full(n, -1)
-
-    head = starts.copy()  # large suffixes fill their buckets from the front
-    for c in symbols.tolist():
-        done = int(starts[c])
-        while done < head[c]:
-            wave = out[done:head[c]]
-            done = int(head[c])
-            _push(out, head, text, small, wave, up=True)
-        _push(out, head, text, small, seeds[seed_starts[c]:seed_ends[c]], up=True)
-
-    tail = ends.copy()  # small suffixes fill them from the back
-    for c in symbols[::-1].tolist():
-        done = int(ends[c])
-        while done > tail[c]:
-            wave = out[tail[c]:done][::-1]
-            done = int(tail[c])
-            _push(out, tail, text, small, wave, up=False)
-        _push(out, tail, text, small, out[starts[c]:head[c]][::-1], up=False)
+    symbols = text[seeds]
+    order = np.argsort(symbols, kind="stable")
+    last = np.cumsum(np.bincount(symbols, minlength=len(sizes)))  # seeds go to the ends of their buckets
+    places = ends[symbols[order]] - last[symbols[order]] + np.arange(len(seeds))
+    out[places] = seeds[order]
+    _sweep(out, ends - sizes, text, ~small)  # large suffixes fill their buckets from the front
+    out[places] = -1
+    _sweep(out[::-1], n - ends, text, small)  # small suffixes fill them from the back
     out[0] = n - 1
     return out
 
 
-def _push(out, border, text, small, sources, up: bool) -> None:
-    """Put the left neighbours of ``sources`` that are large (``up``) or small in their buckets."""
-    before = sources[sources > 0] - 1
-    before = before[small[before] != up]
-    if not len(before):
-        return
-    symbols = text[before]
-    if len(before) > 1:
-        order = np.argsort(symbols.astype("u2") if len(border) <= 1 << 16 else symbols, kind="stable")
-        before, symbols = before[order], symbols[order]
-    first = np.flatnonzero(np.concatenate([[True], symbols[1:] != symbols[:-1]]))
-    counts = np.diff(np.append(first, len(symbols)))
-    within = np.arange(len(symbols)) - np.repeat(first, counts)
-    if up:
-        out[border[symbols] + within] = before
-        border[symbols[first]] += counts
-    else:
-        out[border[symbols] - 1 - within] = before
-        border[symbols[first]] -= counts
+def _sweep(out: np.ndarray, border: np.ndarray, text: np.ndarray, wanted: np.ndarray) -> None:
+    """Visit the places of ``out`` in order and put the left neighbour of each suffix found, if
+    ``wanted``, at the next free place of its bucket, which ``border`` holds. Such a place always
+    lies ahead; a step ends before the first one that it fills."""
+    at, size = 0, _LEAST_WAVE
+    while at < len(out):
+        wave = out[at:at + size]
+        source = np.flatnonzero(wave > 0)
+        before = wave[source] - 1
+        chosen = wanted[before]
+        source, before = source[chosen], before[chosen]
+        if not len(before):
+            at, size = at + size, size * 2
+            continue
+        symbols = text[before]
+        order = np.argsort(symbols, kind="stable")
+        symbols = symbols[order]
+        fresh = np.flatnonzero(np.concatenate([[True], symbols[1:] != symbols[:-1]]))
+        counts = np.diff(np.append(fresh, len(symbols)))
+        place = np.arange(len(symbols)) + np.repeat(border[symbols[fresh]] - fresh, counts)
+        done = min(size, int(place.min()) - at)
+        settled = source[order] < done
+        out[place[settled]] = before[order][settled]
+        border[symbols[fresh]] += np.add.reduceat(settled, fresh, dtype="i8")
+        at, size = at + done, max(_LEAST_WAVE, 2 * done)
+        if done < _SHORT:
+            at = _walk(out, border, text, wanted, at)
+
+
+def _walk(out: np.ndarray, border: np.ndarray, text: np.ndarray, wanted: np.ndarray, at: int) -> int:
+    """Sweep place by place, as runs of one symbol need, until no neighbour falls close by."""
+    until = at + _LEAST_WAVE
+    while at < min(until, len(out)):
+        before = out.item(at) - 1
+        if before >= 0 and wanted.item(before):
+            symbol = text.item(before)
+            place = border.item(symbol)
+            out[place], border[symbol] = before, place + 1
+            if place - at < _SHORT:
+                until = at + _LEAST_WAVE
+        at += 1
+    return at
 
 
 def _names(text: np.ndarray, left: np.ndarray, order: np.ndarray) -> np.ndarray:
@@ -116,23 +121,6 @@ def _names(text: np.ndarray, left: np.ndarray, order: np.ndarray) -> np.ndarray:
     return names
 
 
-def _by_doubling(text: np.ndarray) -> np.ndarray:
-    """Suffix array of a string over a large alphabet: ranks of twice as many symbols each time."""
-    n, span = len(text), 1
-    rank = text
-    while True:
-        key = rank * (int(rank.max()) + 2)
-        key[:-span] += rank[span:] + 1
-        order = np.argsort(key, kind="stable")
-        key = key[order]
-        fresh = np.concatenate([[0], np.cumsum(key[1:] != key[:-1])])
-        rank = np.empty(n, "i8")
-        rank[order] = fresh
-        span *= 2
-        if fresh[-1] == n - 1 or span >= n:
-            return order
-
-
 def common_prefixes(text: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each suffix, in text order, the one before it in ``order`` (-1: none) and the length
     of their common prefix. ``text`` holds bytes."""

@@ -43,11 +43,21 @@ def find_anchors(data: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray,
     return tuple(np.concatenate(c) for c in zip(*parts, strict=True))
 
 
-def _segment(data: np.ndarray, width: int, offset: int):
+def anchor_place(data: bytes, width: int) -> int:
+    """Where the anchor lies that the windows of a context, ``data``, share."""
+    return int(np.argmin(_grams(np.frombuffer(data, "u1", width))[0] >> _PLACE_BITS))
+
+
+def _grams(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all possible anchors, and the running sums that they are made from."""
     numbers, powers, inverse = _tables()
     sums = np.zeros(len(data) + 1, "u8")
     np.cumsum(numbers[data] * powers[:len(data)], out=sums[1:])
-    grams = _mixed((sums[GRAM:] - sums[:-GRAM]) * inverse[:len(data) - GRAM + 1])
+    return _mixed((sums[GRAM:] - sums[:-GRAM]) * inverse[:len(data) - GRAM + 1]), sums
+
+
+def _segment(data: np.ndarray, width: int, offset: int):
+    (grams, sums), inverse = _grams(data), _tables()[2]
     # The least hash of every window, with its place in the low bits.
     least = (grams >> _PLACE_BITS << _PLACE_BITS) | np.arange(len(grams), dtype="u8")
     span, wanted = 1, width - GRAM + 1

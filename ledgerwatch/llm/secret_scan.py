@@ -16,15 +16,19 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
+from heapq import heappush, heapreplace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from ledgerwatch.llm.tables import slices, whole_text
+from ledgerwatch.sources.tables import stored
 
 KINDS = ("assign", "access", "hex", "model")
 SCHEMA = "doc_id long, spans array<struct<kind: string, start: long, end: long>>"
@@ -32,6 +36,9 @@ SCHEMA = "doc_id long, spans array<struct<kind: string, start: long, end: long>>
 #: Documents with a secret that the model learns from, on average, and as many without.
 SAMPLE = 5000
 
+#: Pieces of these documents with a secret that it learns from, and as many without.
+PIECES = 4000
+
 _NAMES = (b"password", b"passwd", b"secret", b"token", b"api")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _ACCESS = re.compile("AKIA[A-Z0-9]{16,}")
@@ -43,7 +50,6 @@ _NAME = re.compile("password|passwd|secret|token|api_?key")
 _SHAPE = ("length", "kinds", "digits", "variety", "hex", "changes")
 _OUT, _BEGIN, _IN = range(3)
 _PIECE = 24  # tokens that are learned in one piece
-_PIECES = 4000  # learned pieces with a secret, and as many without
 _SEEN = 5  # a word that stands beside fewer learned tokens is no feature
 _CACHED = 200_000
 
@@ -213,38 +219,39 @@ class SecretModel:
         return [(a, b) for a, b in bare if a < b]
 
 
-def _labelled_pieces(texts: list[str]) -> list[tuple[list[list[str]], list[int]]]:
-    """Features and tags of pieces of the texts: up to a bound those with a secret, and others."""
-    found: tuple[list, list] = ([], [])
-    for n, text in enumerate(texts):
-        tokens, gaps = split_tokens(text)
-        tags = np.zeros(len(tokens), "i1")
-        if marked := pattern_spans(text):
-            starts, ends = token_ends(tokens, gaps)
-            for start, kind, end in marked:
-                start = _ASSIGN.match(text, start).start(2) if kind == 0 else start  # without the name
-                first, last = np.searchsorted(ends, start, "right"), np.searchsorted(starts, end)
-                if not tags[first:last].any():
-                    tags[first:last] = _IN
-                    tags[first:first + 1] = _BEGIN
-        for at in range(0, len(tokens), _PIECE):
-            piece = tags[at:at + _PIECE].tolist()
-            found[any(piece)].append((n, at, piece))
-    chosen = [p for pieces in found for p in pieces[::-(-len(pieces) // _PIECES) or 1]]
-    out, last = [], None
-    for n, at, tags in sorted(chosen):
-        if n != last:
-            (tokens, gaps), last = split_tokens(texts[n]), n
-            file = file_features(texts[n], tokens)
-        out.append(([[*shape_features(shape(tokens[i])), gap_feature(gaps[i], "before"), gap_feature(gaps[i + 1], "after"),
-                      word_feature(tokens[i - 1], "before") if i else "", word_feature(tokens[i + 1], "after") if i + 1 < len(tokens) else "",
-                      *file] for i in range(at, at + len(tags))], [t if t != _IN or k else _BEGIN for k, t in enumerate(tags)]))
-    return out
-
-
-def fit(texts: list[str], rounds: int = 60, rate: float = 0.5, decay: float = 1e-4) -> SecretModel:
-    """Maximum-likelihood weights by gradient ascent (AdaGrad), from texts marked by the patterns."""
-    parts = _labelled_pieces(texts)
+def labelled_pieces(text: str, wanted: Callable[[int, bool], bool] = lambda piece, secret: True) -> Iterator[tuple[list[str], list[int]]]:
+    """Pieces of a text as the patterns mark it: the features of each token, joined by line
+    breaks, and the tags. ``wanted`` chooses by a piece's number and whether it has a secret."""
+    tokens, gaps = split_tokens(text)
+    tags = np.zeros(len(tokens), "i1")
+    if marked := pattern_spans(text):
+        starts, ends = token_ends(tokens, gaps)
+        for start, kind, end in marked:
+            start = _ASSIGN.match(text, start).start(2) if kind == 0 else start  # without the name
+            first, last = np.searchsorted(ends, start, "right"), np.searchsorted(starts, end)
+            if not tags[first:last].any():
+                tags[first:last] = _IN
+                tags[first:first + 1] = _BEGIN
+    file = file_features(text, tokens)
+    for at in range(0, len(tokens), _PIECE):
+        piece = tags[at:at + _PIECE].tolist()
+        if not wanted(at // _PIECE, any(piece)):
+            continue
+        if piece[0] == _IN:
+            piece[0] = _BEGIN
+        yield ["\n".join([*shape_features(shape(tokens[i])), gap_feature(gaps[i], "before"), gap_feature(gaps[i + 1], "after"),
+                          word_feature(tokens[i - 1], "before") if i else "", word_feature(tokens[i + 1], "after") if i + 1 < len(tokens) else "",
+                          *file]) for i in range(at, at + len(piece))], piece
+
+
+def fit(texts: list[str]) -> SecretModel:
+    """A model from texts marked by the patterns."""
+    return fit_pieces([piece for text in texts for piece in labelled_pieces(text)])
+
+
+def fit_pieces(pieces: list[tuple[list[str], list[int]]], rounds: int = 60, rate: float = 0.5, decay: float = 1e-4) -> SecretModel:
+    """Maximum-likelihood weights by gradient ascent (AdaGrad)."""
+    parts = [([token.split("\n") for token in chain], tags) for chain, tags in pieces]
     if not any(t for _, tags in parts for t in tags):
         return SecretModel()
     seen = Counter(n for chain, _ in parts for token in chain for n in token)
@@ -292,9 +299,11 @@ def _log_sum(values: np.ndarray, axis: int) -> np.ndarray:
     return np.log(np.exp(values - most).sum(axis=axis)) + most.squeeze(axis)
 
 
-def learn_model(docs: DataFrame, sample: int = SAMPLE) -> SecretModel:
+def learn_model(docs: DataFrame, sample: int = SAMPLE, pieces: int = PIECES) -> SecretModel:
     """A model from about ``sample`` texts in which a pattern matches and as many others, or all
-    there are, chosen by a hash of the text; copies count once."""
+    there are, chosen by a hash of the text; copies count once. The tasks cut these texts into
+    pieces of a few tokens, of which at most ``pieces`` with a secret and as many without, in
+    the order of their hashes, are learned from."""
     texts = docs.select(whole_text().alias("text")).filter("text != ''").select(F.xxhash64("text").alias("hash"), "text")
 
     def mark(batches):
@@ -306,15 +315,38 @@ def learn_model(docs: DataFrame, sample: int = SAMPLE) -> SecretModel:
     shares = {r["marked"]: sample / max(1, r["n"]) for r in counts.collect()}  # two rows at most
 
     def choose(batches):
+        first: tuple[list, list] = ([], [])  # the first pieces of either kind that this task has seen
+        seen = set()
         for batch in slices(batches):
-            rows = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)
-            chances = (((h & (1 << 52) - 1) / (1 << 52), t) for h, t in rows)
-            chosen = [t for c, t in chances if c < most and c < shares[bool(pattern_spans(t))]]
-            yield pa.RecordBatch.from_arrays([pa.array(chosen, pa.string())], names=["text"])
+            for h, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                chance = (h & (1 << 52) - 1) / (1 << 52)
+                if chance >= most or h in seen or chance >= shares[bool(pattern_spans(text))]:
+                    continue
+                seen.add(h)
+                keys = []
+
+                def wanted(n, secret, h=h, keys=keys):
+                    key = (-(xxh64_intdigest(f"{h} {n}") >> 1), h, n)  # the last in order comes first in the heap
+                    if len(first[secret]) == pieces and key < first[secret][0][:3]:
+                        return False
+                    keys.append(key)
+                    return True
+
+                for chain, tags in labelled_pieces(text, wanted):
+                    heap = first[any(tags)]
+                    (heappush if len(heap) < pieces else heapreplace)(heap, (*keys[-1], chain, tags))
+        rows = [(secret, -key, h, n, chain, tags) for secret, heap in enumerate(first) for key, h, n, chain, tags in heap]
+        types = [pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.string()), pa.list_(pa.int32())]
+        columns = zip(*rows, strict=True) if rows else [[]] * 6
+        yield from slices([pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
+                                                      names=["secret", "place", "hash", "piece", "chain", "tags"])])
 
     most = max(shares.values(), default=0)
-    chosen = texts.mapInArrow(choose, "text string").distinct()  # copies share one fate and could be many
-    return fit([r["text"] for r in chosen.sort("text").collect()])  # about twice ``sample`` rows
+    found = stored(texts.mapInArrow(choose, "secret int, place long, hash long, piece int, chain array<string>, tags array<int>")
+                   .dropDuplicates(["hash", "piece"]), "secret-pieces")
+    learned = [r for secret in (0, 1) for r in
+               found.filter(F.col("secret") == secret).orderBy("place", "hash", "piece").limit(pieces).collect()]
+    return fit_pieces([(r["chain"], r["tags"]) for r in learned])
 
 
 def scan_documents(docs: DataFrame, model: SecretModel) -> DataFrame:

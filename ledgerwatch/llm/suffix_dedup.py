@@ -9,8 +9,9 @@ shards; here all occurrences of a repeated string meet in one shard:
    context, all their windows repeat.
 2. Where contexts differ, at the borders of repeated passages, each distinct context is
    cut out once and sent to the shard of its anchor. A shard's suffix array, sorted by
-   induction, and its common prefixes tell which windows repeat. An anchor with more contexts
-   than a shard holds has its windows counted by 128-bit digests instead, spread over all tasks.
+   induction, and its common prefixes tell which windows repeat. Where an anchor has more
+   contexts than a shard holds, its windows are parted by longer strings around the anchor,
+   again and again until every shard is small.
 3. The repeated windows return to their documents, which are rewritten without them.
 
 Strings are judged on the input, not on what is left. Missing texts count as empty; texts
@@ -24,16 +25,16 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest
 
-from ledgerwatch.llm.anchors import find_anchors
+from ledgerwatch.llm.anchors import GRAM, anchor_place, find_anchors
 from ledgerwatch.llm.suffix_array import common_prefixes, suffix_array
 from ledgerwatch.llm.tables import slices, whole_text
 from ledgerwatch.sources.tables import stored
 
 WIDTH = 200
 SHARD_BYTES = 2 << 20
-SHARD_CONTEXTS = 50_000
+SHARD_CONTEXTS = 5000
 
 _DOC = ["doc", "text_hash"]  # tells documents apart; rows equal in both have equal repeats
 _RUNS = pa.list_(pa.struct([("first", pa.int64()), ("count", pa.int64())]))
@@ -90,43 +91,54 @@ def _runs(flags: np.ndarray) -> list[dict[str, int]]:
     return [{"first": a, "count": b - a} for a, b in zip(edges[::2], edges[1::2], strict=True)]
 
 
-def _count_windows(pieces: DataFrame, width: int) -> DataFrame:
-    """The repeated windows of contexts, by counting the digests of all their windows."""
+def _signed(data: bytes, seed: int = 0) -> int:
+    return xxh3_64_intdigest(data, seed) - (1 << 63)
 
-    def digest(batches):
-        for batch in slices(batches, 1 << 18):
-            rows = [(anchor, context, copies, place, xxh3_128_digest(data[place:place + width]))
-                    for anchor, context, copies, count, data in zip(*(c.to_pylist() for c in batch.columns), strict=True)
-                    for place in range(count)]
-            types = [pa.int64()] * 4 + [pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)],
-                                             names=["anchor", "context", "copies", "first", "digest"])
 
-    windows = stored(pieces.mapInArrow(digest, "anchor long, context long, copies long, first long, digest binary"), "windows")
-    repeated = stored(windows.groupBy("digest").agg(F.sum("copies").alias("n")).filter("n > 1").select("digest"), "repeated-windows")
-    return windows.join(repeated, "digest").groupBy("anchor", "context").agg(
-        F.collect_list(F.struct("first", F.lit(1).cast("long").alias("count"))).alias("runs"))
+def split_context(data: bytes, at: int, size: int, width: int) -> list[tuple[int, int, int, int]]:
+    """Part the windows of a context, which all hold the ``size`` bytes from ``at``, in two: those
+    with more bytes before that string and those with more behind it. Each part's windows
+    share a longer string. Gives first window, number of windows, and place and size of that string."""
+    count, rest = len(data) - width + 1, width - size
+    before = (rest + 1) // 2
+    cut = min(count, max(0, at - before + 1))
+    parts = [(0, cut, at - before, size + before), (cut, count - cut, at, size + rest + 1 - before)]
+    return [p for p in parts if p[1]]
 
 
-def _settle(contested: DataFrame, texts: DataFrame, width: int, shard_contexts: int) -> DataFrame:
-    """The repeated windows of every distinct context of anchors whose contexts differ."""
+def _settle_crowded(pieces: DataFrame, width: int, shard_contexts: int) -> DataFrame:
+    """The repeated windows of contexts that are too many for one shard. Equal windows have the
+    anchor at the same place, so they stay together however far their contexts are split."""
 
-    def cut(batches):
-        expand = zstandard.ZstdDecompressor().decompress
+    def split(batches):
         for batch in slices(batches, 1 << 20):
             rows = []
-            for packed, places in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                text = expand(packed)
-                rows += [(p["anchor"], p["context"], p["copies"], p["count"], text[p["first"]:p["first"] + p["count"] + width - 1])
-                         for p in places]
-            types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)],
-                                             names=["anchor", "context", "copies", "count", "data"])
+            for anchor, context, copies, _, data, at, size in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                for first, count, place, longer in split_context(data, at, size, width):
+                    part = data[first:first + count + width - 1]
+                    rows.append((anchor, context, first, _signed(data[place:place + longer], longer), _signed(part, place - first),
+                                 copies, count, part, place - first, longer))
+            types = [pa.int64()] * 6 + [pa.int32(), pa.binary(), pa.int32(), pa.int32()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=names)
+
+    names = ["whole_anchor", "whole_context", "offset", "anchor", "context", "copies", "count", "data", "at", "size"]
+    parts = stored(pieces.mapInArrow(split, "whole_anchor long, whole_context long, offset long, anchor long, context long, copies long, "
+                                            "count int, data binary, at int, size int"), "context-parts")
+    once = stored(parts.groupBy("anchor", "context").agg(
+        F.sum("copies").alias("copies"), *[F.first(c).alias(c) for c in ("count", "data", "at", "size")]), "distinct-parts")
+    settled = stored(_settle_pieces(once, width, shard_contexts), "settled-parts")
+    moved = F.transform("runs", lambda r: F.struct((r["first"] + F.col("offset")).alias("first"), r["count"].alias("count")))
+    return parts.join(settled, ["anchor", "context"]).groupBy("whole_anchor", "whole_context").agg(
+        F.flatten(F.collect_list(moved)).alias("runs")).toDF("anchor", "context", "runs")
+
+
+def _settle_pieces(pieces: DataFrame, width: int, shard_contexts: int) -> DataFrame:
+    """The repeated windows of distinct contexts: one suffix array for each shard of whole anchors."""
 
     def sort(batches):
         held, size = [], 0
         for batch in slices(batches):
-            for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for row in zip(*(c.to_pylist() for c in batch.columns[:5]), strict=True):
                 if size > SHARD_BYTES and row[0] != held[-1][0]:
                     yield settled(held)
                     held, size = [], 0
@@ -141,20 +153,42 @@ def _settle(contested: DataFrame, texts: DataFrame, width: int, shard_contexts:
         return pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows]), pa.array([r[1] for r in rows]), pa.array(runs, _RUNS)],
                                           names=["anchor", "context", "runs"])
 
+    def sorted_shards(few):
+        return few.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+            sort, "anchor long, context long, runs array<struct<first: long, count: long>>")
+
+    crowded = stored(pieces.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("size").alias("size"))
+                     .filter((F.col("n") > shard_contexts) & (F.col("size") < width)).select("anchor"), "crowded-anchors")
+    if crowded.isEmpty():
+        return sorted_shards(pieces)
+    return sorted_shards(pieces.join(crowded, "anchor", "left_anti")).unionByName(
+        _settle_crowded(pieces.join(crowded, "anchor", "left_semi"), width, shard_contexts))
+
+
+def _settle(contested: DataFrame, texts: DataFrame, width: int, shard_contexts: int) -> DataFrame:
+    """The repeated windows of every distinct context of anchors whose contexts differ."""
+
+    def cut(batches):
+        expand = zstandard.ZstdDecompressor().decompress
+        for batch in slices(batches, 1 << 20):
+            rows = []
+            for packed, places in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                text = expand(packed)
+                for p in places:
+                    data = text[p["first"]:p["first"] + p["count"] + width - 1]
+                    rows.append((p["anchor"], p["context"], p["copies"], p["count"], data, anchor_place(data, width), GRAM))
+            types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.int32(), pa.int32()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)],
+                                             names=["anchor", "context", "copies", "count", "data", "at", "size"])
+
     one = stored(contested.groupBy("anchor", "context")
                  .agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct(*_DOC, "first", "count")).alias("at")), "contexts")
-    crowded = stored(one.groupBy("anchor").count().filter(F.col("count") > shard_contexts).select("anchor"), "crowded-anchors")
     places = one.groupBy(F.col("at.doc").alias("doc"), F.col("at.text_hash").alias("text_hash")).agg(
         F.collect_list(F.struct("anchor", "context", "copies", "at.first", "at.count")).alias("places"))
     # Equal rows have equal texts: one of them is enough.
     found = texts.select(*_DOC, "packed").join(places, _DOC).dropDuplicates(_DOC).select("packed", "places")
-    pieces = found.mapInArrow(cut, "anchor long, context long, copies long, count int, data binary")
-    schema = "anchor long, context long, runs array<struct<first: long, count: long>>"
-    if crowded.isEmpty():
-        return pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(sort, schema)
-    pieces = stored(pieces, "context-bytes")
-    few = pieces.join(crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
-    return few.mapInArrow(sort, schema).unionByName(_count_windows(pieces.join(crowded, "anchor", "left_semi"), width))
+    pieces = found.mapInArrow(cut, "anchor long, context long, copies long, count int, data binary, at int, size int")
+    return _settle_pieces(stored(pieces, "context-bytes"), width, shard_contexts)
 
 
 def remove_repeats(docs: DataFrame, width: int = WIDTH, shard_contexts: int = SHARD_CONTEXTS) -> DataFrame:

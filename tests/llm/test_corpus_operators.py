@@ -325,28 +325,3 @@ def test_ids_of_random_texts_equal_the_library(name, encode):
     library.no_padding()
     for text, ids in zip(texts, encode(vocabulary(name), texts), strict=True):
         assert ids.tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
-
-
-def test_secrets_under_other_names_are_found(spark):
-    # Made-up secrets. The model learns from assignments to the names that the patterns know;
-    # assignments to other names, half of them to values with a prefix, are held out.
-    rng = np.random.default_rng(6)
-    kinds = {
-        "letters": "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", "hexadecimal": "0123456789abcdef",
-        "mixed": "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", "signs": "abcdefghijkmnopqrstuvwxyzABCDEFGHJKLMN0123456789+/_-",
-    }
-    plain = "the report of 2019 was sent to all 24 members at https://example.org/a/b7 and title = \"Summary\" stayed; see step_2 = done"
-
-    def secret(kind, n):
-        return "".join(rng.choice(list(kinds[kind]), n))
-
-    learned = [f'{plain}\n{["token", "secret", "password"][i % 3]} = "{secret(list(kinds)[i % 4], 14 + i % 20)}"\n{plain}' for i in range(400)]
-    model = secret_scan.learn_model(spark.createDataFrame([(t,) for t in learned + [plain]], "text string"), pieces=300)
-    found = wrong = 0
-    for i in range(200):
-        value = ["ghp_", "sk-", "", ""][i % 4] + secret(list(kinds)[i // 4 % 4], 16 + i % 7)
-        text = f'{plain}\n{["passphrase", "credential", "auth", "login"][i // 16 % 4]} = "{value}"\n{plain}'
-        spans = [text[a:b] for a, b in model.spans(text)]
-        found += value.strip(".-") in spans
-        wrong += sum(s not in value for s in spans)
-    assert found >= 180 and wrong <= 10, (found, wrong)

@@ -1,10 +1,12 @@
 """Document fingerprints as Merkle trees, with DataFrame functions only.
 
 The leaves of a document's tree are digests of its paragraphs (lines; a long one is cut into
-leaves of ``LEAF_CHARS`` characters), the branches are digests of sections of ``SECTION``
+leaves of ``LEAF_CHARS`` characters), the branches are digests of sections of about ``SECTION``
 leaves, and the root, the fingerprint, is the digest of the branches. Equal roots mean equal
-texts. Where roots differ, comparing branches and then the leaves below differing branches
-locates the edit; the share of leaves in common says how much of the text two documents share.
+texts. A section ends where a leaf's digest says so, so that an insertion changes the section
+or two that it touches and not all that follow. Where roots differ, comparing branches and then
+the leaves below those that only one tree has locates the edit; the share of leaves in common
+says how much of the text two documents share.
 
 A missing text counts as empty; the tree of an empty text has no leaves, and two such trees are
 alike. Repeated rows have equal trees.
@@ -12,6 +14,8 @@ alike. Repeated rows have equal trees.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,12 +32,16 @@ def leaves(text: Column) -> Column:
     return F.transform(pieces, lambda piece: F.xxhash64(piece))
 
 
+def _sections(leaf_digests: Column) -> Column:
+    """The leaf digests of each section as one string, in order."""
+    marked = F.transform(leaf_digests, lambda digest: F.concat(
+        digest.cast("string"), F.when(digest % SECTION == 0, "\n").otherwise(" ")))
+    return F.filter(F.split(F.array_join(marked, ""), "\n"), lambda section: section != "")
+
+
 def branches(leaf_digests: Column) -> Column:
     """The digests of a tree's sections, in order."""
-    count = F.ceil(F.size(leaf_digests) / SECTION).cast("int")
-    starts = F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: F.sha2(
-        F.concat_ws(" ", F.slice(leaf_digests, i * SECTION + 1, F.lit(SECTION)).cast("array<string>")), 256))
+    return F.transform(_sections(leaf_digests), lambda section: F.sha2(section, 256))
 
 
 def root(leaf_digests: Column) -> Column:
@@ -47,14 +55,25 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(both == 0, 1.0).otherwise(2 * F.size(F.array_intersect(a, b)) / F.greatest(both, F.lit(1)))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once although ``use`` needs it for every element."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _leaves_apart(a: Column, b: Column) -> Column:
+    """The leaves of tree ``a`` under branches that tree ``b`` does not have, as strings."""
+    apart = _once(branches(b), lambda known: F.filter(
+        _sections(a), lambda section: ~F.array_contains(known, F.sha2(section, 256))))
+    return F.split(F.array_join(apart, " "), " +")
+
+
 def edited_leaves(a: Column, b: Column) -> Column:
-    """The places (from 0) of the leaves of tree ``a`` that tree ``b`` does not have at the same
-    place; leaves under equal branches are not compared."""
-    old, new = branches(a), branches(b)
-    sections = F.filter(F.transform(old, lambda digest, i: F.when(~digest.eqNullSafe(F.get(new, i)), i)), lambda i: i.isNotNull())
-    places = F.flatten(F.transform(sections, lambda i: F.sequence(
-        i * SECTION, F.least((i + 1) * SECTION, F.size(a)) - 1)))
-    return F.filter(places, lambda p: ~F.get(a, p).eqNullSafe(F.get(b, p)))
+    """The places (from 0) of the leaves of tree ``a`` that are new against tree ``b``. Leaves under
+    equal branches are not compared, and a leaf that only moved between the others is not new."""
+    new = F.array_except(_leaves_apart(a, b), _leaves_apart(b, a))
+    places = _once(new, lambda known: F.transform(
+        a, lambda digest, i: F.when(F.array_contains(known, digest.cast("string")), i)))
+    return F.filter(places, lambda place: place.isNotNull())
 
 
 def with_next(docs: DataFrame, columns: list[str], ranges: int | None = None) -> DataFrame:

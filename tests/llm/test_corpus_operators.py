@@ -292,6 +292,43 @@ def test_merkle_trees(spark, docs, empty):
     assert merkle.with_next(merkle.fingerprint_documents(empty), ["text"]).count() == 0
 
 
+def test_an_insertion_touches_few_sections(spark):
+    lines = [f"paragraph {i}" for i in range(300)]
+    pair = spark.createDataFrame([("\n".join([*lines[:3], "inserted", *lines[3:]]), "\n".join(lines), "")], "a string, b string, c string")
+    a, b, c = (merkle.leaves(F.col(name)) for name in "abc")
+    found = pair.select(merkle.edited_leaves(a, b).alias("new"), merkle.edited_leaves(b, a).alias("gone"),
+                        merkle.edited_leaves(c, a).alias("none"), F.size(merkle.edited_leaves(b, c)).alias("all"),
+                        F.size(merkle.branches(b)).alias("sections"),
+                        F.size(F.array_except(merkle.branches(a), merkle.branches(b))).alias("touched")).first()
+    assert (found.new, found.gone, found.none, found.all) == ([3], [], [], 300)
+    assert found.touched <= 2 < found.sections
+
+
+def test_edit_fingerprints_equal_brute_force(spark, tmp_path):
+    texts = [*TEXTS, "\n".join(f"line {i % 70}" for i in range(200))]
+    rows = [(3 * i, t, "en", "a", "k", "q", 1) for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    got = by_id(jobs.edit_fingerprints(spark, str(tmp_path)))
+
+    def pieces(text):
+        return set(re.findall(r"[^\n]{1,64}\n*|\n+", text))
+
+    def near(a, b):
+        a, b = pieces(a), pieces(b)
+        return 2 * len(a & b) / (len(a) + len(b)) if a or b else 1.0
+
+    prints = {}
+    for i, text in enumerate(texts):
+        text, following, r = text or "", texts[(i + 1) % len(texts)] or "", got[3 * i]
+        cut = len(text) // 4
+        edited = text[:len(text) - cut] + following[:cut]
+        assert (r.n_chars, r.edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
+        assert (r.near_edited, r.near_next) == (pytest.approx(near(text, edited)), pytest.approx(near(text, following)))
+        for value, of in ((r.fingerprint, text), (r.edited_fingerprint, edited)):
+            assert prints.setdefault(value, of) == of
+    assert len(got) == len(texts) and len(prints) == len(set(prints.values()))
+
+
 def test_token_files_round_trip(docs, empty):
     path = vocabulary("byte_bpe_50k.json")
     library = Tokenizer.from_file(path)

@@ -9,12 +9,19 @@ into runs that are decoded one by one with the same result as in one piece.
 
 The model learns from a bounded sample of documents in which the patterns mark the secrets;
 names such as "password" are not among its features, so that it also marks secrets assigned to
-other names. A missing or empty text has no secrets; repeated rows get equal results.
+other names. Each secret is also learned from with random values and signs around it in its
+place, since a corpus may hold secrets of one form only, and names put together from a text's
+words are learned as no secrets. The tasks cut short pieces out of the sampled texts, and the
+driver sees only the features of these.
+
+A missing or empty text has no secrets; repeated rows get equal results.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import string
 from collections import Counter
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -29,8 +36,12 @@ from ledgerwatch.llm.tables import slices, whole_text
 KINDS = ("assign", "access", "hex", "model")
 SCHEMA = "doc_id long, spans array<struct<kind: string, start: long, end: long>>"
 
-#: Documents with a secret that the model learns from, on average, and as many without.
-SAMPLE = 5000
+#: Documents with a secret that the model learns from, on average, and as many without. One
+#: piece of each document is learned from, and one beside it where that holds a secret.
+SAMPLE = 1000
+
+#: Times that a secret is also learned from with another value.
+REDRAWN = 8
 
 _NAMES = (b"password", b"passwd", b"secret", b"token", b"api")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
@@ -38,12 +49,19 @@ _ACCESS = re.compile("AKIA[A-Z0-9]{16,}")
 _HEX = re.compile("[0-9a-f]{24,}")
 
 _GAP = re.compile(r"""([\s"'`=:,;<>()\[\]{}|]+)""")  # between tokens
+_CAPITALS = re.compile("[A-Z]{2,}")
 _CLASSES = re.compile("[a-z]+|[A-Z]+|[0-9]+|[^a-zA-Z0-9]+")
 _NAME = re.compile("password|passwd|secret|token|api_?key")
-_SHAPE = ("length", "kinds", "digits", "variety", "hex", "changes")
+_SHAPE = ("length", "kinds", "digits", "variety", "hex", "changes", "capitals", "run")
 _OUT, _BEGIN, _IN = range(3)
-_PIECE = 24  # tokens that are learned in one piece
-_PIECES = 4000  # learned pieces with a secret, and as many without
+_PIECE = 16  # tokens that are learned in one piece
+
+# What redrawn secrets are made of, and the signs before and after them.
+_LETTERS, _DIGITS = string.ascii_letters, string.digits
+_ALPHABETS = (_LETTERS, _LETTERS + _DIGITS, string.ascii_lowercase + _DIGITS, string.ascii_uppercase + _DIGITS, "abcdef" + _DIGITS,
+              _LETTERS + _DIGITS + "+/_-")
+_JOINTS = "-_/."  # between the words of names
+_SIGNS_BEFORE, _SIGNS_AFTER = (' = "', ': "', "=", ": ", " '", " "), ('"', '",', "'", "\n", ", ", " ")
 _SEEN = 5  # a word that stands beside fewer learned tokens is no feature
 _CACHED = 200_000
 
@@ -74,17 +92,21 @@ def token_ends(tokens: list[str], gaps: list[str]) -> tuple[np.ndarray, np.ndarr
 
 
 def shape(token: str) -> tuple[int, ...]:
-    """Length, kinds of characters, share of digits, variety, hexadecimal or not, and changes of kind."""
+    """Length, kinds of characters, share of digits, variety, hexadecimal or not, changes of kind,
+    places with capitals side by side, and twice the characters of one kind that stand together on average."""
     size, variety, hexadecimal = min(10, len(token) // 4), min(8, len(set(token)) // 2), not token.strip("0123456789abcdef")
     if token.isalpha() and token.islower() and token.isascii():
-        return size, 1, 0, variety, hexadecimal, 0
+        return size, 1, 0, variety, hexadecimal, 0, 0, min(12, 2 * len(token))
     kinds = (token.upper() != token) + 2 * (token.lower() != token) + 4 * (not token.isalnum())
-    return (size, kinds, 4 * sum(map(str.isdigit, token)) // max(1, len(token)), variety, hexadecimal,
-            min(6, len(_CLASSES.findall(token)) // 2))
+    runs = len(_CLASSES.findall(token))
+    return (size, kinds, 4 * sum(map(str.isdigit, token)) // max(1, len(token)), variety, hexadecimal, min(6, runs // 2),
+            min(3, len(_CAPITALS.findall(token))), min(12, 2 * len(token) // max(1, runs)))
 
 
 def shape_features(values: tuple[int, ...]) -> list[str]:
-    return ["bias", *[f"{name} {value}" for name, value in zip(_SHAPE, values, strict=True)]]
+    size, kinds, *_, capitals, run = values
+    return ["bias", *[f"{name} {value}" for name, value in zip(_SHAPE, values, strict=True)], f"length and run {size} {run}",
+            f"kinds and run {kinds} {run}", f"kinds and capitals {kinds} {capitals}"]
 
 
 def word_feature(token: str, side: str) -> str:
@@ -213,38 +235,76 @@ class SecretModel:
         return [(a, b) for a, b in bare if a < b]
 
 
-def _labelled_pieces(texts: list[str]) -> list[tuple[list[list[str]], list[int]]]:
-    """Features and tags of pieces of the texts: up to a bound those with a secret, and others."""
-    found: tuple[list, list] = ([], [])
-    for n, text in enumerate(texts):
-        tokens, gaps = split_tokens(text)
-        tags = np.zeros(len(tokens), "i1")
-        if marked := pattern_spans(text):
-            starts, ends = token_ends(tokens, gaps)
-            for start, kind, end in marked:
-                start = _ASSIGN.match(text, start).start(2) if kind == 0 else start  # without the name
-                first, last = np.searchsorted(ends, start, "right"), np.searchsorted(starts, end)
-                if not tags[first:last].any():
-                    tags[first:last] = _IN
-                    tags[first:first + 1] = _BEGIN
-        for at in range(0, len(tokens), _PIECE):
-            piece = tags[at:at + _PIECE].tolist()
-            found[any(piece)].append((n, at, piece))
-    chosen = [p for pieces in found for p in pieces[::-(-len(pieces) // _PIECES) or 1]]
-    out, last = [], None
-    for n, at, tags in sorted(chosen):
-        if n != last:
-            (tokens, gaps), last = split_tokens(texts[n]), n
-            file = file_features(texts[n], tokens)
-        out.append(([[*shape_features(shape(tokens[i])), gap_feature(gaps[i], "before"), gap_feature(gaps[i + 1], "after"),
-                      word_feature(tokens[i - 1], "before") if i else "", word_feature(tokens[i + 1], "after") if i + 1 < len(tokens) else "",
-                      *file] for i in range(at, at + len(tags))], [t if t != _IN or k else _BEGIN for k, t in enumerate(tags)]))
+def _marked_tokens(text: str, tokens: list[str], gaps: list[str]) -> np.ndarray:
+    """The tag of each token as the patterns mark the text."""
+    tags = np.zeros(len(tokens), "i1")
+    if marked := pattern_spans(text):
+        starts, ends = token_ends(tokens, gaps)
+        for start, kind, end in marked:
+            start = _ASSIGN.match(text, start).start(2) if kind == 0 else start  # without the name
+            first, last = np.searchsorted(ends, start, "right"), np.searchsorted(starts, end)
+            if not tags[first:last].any():
+                tags[first:last] = _IN
+                tags[first:first + 1] = _BEGIN
+    return tags
+
+
+def _redraw(tokens: list[str], gaps: list[str], tags: list[int], rng: random.Random) -> tuple[list[str], list[str], list[int]]:
+    """The same tokens with other values for the secrets and other signs around them; where there
+    is none, a name put together from the piece's words takes the place of a token."""
+    words = [t for t in tokens if t.isalpha()]
+    name_at = -1 if any(tags) or not words else rng.randrange(len(tokens))
+    out, between, kept = [], [gaps[0]], []
+    for i, (token, gap, tag) in enumerate(zip(tokens, gaps[1:], tags, strict=True)):
+        if tag == _IN:
+            continue
+        if tag == _BEGIN:
+            token = "".join(rng.choices(rng.choice(_ALPHABETS), k=rng.randint(14, 44)))
+        elif i == name_at:
+            parts, joint = rng.choices(words, k=rng.randint(2, 5)), rng.choice(("", *_JOINTS))
+            token = joint.join(parts if joint else map(str.capitalize, parts))
+        if tag == _BEGIN or i == name_at:
+            between[-1], gap = rng.choice(_SIGNS_BEFORE), rng.choice(_SIGNS_AFTER)
+        out.append(token)
+        between.append(gap)
+        kept.append(tag)
+    return out, between, kept
+
+
+def learned_pieces(text: str) -> list[tuple[list[str], list[int]]]:
+    """What the model learns from a text: a piece with a secret, also with other values in its
+    place, and a piece without, also with a name put in, as far as there are such. A piece is the
+    features of each token, joined by line breaks, and its tags. Equal texts give equal pieces."""
+    tokens, gaps = split_tokens(text)
+    tags, file, rng = _marked_tokens(text, tokens, gaps), file_features(text, tokens), random.Random(text)
+
+    def features(tokens, gaps, tags):
+        beside = ["", *tokens, ""]
+        return ["\n".join([*shape_features(shape(token)), gap_feature(gaps[i], "before"), gap_feature(gaps[i + 1], "after"),
+                           word_feature(beside[i], "before") if i else "", word_feature(beside[i + 2], "after") if i + 1 < len(tokens) else "",
+                           *file]) for i, token in enumerate(tokens)], tags
+
+    starts = np.arange(0, len(tokens), _PIECE)
+    secret, out = np.add.reduceat(tags, starts, dtype="i8") > 0, []
+    for wanted in (True, False):
+        if len(places := starts[secret == wanted]):
+            at = int(rng.choice(places))
+            piece = tokens[at:at + _PIECE], gaps[at:at + _PIECE + 1], tags[at:at + _PIECE].tolist()
+            if piece[2][0] == _IN:
+                piece[2][0] = _BEGIN
+            out.append(features(*piece))
+            out += [features(*_redraw(*piece, rng)) for _ in range(REDRAWN if wanted else 1)]
     return out
 
 
-def fit(texts: list[str], rounds: int = 60, rate: float = 0.5, decay: float = 1e-4) -> SecretModel:
-    """Maximum-likelihood weights by gradient ascent (AdaGrad), from texts marked by the patterns."""
-    parts = _labelled_pieces(texts)
+def fit(texts: list[str]) -> SecretModel:
+    """A model from texts that the patterns mark."""
+    return fit_pieces([piece for text in texts for piece in learned_pieces(text)])
+
+
+def fit_pieces(pieces: list[tuple[list[str], list[int]]], rounds: int = 60, rate: float = 0.5, decay: float = 1e-4) -> SecretModel:
+    """Maximum-likelihood weights by gradient ascent (AdaGrad)."""
+    parts = [([token.split("\n") for token in chain], tags) for chain, tags in pieces]
     if not any(t for _, tags in parts for t in tags):
         return SecretModel()
     seen = Counter(n for chain, _ in parts for token in chain for n in token)
@@ -308,13 +368,17 @@ def learn_model(docs: DataFrame, sample: int = SAMPLE) -> SecretModel:
     def choose(batches):
         for batch in slices(batches):
             rows = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)
-            chances = (((h & (1 << 52) - 1) / (1 << 52), t) for h, t in rows)
-            chosen = [t for c, t in chances if c < most and c < shares[bool(pattern_spans(t))]]
-            yield pa.RecordBatch.from_arrays([pa.array(chosen, pa.string())], names=["text"])
+            chances = ((h, (h & (1 << 52) - 1) / (1 << 52), t) for h, t in rows)
+            chosen = [(h, t) for h, c, t in chances if c < most and c < shares[bool(pattern_spans(t))]]
+            pieces = [[{"chain": chain, "tags": tags} for chain, tags in learned_pieces(t)] for _, t in chosen]
+            yield pa.RecordBatch.from_arrays([pa.array([h for h, _ in chosen], pa.int64()), pa.array(pieces, kind)], names=["hash", "pieces"])
 
+    kind = pa.list_(pa.struct([("chain", pa.list_(pa.string())), ("tags", pa.list_(pa.int32()))]))
     most = max(shares.values(), default=0)
-    chosen = texts.mapInArrow(choose, "text string").distinct()  # copies share one fate and could be many
-    return fit([r["text"] for r in chosen.sort("text").collect()])  # about twice ``sample`` rows
+    chosen = (texts.mapInArrow(choose, "hash long, pieces array<struct<chain: array<string>, tags: array<int>>>")
+              .dropDuplicates(["hash"]))  # copies share one fate and could be many
+    # About twice ``sample`` rows of a few dozen tokens' features each, however long the texts are.
+    return fit_pieces([(p["chain"], p["tags"]) for r in chosen.sort("hash").collect() for p in r["pieces"]])
 
 
 def scan_documents(docs: DataFrame, model: SecretModel) -> DataFrame:

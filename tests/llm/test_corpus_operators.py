@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
+import string
 from collections import Counter
 from itertools import product
 
@@ -164,6 +166,53 @@ def test_learned_secrets_need_no_digit():
     assert {"word before title", "word after was"} <= set(model.weights)
 
 
+def test_secrets_of_other_forms_are_found(spark):
+    # Made-up secrets. All that the model learns from are hexadecimal; other forms, names and
+    # signs are held out, and so are the texts around them.
+    rng = random.Random(6)
+    letters, digits = string.ascii_letters, string.digits
+    vocabulary_words = ["".join(rng.choices("aeioulnrst", k=rng.randint(2, 9))) for _ in range(400)]
+
+    def plain():
+        return " ".join(rng.choices(vocabulary_words, k=60))
+
+    learned = [f'{plain()} token = "{rng.getrandbits(160):040x}" {plain()}' for _ in range(120)] + [plain() for _ in range(600)]
+    model = secret_scan.learn_model(spark.createDataFrame([(t,) for t in learned], "text string"))
+    forms = [("", letters, 20), ("", letters + digits, 20), ("ghp_", letters + digits, 36), ("sk-", letters + digits, 40), ("", letters + digits + "+/", 40)]
+    found = wrong = 0
+    for i in range(200):
+        prefix, alphabet, size = forms[i % 5]
+        value = prefix + "".join(rng.choices(alphabet, k=size))
+        text = f'{plain()} {["passphrase = ", "credential: ", "login ", "auth="][i // 5 % 4]}"{value}" {plain()}'
+        spans = [text[a:b] for a, b in model.spans(text)]
+        found += value in spans
+        wrong += sum(span not in value for span in spans)
+    assert found >= 180 and wrong <= 4
+    assert sum(len(model.spans(plain())) for _ in range(300)) <= 3
+    assert not model.spans(f"{plain()} see getUserAccountDetails and my-long-package-name {plain()}")
+
+
+def test_pattern_spans_equal_the_plain_rules(spark, tmp_path):
+    # Made-up pieces of secrets and of what nearly is one.
+    pieces = ["password", "PassWd", "secret", "token", "api_key", "APIKEY", '"', "'", " ", ":", "=", " = ", ":  ", "abc", "x-1/2+3.=", "AKIA",
+              "AKIA" + "Q7" * 8, "AKIA" + "Z" * 15, "0123456789ab", "cafe" * 6, "\n", "é", "😀", "Kſ"]
+    rng = random.Random(3)
+    texts = [None, "", *("".join(rng.choices(pieces, k=rng.randint(1, 25))) for _ in range(600))]
+    spark.createDataFrame([(i, t, "en", "a", "k", "q", 1) for i, t in enumerate(texts)], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    got = by_id(jobs.document_secrets(spark, str(tmp_path)))
+    name = "|".join("".join(f"[{c}{c.upper()}]" if c.isalpha() else c for c in n) for n in ("password", "passwd", "secret", "token", "api_key", "apikey"))
+    assign = re.compile(f"""({name})["']?[ ]*[:=][ ]*["']?([A-Za-z0-9+/_.=-]+)""")
+    for i, text in enumerate(texts):
+        spans = [(m.start(), 0, m.end()) for m in assign.finditer(text or "") if len(m.group(2)) >= 6]
+        spans += [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text or "") if len(m.group()) >= 20]
+        spans += [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text or "") if len(m.group()) >= 24]
+        base = [f"{('assign', 'access', 'hex')[k]}:{a}:{b}" for a, k, b in sorted(spans)]
+        r = got[i]
+        assert [r.n_assign, r.n_access, r.n_hex] == [sum(k == kind for _, k, _ in spans) for kind in range(3)], text
+        assert r.base_sha256 == hashlib.sha256(",".join(base).encode()).hexdigest(), text
+        assert [x for x in r.spans.split(",") if x and not x.startswith("model")] == base
+
+
 def test_copies_do_not_swell_the_sample(spark):
     # Made-up secrets; one text fills most of the table.
     texts = [f'token = "{n:032x}" on day {n}' for n in range(30)]

@@ -51,6 +51,7 @@ _HEX = re.compile("[0-9a-f]{24,}")
 _GAP = re.compile(r"""([\s"'`=:,;<>()\[\]{}|]+)""")  # between tokens
 _CAPITALS = re.compile("[A-Z]{2,}")
 _CLASSES = re.compile("[a-z]+|[A-Z]+|[0-9]+|[^a-zA-Z0-9]+")
+_PADDING = re.compile(r"(?:={1,2}(?![\w=]))?")  # the end of a base64 value
 _NAME = re.compile("password|passwd|secret|token|api_?key")
 _SHAPE = ("length", "kinds", "digits", "variety", "hex", "changes", "capitals", "run")
 _OUT, _BEGIN, _IN = range(3)
@@ -232,7 +233,7 @@ class SecretModel:
             else:
                 out[-1] = (out[-1][0], int(ends[i]))
         bare = [(b - len(text[a:b].lstrip(".-")), a + len(text[a:b].rstrip(".-"))) for a, b in out]
-        return [(a, b) for a, b in bare if a < b]
+        return [(a, _PADDING.match(text, b).end()) for a, b in bare if a < b]
 
 
 def _marked_tokens(text: str, tokens: list[str], gaps: list[str]) -> np.ndarray:

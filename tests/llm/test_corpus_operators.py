@@ -182,7 +182,7 @@ def test_secrets_of_other_forms_are_found(spark):
     found = wrong = 0
     for i in range(200):
         prefix, alphabet, size = forms[i % 5]
-        value = prefix + "".join(rng.choices(alphabet, k=size))
+        value = prefix + "".join(rng.choices(alphabet, k=size)) + "=" * ("+" in alphabet)
         text = f'{plain()} {["passphrase = ", "credential: ", "login ", "auth="][i // 5 % 4]}"{value}" {plain()}'
         spans = [text[a:b] for a, b in model.spans(text)]
         found += value in spans
